@@ -69,17 +69,19 @@ def tag_asset(text: Column, assets: Sequence[str] = ASSETS) -> Column:
         lambda m: F.array_position(order, F.upper(F.lower(F.regexp_replace(m, r"^[$#]", "")))),
     )
     first = F.array_min(F.filter(positions, lambda p: p > 0))
-    return F.when(first.isNotNull(), F.element_at(order, first.cast("int")))
+    # element_at gives NULL for a NULL position, so the regex runs once per row.
+    return F.element_at(order, first.cast("int"))
 
 
 def keyword_assets(text: Column, assets: Sequence[str] = ASSETS) -> Column:
     """Assets whose keyword (``#S``, ``$S`` or ``S``) equals a whole token, ignoring case.
 
-    Returns a distinct array of symbols, in list order.
+    Returns a distinct array of symbols, in list order. The text is split once;
+    ``array_intersect`` keeps the first array's order.
     """
     order = F.array(*[F.lit(a) for a in assets])
     symbols = F.transform(
         tokens(text),
         lambda t: F.upper(F.lower(F.when(t.rlike(r"^[$#]"), F.substring(t, 2, 1 << 30)).otherwise(t))),
     )
-    return F.filter(order, lambda a: F.array_contains(symbols, a))
+    return F.array_intersect(order, symbols)
