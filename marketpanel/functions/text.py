@@ -69,8 +69,10 @@ def tag_asset(text: Column, assets: Sequence[str] = ASSETS) -> Column:
         lambda m: F.array_position(order, F.upper(F.lower(F.regexp_replace(m, r"^[$#]", "")))),
     )
     first = F.array_min(F.filter(positions, lambda p: p > 0))
-    # element_at gives NULL for a NULL position, so the regex runs once per row.
-    return F.element_at(order, first.cast("int"))
+    # try_element_at yields NULL for a NULL position (no mention), so no
+    # CASE around it repeats the regex. Plain element_at returns the last
+    # element there when the position comes from array_min of an empty array.
+    return F.try_element_at(order, first.cast("int"))
 
 
 def keyword_assets(text: Column, assets: Sequence[str] = ASSETS) -> Column:
