@@ -52,3 +52,40 @@ def top_k(
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (a total order on the key's rows)."""
     return top_k(df, key, order, 1)
+
+
+def newest_k(
+    df: DataFrame,
+    group: Sequence[str],
+    time_col: str,
+    tie_order: Sequence[Column],
+    k: int,
+    bucket_micros: int = 3_600_000_000,
+    rank_col: str | None = None,
+) -> DataFrame:
+    """The ``k`` newest rows of each group (newest ``time_col`` first, then
+    ``tie_order``), without funnelling a hot group's history into one task.
+
+    Rows are first counted per (group, time bucket), a small partially
+    aggregated table. Per group, the cutoff bucket is the newest one at which
+    the running count of newer-or-equal rows reaches ``k``; only rows at or
+    after it can be among the newest ``k``. That prefilter leaves at most
+    ``k - 1`` rows plus one bucket's rows per group for the final window.
+    """
+    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_micros))
+    tagged = df.withColumn("_bucket", bucket)
+    counts = tagged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    newer_first = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    cutoffs = (
+        counts.withColumn("_cum", F.sum("_n").over(newer_first))
+        .filter(F.col("_cum") >= k)
+        .groupBy(*group)
+        .agg(F.max("_bucket").alias("_cutoff"))
+    )
+    kept = tagged.join(cutoffs, list(group), "left").filter(
+        F.col("_cutoff").isNull() | (F.col("_bucket") >= F.col("_cutoff"))
+    )
+    out = top_k(kept, group, [F.col(time_col).desc(), *tie_order], k, rank_col=rank_col)
+    return out.drop("_bucket", "_cutoff")
