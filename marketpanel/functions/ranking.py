@@ -1,11 +1,11 @@
 """Keep the first row(s) of each group under an ordering.
 
-Both helpers filter ``row_number() <= k`` over a window partitioned by the
-group. Spark plans that as a partial ``WindowGroupLimit`` on each input
-partition before the shuffle, so a hot group sends at most ``k`` rows per map
-task through the exchange, however many rows it holds. Above the session's
+``top_k`` filters ``row_number() <= k`` over a window partitioned by the
+group. Spark plans that as a partial ``WindowGroupLimit`` on each partition
+before the shuffle, so a hot group sends at most ``k`` rows per partition
+through the exchange, however many rows it holds. Above the session's
 ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark skips that partial
-limit, so larger ``k`` first keeps the top ``k`` per (group, salt) bucket.
+limit; ``newest_k`` then prefilters time-ordered groups by a cutoff instead.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALT_BUCKETS = 64
-
 
 def _limit_threshold(df: DataFrame) -> int:
     value = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
@@ -29,20 +27,11 @@ def top_k(
     order: Sequence[Column],
     k: int,
     rank_col: str | None = None,
-    salt: Column | None = None,
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (a total order).
 
     ``rank_col`` names a column that receives the 1-based position.
-    ``salt`` is a column spreading one group's rows over buckets; when ``k`` is
-    above the partial-limit threshold the top ``k`` of each bucket is kept
-    first, so the final window sees at most ``buckets * k`` rows per group.
     """
-    if k > _limit_threshold(df) and salt is not None:
-        bucket = F.pmod(F.xxhash64(salt), F.lit(SALT_BUCKETS))
-        pre = Window.partitionBy(*group, bucket).orderBy(*order)
-        df = df.withColumn("_pre_rank", F.row_number().over(pre)).filter(F.col("_pre_rank") <= k)
-        df = df.drop("_pre_rank")
     w = Window.partitionBy(*group).orderBy(*order)
     name = rank_col or "_rank"
     out = df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
@@ -66,12 +55,19 @@ def newest_k(
     """The ``k`` newest rows of each group (newest ``time_col`` first, then
     ``tie_order``), without funnelling a hot group's history into one task.
 
-    Rows are first counted per (group, time bucket), a small partially
-    aggregated table. Per group, the cutoff bucket is the newest one at which
-    the running count of newer-or-equal rows reaches ``k``; only rows at or
-    after it can be among the newest ``k``. That prefilter leaves at most
-    ``k - 1`` rows plus one bucket's rows per group for the final window.
+    Up to the session's partial-limit threshold this is :func:`top_k`: one
+    pass, and each shuffle partition sends at most ``k`` rows per group to
+    the final window. Above it Spark plans no partial limit, so rows are first
+    counted per (group, time bucket), a small partially aggregated table. Per
+    group, the cutoff bucket is the newest one at which the running count of
+    newer-or-equal rows reaches ``k``; only rows at or after it can be among
+    the newest ``k``. That prefilter leaves at most ``k - 1`` rows plus one
+    bucket's rows per group for the final window, at the price of reading
+    the input twice.
     """
+    order = [F.col(time_col).desc(), *tie_order]
+    if k <= _limit_threshold(df):
+        return top_k(df, group, order, k, rank_col=rank_col)
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_micros))
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -87,5 +83,5 @@ def newest_k(
     kept = tagged.join(cutoffs, list(group), "left").filter(
         F.col("_cutoff").isNull() | (F.col("_bucket") >= F.col("_cutoff"))
     )
-    out = top_k(kept, group, [F.col(time_col).desc(), *tie_order], k, rank_col=rank_col)
+    out = top_k(kept, group, order, k, rank_col=rank_col)
     return out.drop("_bucket", "_cutoff")
