@@ -57,6 +57,13 @@ def normalize_bars(spark, data_dir, now=SNAPSHOT_NOW):
     return B.normalize_bars(feed, now)
 
 
+def bar_quarantine(spark, data_dir):
+    """Landed bar records that cannot become bars, each with the reason."""
+    return B.quarantined_bars(_t(spark, data_dir).bar_feed).select(
+        "arrival_seq", "asset", "exchange", "interval", "fetched_at", "reason"
+    )
+
+
 def backfill_bars(spark, data_dir, now=SNAPSHOT_NOW, lookback_days=config.BACKFILL_LOOKBACK_DAYS):
     return B.backfill_bars(B.normalize_bars(_t(spark, data_dir).bar_feed, now), now, lookback_days)
 
