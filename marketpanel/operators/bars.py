@@ -112,19 +112,23 @@ def last_bar_cursor(store: DataFrame) -> DataFrame:
 
 
 def incremental_bars(
-    bars: DataFrame, store: DataFrame, now: int, first_days: int = INCREMENTAL_FIRST_DAYS
+    bars: DataFrame, store: DataFrame, now: int, first_days: int = INCREMENTAL_FIRST_DAYS,
+    overlap_bars: int = 0,
 ) -> DataFrame:
     """Bars strictly after their series' stored cursor; for a series never
     stored, bars from the last ``first_days`` days. Late bars at or before the
-    cursor (holes, corrections) are not selected.
+    cursor (holes, corrections) are not selected, unless ``overlap_bars`` moves
+    the cursor back by that many bar lengths so the newest stored bars (which
+    may have been stored while still open) are refreshed.
 
     The cursor is an aggregate with one row per series, joined on the series.
     """
     cursor = last_bar_cursor(store)
     joined = bars.join(cursor, SERIES_KEY, "left")
+    start = F.col("last_ts") - F.lit(overlap_bars) * interval_seconds(F.col("interval"))
     keep = F.when(
         F.col("last_ts").isNull(), F.col("ts_open") >= F.lit(now - first_days * DAY_SECONDS)
-    ).otherwise(F.col("ts_open") > F.col("last_ts"))
+    ).otherwise(F.col("ts_open") > start)
     return joined.filter(keep).select(*bars.columns)
 
 

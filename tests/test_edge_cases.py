@@ -148,6 +148,8 @@ def test_incremental_selection(spark):
          ("ETH", "binance", "4h", [(NOW - 31 * day) * 1000.0, 1.0, 1.0, 1.0, 1.0, 1.0], 3, 5)], BAR_FEED)
     got = B.incremental_bars(B.normalize_bars(feed, NOW), store, NOW).collect()
     assert [r.arrival_seq for r in got] == [2]
+    overlap = B.incremental_bars(B.normalize_bars(feed, NOW), store, NOW, overlap_bars=1).collect()
+    assert sorted(r.arrival_seq for r in overlap) == [1, 2]
 
 
 def test_momentum_counts_rows_and_returns_count_time(spark):

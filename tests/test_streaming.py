@@ -17,7 +17,7 @@ from marketpanel.operators import posts as PO
 from marketpanel.operators import sentiment as S
 from marketpanel.sources import Tables
 from marketpanel.streaming.bars import merge_bar_batch, stream_bars
-from marketpanel.streaming.posts import stream_archive_counts, stream_recent_tweets
+from marketpanel.streaming.posts import stream_archive_counts, stream_new_posts, stream_recent_tweets
 from marketpanel.streaming.sentiment import stream_sentiment
 
 SF = "sf0.01"
@@ -132,3 +132,21 @@ def test_sentiment_stream_ignores_older_scores_arriving_late(spark, scratch):
     expected = S.sentiment_bars(S.scored_posts(t.post_store, latest), None).select(*result.columns)
     got, cols = _collect(result)
     assert_same_rows(got, cols, expected.columns, expected.collect(), "sentiment stream")
+
+
+def test_submission_stream_adds_first_record_per_id(spark, scratch):
+    t = Tables(spark, data_dir(SF))
+    landed = os.path.join(scratch, "landed")
+    for p in split_table(f"{data_dir(SF)}/reddit_posts.parquet", landed, "subs", 3, "arrival_seq"):
+        assert os.path.exists(p)
+    result = stream_new_posts(
+        spark, t.post_store, landed, f"{scratch}/parts", f"{scratch}/ckpt", source="reddit_posts",
+        file_pattern="subs-*", max_files_per_trigger=1,
+    )
+    rows = M.first_record_per_id(PO.submission_rows(t.reddit_posts, F.col("fetched_at")))
+    expected = t.post_store.unionByName(
+        rows.join(t.post_store.select("platform", "post_id"), ["platform", "post_id"], "left_anti")
+        .select(*PO.POST_COLUMNS)
+    )
+    got, cols = _collect(result)
+    assert_same_rows(got, cols, expected.columns, expected.collect(), "submission stream")
