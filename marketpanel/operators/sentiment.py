@@ -27,10 +27,15 @@ SENTIMENT_KEY = ["asset", "ts_open", "platform", "model_name"]
 def latest_post_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Per (platform, post_id, model): the successful score with the largest
     ``scored_at``, ties to the larger ``run_id``. Scores of unknown runs are
-    ignored; the runs table is small and joins by broadcast."""
+    ignored; the runs table is small and joins by broadcast.
+
+    Scores are hash-partitioned on the post key (platform, post_id) only: that
+    satisfies the per-model window and the later join to the posts, so the
+    score table is shuffled once. A post key holds at most one row per run.
+    """
     scored = scores.filter(F.col("compound").isNotNull()).join(
         runs.select("run_id", "model_name"), "run_id", "inner"
-    )
+    ).repartition("platform", "post_id")
     latest = first_per_key(
         scored, ["platform", "post_id", "model_name"], [F.col("scored_at").desc(), F.col("run_id").desc()]
     )
