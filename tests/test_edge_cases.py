@@ -229,3 +229,19 @@ def test_lexicon_scores(spark):
     assert (p1.score_positive, p1.score_negative, p1.score_neutral) == (0.5, 0.25, 0.25)
     assert math.isclose(p1.compound, 3.0 / math.sqrt(9.0 + 15.0))
     assert rows["p2"].compound is None and rows["p2"].score_positive is None
+
+
+def test_conform_rows_fills_defaults_and_names_violations(spark):
+    from marketpanel.operators.constraints import conform_rows, split_conformed
+
+    posts = spark.createDataFrame(
+        [("p1", "reddit", 1, "text", 5), ("p1", "reddit", 2, "again", 5), ("p2", "reddit", None, "x", 5),
+         ("p3", "twitter", 3, "ok", 5)],
+        "post_id string, platform string, post_ts long, text_body string, ingested_at long",
+    )
+    rows = {(r.post_id, r.post_ts): r for r in conform_rows(posts, "post_store").collect()}
+    assert rows[("p1", 1)].violation == "duplicate_key" and rows[("p2", None)].violation == "not_null"
+    ok = rows[("p3", 3)]
+    assert ok.violation is None and (ok.upvotes, ok.comments, ok.shares, ok.is_original) == (0, 0, 0, True)
+    valid, rejected = split_conformed(conform_rows(posts, "post_store"))
+    assert valid.count() == 1 and rejected.count() == 3
