@@ -156,14 +156,15 @@ def score_posts_lexicon(
     valence, and ``compound = s / sqrt(s^2 + normalizer)`` for valence sum s.
 
     Tokens are the lower-cased text split on white space. Token rows join the
-    word list by broadcast (a fixed-size lexicon) and aggregate back per post;
+    word list (a broadcast while its measured size is under the session's
+    broadcast threshold, a shuffle join beyond it) and aggregate back per post;
     a post's tokens come from one input row, so partial aggregation leaves one
     row per post before the shuffle. A post with no tokens gets NULL scores.
     """
     toks = posts.select(
         "platform", "post_id", F.explode_outer(tokens(F.lower(F.col("text_body")))).alias("word")
     )
-    matched = toks.join(F.broadcast(lexicon.select("word", "valence")), "word", "left")
+    matched = toks.join(lexicon.select("word", "valence"), "word", "left")
     v = F.col("valence")
     agg = matched.groupBy("platform", "post_id").agg(
         F.count("word").alias("n"),
