@@ -105,3 +105,20 @@ def test_failed_rows_get_null_scores(spark):
     assert rows["b"].compound is None and rows["b"].score_positive is None
     assert rows["a"].compound == pytest.approx(0.3)
     assert rows["c"].score_neutral == pytest.approx(0.3)
+
+
+def test_model_scoring_job_matches_the_model_run_locally(spark):
+    from marketpanel import jobs
+    from marketpanel.operators.model_scoring import LexiconSoftmaxModel
+
+    d = data_dir("sf0.01")
+    t = Tables(spark, d)
+    got = {(r.platform, r.post_id): r for r in jobs.score_posts_with_model(spark, d).collect()}
+    model = LexiconSoftmaxModel({r.word: r.valence for r in t.valence_words.collect()})
+    posts = S.unscored_posts(t.post_store, t.post_scores, t.score_runs, "lexicon-softmax").collect()
+    assert len(got) == len(posts)
+    probs = model.predict_proba([p.text_body for p in posts])
+    for p, (neg, neu, pos) in zip(posts, probs):
+        r = got[(p.platform, p.post_id)]
+        assert r.score_negative == pytest.approx(neg) and r.score_neutral == pytest.approx(neu)
+        assert r.compound == pytest.approx(pos - neg)
