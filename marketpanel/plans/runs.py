@@ -10,6 +10,7 @@ table version becomes the input of the later stages.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +65,9 @@ def _restrict_assets(rows: DataFrame, assets: tuple[str, ...]) -> DataFrame:
     return rows.filter(F.col("asset").isin(*assets))
 
 
-def run_ingestion(spark: SparkSession, data_dir: str, now: int, opts: RunOptions) -> DataFrame:
-    """Run every stage and return one summary row per table written."""
-    t = Tables(spark, data_dir)
-    written: list[tuple[str, str, list[str]]] = []
-
+def _bar_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> list[tuple[str, str, list[str]]]:
+    """Bars into the store, prices into the panel, checks into the log, bar coverage."""
+    written = []
     if not opts.skip_bars:
         feed = t.bar_feed.filter(F.col("asset").isin(*opts.assets))
         bars = B.normalize_bars(feed, now)
@@ -83,6 +82,17 @@ def run_ingestion(spark: SparkSession, data_dir: str, now: int, opts: RunOptions
         t.replace("panel_state", path)
         written.append(("panel", "panel_state", [path]))
 
+    log = Q.upsert_quality_log(t.quality_log, Q.bar_findings(t.bar_store), now)
+    path, _ = write_new_version(log, "quality_log")
+    t.replace("quality_log", path)
+    written.append(("quality", "quality_log", [path]))
+    R.source_coverage_bars(t.bar_store).write.parquet(new_location(spark, "source_coverage_bars"))
+    return written
+
+
+def _post_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> list[tuple[str, str, list[str]]]:
+    """Feeds and searches into new posts, post coverage."""
+    written = []
     offers = []
     if not opts.skip_reddit:
         rows = PO.submission_rows(_feed_submissions(t, opts, now), now)
@@ -101,18 +111,20 @@ def run_ingestion(spark: SparkSession, data_dir: str, now: int, opts: RunOptions
         added.write.parquet(part)
         t.replace("post_store", [*t.locations("post_store"), part])
         written.append(("posts", "post_store", t.locations("post_store")))
+    R.source_coverage_posts(t.post_store).write.parquet(new_location(spark, "source_coverage_posts"))
+    return written
 
-    log = Q.upsert_quality_log(t.quality_log, Q.bar_findings(t.bar_store), now)
-    path, _ = write_new_version(log, "quality_log")
-    t.replace("quality_log", path)
-    written.append(("quality", "quality_log", [path]))
 
-    for name, report in (
-        ("source_coverage_bars", R.source_coverage_bars(t.bar_store)),
-        ("source_coverage_posts", R.source_coverage_posts(t.post_store)),
-    ):
-        path = new_location(spark, name)
-        report.write.parquet(path)
+def run_ingestion(spark: SparkSession, data_dir: str, now: int, opts: RunOptions) -> DataFrame:
+    """Run every stage and return one summary row per table written.
+
+    The bar chain and the post chain share no table, so they run as
+    concurrent Spark jobs from two threads; each chain's stages stay in order.
+    """
+    t = Tables(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        chains = [pool.submit(_bar_chain, spark, t, now, opts), pool.submit(_post_chain, spark, t, now, opts)]
+        written = [w for chain in chains for w in chain.result()]
 
     summary = None
     for stage, table, paths in written:
