@@ -15,6 +15,11 @@ from marketpanel.operators.reports import clean_panel, coverage_summary
 from marketpanel.schemas import BARS, PANEL, POST_SCORES, POSTS, QUALITY_LOG, SCORE_RUNS
 from marketpanel.streaming.tables import path_exists
 
+
+def _ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+
+
 SENTIMENT_BARS_DDL = (
     "asset STRING, ts_open BIGINT, platform STRING, model_name STRING, post_count BIGINT, "
     "weighted_post_count DOUBLE, sentiment_mean DOUBLE, sentiment_median DOUBLE, sentiment_std DOUBLE, "
@@ -25,13 +30,13 @@ SENTIMENT_BARS_DDL = (
 
 # Stored table name -> column definitions.
 STORED_TABLES: dict[str, str] = {
-    "ohlcv_raw": BARS.toDDL(),
-    "social_posts_raw": POSTS.toDDL(),
-    "scoring_runs": SCORE_RUNS.toDDL(),
-    "post_sentiment": POST_SCORES.toDDL(),
+    "ohlcv_raw": _ddl(BARS),
+    "social_posts_raw": _ddl(POSTS),
+    "scoring_runs": _ddl(SCORE_RUNS),
+    "post_sentiment": _ddl(POST_SCORES),
     "sentiment_bars": SENTIMENT_BARS_DDL,
-    "research_panel": PANEL.toDDL(),
-    "data_quality_log": QUALITY_LOG.toDDL(),
+    "research_panel": _ddl(PANEL),
+    "data_quality_log": _ddl(QUALITY_LOG),
 }
 
 
