@@ -39,12 +39,26 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/marketpanel/{name}/{uuid.uuid4().hex}"
 
 
+# Order of rows within each written file, per table. Sorting within partitions
+# needs no shuffle; it clusters row groups so that Parquet min/max statistics
+# let filters on these columns (such as the panel's exchange and interval)
+# skip row groups. Directory partitioning is avoided because it would turn
+# empty-string values into NULL.
+CLUSTER_BY: dict[str, tuple[str, ...]] = {
+    "bar_store": ("exchange", "interval", "asset", "ts_open"),
+    "panel_state": ("asset", "ts_open"),
+    "quality_log": ("asset", "ts_open"),
+}
+
+
 def write_table(df: DataFrame, path: str, table: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back from it.
 
     Reading back cuts the lineage: later stages scan the written files instead
     of recomputing the plan, and a lost executor only costs the files' reread.
     """
+    if table in CLUSTER_BY:
+        df = df.sortWithinPartitions(*CLUSTER_BY[table])
     df.write.mode(mode).parquet(path)
     return read_parquet(df.sparkSession, path, table)
 
