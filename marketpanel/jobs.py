@@ -499,6 +499,16 @@ def sentiment_return_regression(spark, data_dir, now=SNAPSHOT_NOW):
     return ST.sentiment_return_regression(_finbert_panel(spark, data_dir, now))
 
 
+def sentiment_return_correlation(spark, data_dir, now=SNAPSHOT_NOW):
+    """Per asset and horizon, how strongly bar sentiment moves with forward returns."""
+    return ST.sentiment_return_correlation(_finbert_panel(spark, data_dir, now))
+
+
+def quality_log_summary(spark, data_dir):
+    """Findings per check and severity in the stored quality log."""
+    return R.quality_log_summary(_t(spark, data_dir).quality_log)
+
+
 def sentiment_granger_test(spark, data_dir, now=SNAPSHOT_NOW, lags=1):
     return ST.sentiment_granger_test(_finbert_panel(spark, data_dir, now), lags)
 

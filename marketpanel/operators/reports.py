@@ -69,3 +69,18 @@ def source_coverage_posts(posts: DataFrame) -> DataFrame:
         )
         .orderBy("asset", "platform")
     )
+
+
+def quality_log_summary(log: DataFrame) -> DataFrame:
+    """Per check and severity: findings in the log, assets affected and the
+    first and last bar flagged."""
+    return (
+        log.groupBy("check_name", "severity")
+        .agg(
+            F.count(F.lit(1)).alias("findings"),
+            F.countDistinct("asset").alias("assets"),
+            F.min("ts_open").alias("first_bar"),
+            F.max("ts_open").alias("last_bar"),
+        )
+        .orderBy("check_name", "severity")
+    )
