@@ -3,8 +3,9 @@
 There is no cursor: a late bar is merged like any other, and per key the
 record with the largest ``arrival_seq`` wins whatever batch it arrives in.
 The bar table keeps ``arrival_seq`` (NULL for rows that predate the stream)
-and is partitioned by a hash bucket of the series, so a micro-batch rewrites
-only the buckets of series it touches.
+and is partitioned by the UTC day of the bar's open time. A key always falls
+in one day, so a micro-batch reads and rewrites only the days it touches:
+normally the latest one, plus the days of any late bars.
 """
 
 from __future__ import annotations
@@ -14,21 +15,20 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions import first_per_key
 from marketpanel.operators.bars import BAR_COLUMNS, normalize_bars, quarantined_bars
-from marketpanel.schemas import BAR_FEED, BAR_KEY, SERIES_KEY
-from marketpanel.streaming.tables import (
-    initialize, key_bucket, materialize, overwrite_partitions, run_available,
-)
+from marketpanel.config import DAY_SECONDS
+from marketpanel.schemas import BAR_FEED, BAR_KEY
+from marketpanel.streaming.tables import initialize, materialize, overwrite_partitions, run_available
 
 
 TABLE_SCHEMA = (
     "asset string, exchange string, interval string, ts_open long, ts_close long, open double, "
     "high double, low double, close double, volume double, volume_usd double, trade_count long, "
-    "ingested_at long, arrival_seq long, bucket int"
+    "ingested_at long, arrival_seq long, day long"
 )
 
 
-def _bucketed(df: DataFrame) -> DataFrame:
-    return df.withColumn("bucket", key_bucket(SERIES_KEY))
+def _by_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("day", F.floor(F.col("ts_open") / DAY_SECONDS).cast("long"))
 
 
 def merge_bar_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
@@ -37,16 +37,16 @@ def merge_bar_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine
     quarantined_bars(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(quarantine_path)
-    records = _bucketed(normalize_bars(batch, F.col("fetched_at")))
+    records = _by_day(normalize_bars(batch, F.col("fetched_at")))
     records = materialize(records)
-    touched = records.select("bucket").distinct()
-    current = spark.read.schema(TABLE_SCHEMA).parquet(table_path).join(touched, "bucket", "left_semi")
+    touched = records.select("day").distinct()
+    current = spark.read.schema(TABLE_SCHEMA).parquet(table_path).join(touched, "day", "left_semi")
     merged = first_per_key(
-        current.unionByName(records.select(*BAR_COLUMNS, "arrival_seq", "bucket")),
+        current.unionByName(records.select(*BAR_COLUMNS, "arrival_seq", "day")),
         BAR_KEY,
         [F.col("arrival_seq").desc_nulls_last()],
     )
-    overwrite_partitions(materialize(merged), table_path, ["bucket"])
+    overwrite_partitions(materialize(merged), table_path, ["day"])
 
 
 def stream_bars(
@@ -56,7 +56,7 @@ def stream_bars(
     """Run the bar stream over every landed file available now and return the
     bar table. Starts from ``store`` the first time; a restart resumes from
     the checkpoint without repeating or losing a record."""
-    initialize(_bucketed(store.withColumn("arrival_seq", F.lit(None).cast("long"))), table_path, ["bucket"])
+    initialize(_by_day(store.withColumn("arrival_seq", F.lit(None).cast("long"))), table_path, ["day"])
     reader = spark.readStream.schema(BAR_FEED).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
