@@ -42,22 +42,27 @@ def latest_post_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
     return latest.select("platform", "post_id", "model_name", "run_id", "compound", "scored_at")
 
 
+def post_weights(posts: DataFrame) -> DataFrame:
+    """Tagged stored posts with the 4-hour bar they fall in and their two
+    weights: engagement ``1 + ln(1 + u + comments + shares)`` and upvotes
+    ``u + 1``, where ``u = max(upvotes, 0)`` and NULL counts are 0."""
+    u = F.greatest(F.coalesce(F.col("upvotes"), F.lit(0)), F.lit(0))
+    engagement = u + F.coalesce(F.col("comments"), F.lit(0)) + F.coalesce(F.col("shares"), F.lit(0))
+    return posts.filter(F.col("asset").isNotNull()).select(
+        "platform", "post_id", "asset",
+        bar_open(F.col("post_ts")).alias("ts_open"),
+        (F.lit(1.0) + F.ln(F.lit(1.0) + engagement)).alias("engagement_weight"),
+        (u + 1).cast("double").alias("upvote_weight"),
+    )
+
+
 def scored_posts(posts: DataFrame, latest: DataFrame) -> DataFrame:
     """Tagged stored posts joined to their latest score per model, with the
     4-hour bar they fall in and their two weights."""
-    u = F.greatest(F.coalesce(F.col("upvotes"), F.lit(0)), F.lit(0))
-    engagement = u + F.coalesce(F.col("comments"), F.lit(0)) + F.coalesce(F.col("shares"), F.lit(0))
     return (
-        posts.filter(F.col("asset").isNotNull())
-        .select("platform", "post_id", "asset", "post_ts", "upvotes", "comments", "shares")
+        post_weights(posts)
         .join(latest.select("platform", "post_id", "model_name", "compound"), ["platform", "post_id"], "inner")
-        .select(
-            "asset",
-            bar_open(F.col("post_ts")).alias("ts_open"),
-            "platform", "model_name", "compound",
-            (F.lit(1.0) + F.ln(F.lit(1.0) + engagement)).alias("engagement_weight"),
-            (u + 1).cast("double").alias("upvote_weight"),
-        )
+        .select("asset", "ts_open", "platform", "model_name", "compound", "engagement_weight", "upvote_weight")
     )
 
 

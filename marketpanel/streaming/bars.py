@@ -17,7 +17,9 @@ from marketpanel.functions import first_per_key
 from marketpanel.operators.bars import BAR_COLUMNS, normalize_bars, quarantined_bars
 from marketpanel.config import DAY_SECONDS
 from marketpanel.schemas import BAR_FEED, BAR_KEY
-from marketpanel.streaming.tables import initialize, materialize, overwrite_partitions, run_available
+from marketpanel.streaming.tables import (
+    initialize, materialize, overwrite_partitions, read_partitions, run_available,
+)
 
 
 TABLE_SCHEMA = (
@@ -39,8 +41,7 @@ def merge_bar_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine
     ).partitionBy("batch_id").parquet(quarantine_path)
     records = _by_day(normalize_bars(batch, F.col("fetched_at")))
     records = materialize(records)
-    touched = records.select("day").distinct()
-    current = spark.read.schema(TABLE_SCHEMA).parquet(table_path).join(touched, "day", "left_semi")
+    current = read_partitions(spark, table_path, TABLE_SCHEMA, records, "day")
     merged = first_per_key(
         current.unionByName(records.select(*BAR_COLUMNS, "arrival_seq", "day")),
         BAR_KEY,

@@ -1,16 +1,24 @@
 """Sentiment bars kept current while post scores arrive as a stream.
 
-State is the latest successful score per (platform, post_id, model), kept in
-a table partitioned by a hash bucket of the post key. Each micro-batch:
+The post table is fixed while the stream runs, so it is indexed once at the
+start: tagged posts with their bar and weights, partitioned by the UTC day of
+the bar. The state is the latest successful score per (platform, post_id,
+model) of an indexed post, partitioned by that same day. Each micro-batch:
 
 1. joins its scores to the fixed run table and keeps, per post and model, the
-   newest successful one (largest ``scored_at``, then larger ``run_id``);
-2. merges them into the touched state buckets, where the newer score wins, so
-   a score arriving after a newer one changes nothing and replays are no-ops;
-3. recomputes every sentiment bar holding a post whose score changed, from
-   the state and the fixed post table, and appends those bars to a
-   ``batch_id``-partitioned table; a bar's current value is its latest
-   recomputation.
+   newest successful one (largest ``scored_at``, then larger ``run_id``); it
+   joins them to the index, dropping scores of untagged or unknown posts,
+   which no bar counts;
+2. merges them into the state of the days they touch, where the newer score
+   wins, so a score arriving after a newer one changes nothing and replays
+   are no-ops;
+3. recomputes every bar holding a post whose score changed from the state and
+   index of those days only, and appends those bars to a ``batch_id``
+   partitioned table; a bar's current value is its latest recomputation.
+
+Reads of the state and the index are pruned to the touched days with a
+partition filter, so a batch costs what its days hold, not the whole history
+(the index join that finds those days reads only post keys and days).
 """
 
 from __future__ import annotations
@@ -18,16 +26,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.functions import bar_open, first_per_key
-from marketpanel.operators.sentiment import SENTIMENT_KEY, scored_posts, sentiment_bars
+from marketpanel.config import DAY_SECONDS
+from marketpanel.functions import first_per_key
+from marketpanel.operators.sentiment import SENTIMENT_KEY, post_weights, sentiment_bars
 from marketpanel.schemas import POST_SCORES, SENTIMENT_BAR_COLUMNS
 from marketpanel.streaming.tables import (
-    initialize, key_bucket, materialize, overwrite_partitions, path_exists, run_available,
+    initialize, materialize, overwrite_partitions, path_exists, read_partitions, run_available,
 )
 
+INDEX_SCHEMA = (
+    "platform string, post_id string, asset string, ts_open long, engagement_weight double, "
+    "upvote_weight double, day long"
+)
 STATE_SCHEMA = (
     "platform string, post_id string, model_name string, run_id string, compound double, "
-    "scored_at long, bucket int"
+    "scored_at long, day long"
 )
 BARS_SCHEMA = (
     "asset string, ts_open long, platform string, model_name string, post_count long, "
@@ -35,42 +48,47 @@ BARS_SCHEMA = (
     "sentiment_std double, sentiment_weighted double, batch_id long"
 )
 STATE_KEY = ["platform", "post_id", "model_name"]
-STATE_COLUMNS = [*STATE_KEY, "run_id", "compound", "scored_at"]
+STATE_COLUMNS = [*STATE_KEY, "run_id", "compound", "scored_at", "day"]
 
 
 def _newest_first() -> list:
     return [F.col("scored_at").desc(), F.col("run_id").desc()]
 
 
+def post_index(posts: DataFrame) -> DataFrame:
+    """Tagged posts with bar, weights and the bar's day (the partition column)."""
+    return post_weights(posts).withColumn("day", F.floor(F.col("ts_open") / DAY_SECONDS).cast("long"))
+
+
 def update_sentiment_batch(
-    batch: DataFrame, batch_id: int, posts: DataFrame, runs: DataFrame, state_path: str, bars_path: str
+    batch: DataFrame, batch_id: int, runs: DataFrame, index_path: str, state_path: str, bars_path: str
 ) -> None:
     spark = batch.sparkSession
+    index = spark.read.schema(INDEX_SCHEMA).parquet(index_path)
     scores = batch.filter(F.col("compound").isNotNull()).join(
         runs.select("run_id", "model_name"), "run_id", "inner"
     )
-    newest = first_per_key(scores, STATE_KEY, _newest_first()).select(*STATE_COLUMNS)
-    newest = materialize(newest.withColumn("bucket", key_bucket(["platform", "post_id"])))
+    newest = first_per_key(scores, STATE_KEY, _newest_first())
+    keyed = materialize(
+        newest.join(index.select("platform", "post_id", "day"), ["platform", "post_id"], "inner")
+        .select(*STATE_COLUMNS)
+    )
+    days = keyed.select("day").distinct()
 
-    state = spark.read.schema(STATE_SCHEMA).parquet(state_path).join(newest.select("bucket").distinct(), "bucket", "left_semi")
-    merged = materialize(first_per_key(state.unionByName(newest), STATE_KEY, _newest_first()))
-    overwrite_partitions(merged, state_path, ["bucket"])
+    state = read_partitions(spark, state_path, STATE_SCHEMA, days, "day")
+    merged = materialize(first_per_key(state.unionByName(keyed), STATE_KEY, _newest_first()))
+    overwrite_partitions(merged, state_path, ["day"])
 
-    # Bars holding a post whose score may have changed in this batch.
+    day_index = read_partitions(spark, index_path, INDEX_SCHEMA, days, "day")
     touched = (
-        posts.filter(F.col("asset").isNotNull())
-        .join(newest.select("platform", "post_id", "model_name"), ["platform", "post_id"], "inner")
-        .select("asset", bar_open(F.col("post_ts")).alias("ts_open"), "platform", "model_name")
+        keyed.select("platform", "post_id", "model_name")
+        .join(day_index.select("platform", "post_id", "asset", "ts_open"), ["platform", "post_id"], "inner")
+        .select("asset", "ts_open", "platform", "model_name")
         .distinct()
     )
-    latest = spark.read.schema(STATE_SCHEMA).parquet(state_path).select(*STATE_COLUMNS)
-    bar_posts = posts.withColumn("_ts_open", bar_open(F.col("post_ts"))).join(
-        touched.withColumnRenamed("ts_open", "_ts_open").select("asset", "_ts_open", "platform").distinct(),
-        ["asset", "_ts_open", "platform"], "left_semi",
-    ).drop("_ts_open")
-    recomputed = sentiment_bars(scored_posts(bar_posts, latest), None).join(
-        touched, SENTIMENT_KEY, "left_semi"
-    ).select(*SENTIMENT_BAR_COLUMNS)
+    latest = read_partitions(spark, state_path, STATE_SCHEMA, days, "day")
+    scored = day_index.join(latest.select("platform", "post_id", "model_name", "compound"), ["platform", "post_id"])
+    recomputed = sentiment_bars(scored, None).join(touched, SENTIMENT_KEY, "left_semi").select(*SENTIMENT_BAR_COLUMNS)
     overwrite_partitions(materialize(recomputed).withColumn("batch_id", F.lit(batch_id)), bars_path, ["batch_id"])
 
 
@@ -85,14 +103,18 @@ def current_sentiment_bars(spark: SparkSession, bars_path: str) -> DataFrame:
 def stream_sentiment(
     spark: SparkSession, posts: DataFrame, runs: DataFrame, landed_dir: str, state_path: str,
     bars_path: str, checkpoint: str, file_pattern: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, index_path: str | None = None,
 ) -> DataFrame:
-    initialize(spark.createDataFrame([], STATE_SCHEMA), state_path, ["bucket"])
+    """Run the score stream over the files available now; return the bars.
+    The post index is written next to the state unless ``index_path`` is given."""
+    index_path = index_path or f"{state_path.rstrip('/')}_post_index"
+    initialize(post_index(posts), index_path, ["day"])
+    initialize(spark.createDataFrame([], STATE_SCHEMA), state_path, ["day"])
     reader = spark.readStream.schema(POST_SCORES).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = reader.parquet(landed_dir).writeStream.foreachBatch(
-        lambda df, batch_id: update_sentiment_batch(df, batch_id, posts, runs, state_path, bars_path)
+        lambda df, batch_id: update_sentiment_batch(df, batch_id, runs, index_path, state_path, bars_path)
     )
     run_available(writer, checkpoint)
     return current_sentiment_bars(spark, bars_path)
