@@ -48,10 +48,14 @@ def _quarantine(df: DataFrame, name: str) -> str:
 
 
 def conform_bars(spark, data_dir):
+    """Each landed bar record with the constraint it breaks: a missing required value or
+    unknown interval, or a key offered twice."""
     return B.conform_bars(_t(spark, data_dir).bar_feed)
 
 
 def normalize_bars(spark, data_dir, now=SNAPSHOT_NOW):
+    """Valid landed bar records as bar rows stamped with ``now``; invalid records go to a
+    quarantine folder with their reason."""
     feed = _t(spark, data_dir).bar_feed
     _quarantine(B.quarantined_bars(feed), "bar_feed")
     return B.normalize_bars(feed, now)
@@ -65,35 +69,44 @@ def bar_quarantine(spark, data_dir):
 
 
 def backfill_bars(spark, data_dir, now=SNAPSHOT_NOW, lookback_days=config.BACKFILL_LOOKBACK_DAYS):
+    """Normalized landed bars opening within the backfill lookback window."""
     return B.backfill_bars(B.normalize_bars(_t(spark, data_dir).bar_feed, now), now, lookback_days)
 
 
 def last_bar_cursor(spark, data_dir):
+    """The latest stored open time per series (asset, exchange, interval)."""
     return B.last_bar_cursor(_t(spark, data_dir).bar_store)
 
 
 def incremental_bars(spark, data_dir, now=SNAPSHOT_NOW):
+    """Normalized landed bars after each series' stored cursor, or from the last 30 days for a
+    new series."""
     t = _t(spark, data_dir)
     return B.incremental_bars(B.normalize_bars(t.bar_feed, now), t.bar_store, now)
 
 
 def bar_shape_features(spark, data_dir):
+    """Per stored bar: log dollar volume and (high - low) / open."""
     return B.bar_shape_features(_t(spark, data_dir).bar_store)
 
 
 def price_momentum(spark, data_dir):
+    """Per stored bar: log price change over the previous one and six rows of its series."""
     return B.price_momentum(_t(spark, data_dir).bar_store)
 
 
 def forward_returns(spark, data_dir, now=SNAPSHOT_NOW):
+    """Per panel-series bar: forward log returns over 1, 3, 6 and 12 bars at exact times."""
     return B.forward_returns(_t(spark, data_dir).bar_store, now)
 
 
 def realized_volatility(spark, data_dir):
+    """Per panel-series bar: six-bar sample standard deviation of one-bar log returns."""
     return B.realized_volatility(_t(spark, data_dir).bar_store)
 
 
 def latest_bars(spark, data_dir):
+    """The whole latest stored bar of each asset across exchanges and intervals."""
     return B.latest_bars(_t(spark, data_dir).bar_store)
 
 
@@ -157,26 +170,33 @@ def replay_incremental_bar_runs(spark, data_dir):
 
 
 def dq_zero_volume(spark, data_dir):
+    """Stored bars with zero or missing volume."""
     return Q.dq_zero_volume(_t(spark, data_dir).bar_store)
 
 
 def dq_ohlc_invalid(spark, data_dir):
+    """Stored bars whose high is below the low or whose open or close is not positive."""
     return Q.dq_ohlc_invalid(_t(spark, data_dir).bar_store)
 
 
 def dq_duplicate_bar(spark, data_dir):
+    """Asset and open-time pairs stored more than once, whatever the exchange or interval."""
     return Q.dq_duplicate_bar(_t(spark, data_dir).bar_store)
 
 
 def dq_price_gap(spark, data_dir):
+    """Panel-series bars whose close jumps over 3x or under 0.33x the previous close."""
     return Q.dq_price_gap(_t(spark, data_dir).bar_store)
 
 
 def dq_time_gap(spark, data_dir):
+    """Panel-series bars opening more than 8 hours after the previous bar."""
     return Q.dq_time_gap(_t(spark, data_dir).bar_store)
 
 
 def upsert_quality_log(spark, data_dir, now=SNAPSHOT_NOW):
+    """Current bar findings stamped with ``now`` and merged into the quality log (written to a
+    new location)."""
     t = _t(spark, data_dir)
     merged = Q.upsert_quality_log(t.quality_log, Q.bar_findings(t.bar_store), now)
     _, table = write_new_version(merged, "quality_log")
@@ -200,6 +220,7 @@ def run_quality_checks(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None
 
 
 def dq_zscore_outliers(spark, data_dir, now=SNAPSHOT_NOW, model_name=config.DEFAULT_MODEL):
+    """Price and sentiment outliers more than 4 standard deviations from the asset's mean."""
     t = _t(spark, data_dir)
     return Q.dq_zscore_outliers(t.bar_store, _sentiment_all(t, now), model_name)
 
@@ -208,18 +229,23 @@ def dq_zscore_outliers(spark, data_dir, now=SNAPSHOT_NOW, model_name=config.DEFA
 
 
 def clean_panel(spark, data_dir):
+    """Panel rows with price, with sentiment and of high sentiment quality."""
     return R.clean_panel(_t(spark, data_dir).panel_state)
 
 
 def coverage_summary(spark, data_dir):
+    """Per asset: panel bars, bars with price, sentiment or both, mean posts per bar, first and
+    last bar."""
     return R.coverage_summary(_t(spark, data_dir).panel_state)
 
 
 def source_coverage_bars(spark, data_dir):
+    """Per asset: panel-series bars and the UTC dates of the first and last."""
     return R.source_coverage_bars(_t(spark, data_dir).bar_store)
 
 
 def source_coverage_posts(spark, data_dir):
+    """Per asset and platform: tagged stored posts and the UTC dates of the first and last."""
     return R.source_coverage_posts(_t(spark, data_dir).post_store)
 
 
@@ -234,6 +260,8 @@ def price_feature_panel(spark, data_dir, now=SNAPSHOT_NOW):
 
 
 def sync_price_panel(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None = None):
+    """Panel-series prices and price features upserted into the panel, other columns kept
+    (written to a new location)."""
     t = tables or _t(spark, data_dir)
     path, table = write_new_version(P.sync_price_panel(t.panel_state, t.bar_store, now), "panel_state")
     t.replace("panel_state", path)
@@ -271,30 +299,39 @@ def research_panel(spark, data_dir, now=SNAPSHOT_NOW, model_name=config.DEFAULT_
 
 
 def normalize_submissions(spark, data_dir, now=SNAPSHOT_NOW):
+    """Landed forum submissions as post rows: stripped title and body, length filter, asset
+    tag, 4,000-character cut."""
     return PO.normalize_submissions(_t(spark, data_dir).reddit_posts, now)
 
 
 def normalize_comments(spark, data_dir, now=SNAPSHOT_NOW):
+    """Landed forum comments as post rows: prefixed id, length filter, asset tag,
+    2,000-character cut."""
     return PO.normalize_comments(_t(spark, data_dir).reddit_comments, now)
 
 
 def normalize_archive_tweets(spark, data_dir, now=SNAPSHOT_NOW):
+    """Landed archive-search tweets as post rows, tagged with the searched asset."""
     return PO.normalize_archive_tweets(_t(spark, data_dir).archive_tweets, now)
 
 
 def normalize_api_tweets(spark, data_dir, now=SNAPSHOT_NOW):
+    """Landed recent tweets as post rows, without a length filter."""
     return PO.normalize_api_tweets(_t(spark, data_dir).api_tweets, now)
 
 
 def conform_posts(spark, data_dir):
+    """Landed recent tweets with default post columns and the constraint each record breaks."""
     return PO.conform_posts(_t(spark, data_dir).api_tweets)
 
 
 def tag_asset(spark, data_dir):
+    """Each stored post's asset tag from its text."""
     return PO.tag_posts(_t(spark, data_dir).post_store)
 
 
 def post_activity_bars(spark, data_dir):
+    """Per asset, 4-hour bar and platform: tagged posts, summed engagement and distinct authors."""
     return PO.post_activity_bars(_t(spark, data_dir).post_store)
 
 
@@ -336,6 +373,7 @@ def insert_new_posts(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None =
 
 
 def post_merge_counts(spark, data_dir, now=SNAPSHOT_NOW):
+    """Per landed post source: rows offered to the post table and rows that would be new."""
     t = _t(spark, data_dir)
     return M.post_merge_counts(t.post_store, _offered(t, now))
 
@@ -352,16 +390,19 @@ def _ingest(t: Tables, rows: DataFrame, platform: str) -> DataFrame:
 
 
 def ingest_submissions(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None = None):
+    """Parsed submissions whose key is new, appended to the post table."""
     t = tables or _t(spark, data_dir)
     return _ingest(t, PO.submission_rows(t.reddit_posts, now), "reddit")
 
 
 def ingest_comments(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None = None):
+    """Parsed comments whose key is new, appended to the post table."""
     t = tables or _t(spark, data_dir)
     return _ingest(t, PO.comment_rows(t.reddit_comments, now), "reddit")
 
 
 def ingest_archive_tweets(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None = None):
+    """Archive tweets the search keeps, parsed; new keys appended to the post table."""
     t = tables or _t(spark, data_dir)
     records = SE.archive_ingest_filter(t.archive_tweets)
     return _ingest(t, PO.archive_tweet_rows(records, now), "twitter")
@@ -369,6 +410,7 @@ def ingest_archive_tweets(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | No
 
 def ingest_api_tweets(spark, data_dir, now=SNAPSHOT_NOW, hours_back=config.RECENT_HOURS,
                       tables: Tables | None = None):
+    """Recent tweets of the last hours, parsed; new keys appended to the post table."""
     t = tables or _t(spark, data_dir)
     records = SE.recent_ingest_filter(t.api_tweets, now, hours_back)
     return _ingest(t, PO.api_tweet_rows(records, now), "twitter")
@@ -378,31 +420,39 @@ def ingest_api_tweets(spark, data_dir, now=SNAPSHOT_NOW, hours_back=config.RECEN
 
 
 def subreddit_feed_hot(spark, data_dir, now=SNAPSHOT_NOW):
+    """Each community's 100 hottest submissions, parsed into posts."""
     return SE.subreddit_feed(_t(spark, data_dir).reddit_posts, "hot", now)
 
 
 def subreddit_feed_top(spark, data_dir, now=SNAPSHOT_NOW):
+    """Each community's 100 highest-scored submissions of the last day, parsed into posts."""
     return SE.subreddit_feed(_t(spark, data_dir).reddit_posts, "top", now, time_filter="day")
 
 
 def thread_comments(spark, data_dir, now=SNAPSHOT_NOW):
+    """The first 20 top-level comments of each community's 50 hottest submissions, parsed into
+    posts."""
     t = _t(spark, data_dir)
     return SE.thread_comments(t.reddit_posts, t.reddit_comments, now)
 
 
 def asset_subreddit_counts(spark, data_dir, now=SNAPSHOT_NOW):
+    """Hot-feed posts of each mapped asset's own communities, each community counted once."""
     return SE.asset_subreddit_counts(_t(spark, data_dir).reddit_posts, now)
 
 
 def search_archive_tweets(spark, data_dir, now=SNAPSHOT_NOW):
+    """Per asset, the archive tweets its keyword search returns and keeps."""
     return SE.search_archive_tweets(_t(spark, data_dir).archive_tweets, now)
 
 
 def archive_search_counts(spark, data_dir, now=SNAPSHOT_NOW):
+    """Per asset, the number of tweets its archive search yields."""
     return SE.archive_search_counts(_t(spark, data_dir).archive_tweets, now)
 
 
 def search_recent_tweets(spark, data_dir, now=SNAPSHOT_NOW):
+    """Per asset, the recent tweets of the last four hours its keyword search returns."""
     return SE.search_recent_tweets(_t(spark, data_dir).api_tweets, now)
 
 
@@ -410,6 +460,7 @@ def search_recent_tweets(spark, data_dir, now=SNAPSHOT_NOW):
 
 
 def latest_post_scores(spark, data_dir):
+    """Each post's latest successful score per model."""
     t = _t(spark, data_dir)
     return S.latest_post_scores(t.post_scores, t.score_runs)
 
@@ -426,17 +477,20 @@ def sentiment_bars(spark, data_dir, now=SNAPSHOT_NOW):
 
 
 def sentiment_bars_approx(spark, data_dir):
+    """Sentiment bars with an approximate median and every other column exact."""
     bars = S.sentiment_bars(_scored(_t(spark, data_dir)), None, S.approx_median(1000))
     return bars.select(*S.SENTIMENT_KEY, "post_count", "weighted_post_count", "sentiment_mean",
                        "sentiment_median", "sentiment_std", "sentiment_weighted")
 
 
 def sentiment_dispersion(spark, data_dir):
+    """Per sentiment bar: bullish and bearish shares and the controversy score."""
     bars = S.sentiment_bars(_scored(_t(spark, data_dir)), None)
     return bars.select(*S.SENTIMENT_KEY, "bull_ratio", "bear_ratio", "controversy_score")
 
 
 def sentiment_all_platforms(spark, data_dir, now=SNAPSHOT_NOW):
+    """Sentiment bars per platform plus an 'all'-platform row from all posts."""
     return _sentiment_all(_t(spark, data_dir), now).select(
         *S.SENTIMENT_KEY, "post_count", "weighted_post_count", "sentiment_mean", "sentiment_median",
         "sentiment_std", "sentiment_weighted", "computed_at", "bull_ratio", "bear_ratio",
@@ -445,12 +499,14 @@ def sentiment_all_platforms(spark, data_dir, now=SNAPSHOT_NOW):
 
 
 def sentiment_velocity(spark, data_dir, now=SNAPSHOT_NOW):
+    """Change of mean sentiment over 1, 3 and 6 bars and its 1-bar acceleration, at exact times."""
     bars = S.with_sentiment_velocity(_sentiment_all(_t(spark, data_dir), now))
     return bars.select(*S.SENTIMENT_KEY, "sentiment_velocity_1", "sentiment_velocity_3",
                        "sentiment_velocity_6", "sentiment_accel_1")
 
 
 def scoring_run_audit(spark, data_dir):
+    """Per scoring run: stored attributes with scored and failed rows counted from the scores."""
     t = _t(spark, data_dir)
     return S.scoring_run_audit(t.score_runs, t.post_scores)
 
@@ -496,6 +552,7 @@ def _finbert_panel(spark, data_dir, now):
 
 
 def sentiment_return_regression(spark, data_dir, now=SNAPSHOT_NOW):
+    """Per asset: least-squares fit of the next return on bar sentiment over the research panel."""
     return ST.sentiment_return_regression(_finbert_panel(spark, data_dir, now))
 
 
@@ -510,6 +567,8 @@ def quality_log_summary(spark, data_dir):
 
 
 def sentiment_granger_test(spark, data_dir, now=SNAPSHOT_NOW, lags=1):
+    """Per asset: F test of whether past sentiment improves next-return prediction beyond past
+    returns."""
     return ST.sentiment_granger_test(_finbert_panel(spark, data_dir, now), lags)
 
 
