@@ -2,9 +2,10 @@
 
 Scores reach the bars through one rule: a post's score for a model is its
 latest successful score from a run of that model. Bars aggregate per asset,
-4-hour bar, platform and model with map-side partial aggregation; the 'all'
-platform rows come from the same aggregate as grouping sets, so posts are read
-and shuffled once for both.
+4-hour bar, platform and model with map-side partial aggregation; each post
+also counts under platform 'all' for the all-platform rows. The exact median
+is computed by ranks over a range partitioning, so a busy bar is split across
+tasks instead of gathered into one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from marketpanel.config import (
     MIN_TEXT_CHARS,
 )
 from marketpanel.functions import bar_open, first_per_key, tokens
+from marketpanel.functions.median import group_median
 from marketpanel.schemas import POST_SCORES, SCORE_RUNS
 
 SENTIMENT_KEY = ["asset", "ts_open", "platform", "model_name"]
@@ -66,18 +68,20 @@ def scored_posts(posts: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def _bar_aggregates(median: Column) -> list[Column]:
+def _bar_aggregates(median: Column | None) -> list[Column]:
     c = F.col("compound")
-    return [
+    aggs = [
         F.count(F.lit(1)).alias("post_count"),
         F.sum("engagement_weight").alias("weighted_post_count"),
         F.avg(c).alias("sentiment_mean"),
-        median.alias("sentiment_median"),
         F.stddev_samp(c).alias("sentiment_std"),
         F.try_divide(F.sum(c * F.col("upvote_weight")), F.sum("upvote_weight")).alias("sentiment_weighted"),
         F.avg((c >= BULL_THRESHOLD).cast("double")).alias("bull_ratio"),
         F.avg((c <= BEAR_THRESHOLD).cast("double")).alias("bear_ratio"),
     ]
+    if median is not None:
+        aggs.insert(3, median.alias("sentiment_median"))
+    return aggs
 
 
 def _finish(bars: DataFrame, now: int | None) -> DataFrame:
@@ -87,36 +91,36 @@ def _finish(bars: DataFrame, now: int | None) -> DataFrame:
     return out
 
 
-def exact_median() -> Column:
-    return F.median("compound")
-
-
 def approx_median(accuracy: int = 10000) -> Column:
     """A group value within ``1/accuracy`` of the middle rank (bounded memory)."""
     return F.percentile_approx("compound", 0.5, accuracy)
 
 
+def _aggregate(scored: DataFrame, median: Column | None) -> DataFrame:
+    """Bar aggregates per sentiment key. Without ``median`` the exact median
+    comes from :func:`group_median`, which never gathers a bar's posts into
+    one task; the other columns are partial aggregates."""
+    bars = scored.groupBy(*SENTIMENT_KEY).agg(*_bar_aggregates(median))
+    if median is None:
+        exact = group_median(scored, SENTIMENT_KEY, "compound", "sentiment_median")
+        bars = bars.join(exact, SENTIMENT_KEY, "left")
+    return bars
+
+
 def sentiment_bars(scored: DataFrame, now: int | None, median: Column | None = None) -> DataFrame:
     """Per asset, 4-hour bar, platform and model: post count, engagement-weighted
     count, mean, median, sample std, upvote-weighted mean and the bull and bear
-    shares with their controversy score."""
-    median = exact_median() if median is None else median
-    return _finish(scored.groupBy(*SENTIMENT_KEY).agg(*_bar_aggregates(median)), now)
+    shares with their controversy score. ``median`` may be an approximate
+    aggregate such as :func:`approx_median`; by default it is exact."""
+    return _finish(_aggregate(scored, median), now)
 
 
 def sentiment_all_platforms(scored: DataFrame, now: int | None, median: Column | None = None) -> DataFrame:
     """Per-platform bars plus a platform 'all' row per asset, bar and model,
-    aggregated from the posts themselves (grouping sets), never from the
-    platform rows."""
-    median = exact_median() if median is None else median
-    grouped = scored.groupingSets(
-        [["asset", "ts_open", "model_name", "platform"], ["asset", "ts_open", "model_name"]],
-        "asset", "ts_open", "model_name", "platform",
-    ).agg(*_bar_aggregates(median), F.grouping("platform").alias("_all"))
-    grouped = grouped.withColumn(
-        "platform", F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.col("platform"))
-    ).drop("_all")
-    return _finish(grouped, now)
+    aggregated from the posts themselves, never from the platform rows: each
+    post also counts under platform 'all'."""
+    both = scored.unionByName(scored.withColumn("platform", F.lit("all")))
+    return _finish(_aggregate(both, median), now)
 
 
 def with_sentiment_velocity(bars: DataFrame) -> DataFrame:
