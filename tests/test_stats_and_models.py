@@ -122,3 +122,16 @@ def test_model_scoring_job_matches_the_model_run_locally(spark):
         r = got[(p.platform, p.post_id)]
         assert r.score_negative == pytest.approx(neg) and r.score_neutral == pytest.approx(neu)
         assert r.compound == pytest.approx(pos - neg)
+
+
+def test_group_median_matches_spark_median_with_a_hot_group(spark):
+    from marketpanel.functions.median import group_median
+
+    rng = np.random.default_rng(5)
+    rows = [("hot", float(v)) for v in rng.integers(0, 50, size=20001)]
+    rows += [("even", 1.0), ("even", 2.0), ("one", 5.0), ("nulls", None)]
+    rows += [("wide", float(v)) for v in rng.random(999)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r.g: r.median for r in group_median(df, ["g"], "v").collect()}
+    expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect() if r.m is not None}
+    assert got == expected and got["even"] == 1.5 and "nulls" not in got
