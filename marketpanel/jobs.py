@@ -115,9 +115,7 @@ def upsert_bars(spark, data_dir):
     bars, write the merged table to a new location and report the counts."""
     t = _t(spark, data_dir)
     batch = B.normalize_bars(t.bar_feed, F.col("fetched_at"))
-    merged = M.upsert_bars(t.bar_store, batch)
-    _, table = write_new_version(merged, "bar_store")
-    return table
+    return _merge_bars(spark, t, batch)
 
 
 def bar_merge_report(store: DataFrame, batch: DataFrame) -> DataFrame:
@@ -130,7 +128,9 @@ def bar_merge_report(store: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _merge_bars(spark, t: Tables, batch: DataFrame, name: str) -> DataFrame:
+def _merge_bars(spark, t: Tables, batch: DataFrame) -> DataFrame:
+    """Merge a bar batch into the stored bars, write the merged version and a
+    one-row report (offered rows, new keys) beside it, and return the table."""
     store = t.bar_store
     merged = M.upsert_bars(store, batch)
     path, table = write_new_version(merged, "bar_store")
@@ -148,7 +148,7 @@ def ingest_bars_batch(spark, data_dir, now=SNAPSHOT_NOW, lookback_days=config.BA
     feed = t.bar_feed
     _quarantine(B.quarantined_bars(feed), "bar_feed")
     batch = B.backfill_bars(B.normalize_bars(feed, now), now, lookback_days)
-    return _merge_bars(spark, t, batch, "ingest_bars_batch")
+    return _merge_bars(spark, t, batch)
 
 
 def ingest_bars_incremental(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None = None):
@@ -157,7 +157,7 @@ def ingest_bars_incremental(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables |
     feed = t.bar_feed
     _quarantine(B.quarantined_bars(feed), "bar_feed")
     batch = B.incremental_bars(B.normalize_bars(feed, now), t.bar_store, now)
-    return _merge_bars(spark, t, batch, "ingest_bars_incremental")
+    return _merge_bars(spark, t, batch)
 
 
 def replay_incremental_bar_runs(spark, data_dir):
