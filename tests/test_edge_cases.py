@@ -245,3 +245,26 @@ def test_conform_rows_fills_defaults_and_names_violations(spark):
     assert ok.violation is None and (ok.upvotes, ok.comments, ok.shares, ok.is_original) == (0, 0, 0, True)
     valid, rejected = split_conformed(conform_rows(posts, "post_store"))
     assert valid.count() == 1 and rejected.count() == 3
+
+
+def test_newest_k_cutoff_path_equals_plain_top_k(spark):
+    from conftest import data_dir
+    from marketpanel.sources import Tables
+
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    t = Tables(spark, data_dir("sf0.1"))
+    old = spark.conf.get(key)
+    try:
+        results = []
+        for threshold in ("5000", "10"):
+            spark.conf.set(key, threshold)
+            for k in (2000, 37):
+                rows = SE.search_archive_tweets(t.archive_tweets, NOW, max_tweets=k).collect()
+                results.append((threshold, k, sorted(rows)))
+    finally:
+        spark.conf.set(key, old)
+    by_k = {}
+    for threshold, k, rows in results:
+        by_k.setdefault(k, []).append(rows)
+    assert all(a == b for a, b in by_k.values())
+    assert len(by_k[37][0]) < len(by_k[2000][0])
