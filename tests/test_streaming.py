@@ -17,7 +17,9 @@ from marketpanel.operators import posts as PO
 from marketpanel.operators import sentiment as S
 from marketpanel.sources import Tables
 from marketpanel.streaming.bars import merge_bar_batch, stream_bars
-from marketpanel.streaming.posts import stream_archive_counts, stream_new_posts, stream_recent_tweets
+from marketpanel.streaming.posts import (
+    archive_bar_counts, count_archive_batch, stream_archive_counts, stream_new_posts, stream_recent_tweets,
+)
 from marketpanel.streaming.sentiment import stream_sentiment
 
 SF = "sf0.01"
@@ -111,6 +113,12 @@ def test_archive_count_stream_counts_each_tweet_once(spark, scratch):
     got, cols = _collect(result)
     assert_same_rows(got, cols, expected.columns, expected.collect(), "archive count stream")
 
+    # One file per micro-batch, so the last file was batch 3; running it again changes nothing.
+    last = spark.read.schema(t.archive_tweets.schema).parquet(paths[-1])
+    count_archive_batch(last, 3, args[0], args[1])
+    again, _ = _collect(archive_bar_counts(spark, args[1]))
+    assert sorted(again) == sorted(got)
+
 
 def test_sentiment_stream_ignores_older_scores_arriving_late(spark, scratch):
     t = Tables(spark, data_dir(SF))
