@@ -10,7 +10,7 @@ data directory holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel import config
@@ -359,16 +359,22 @@ def append_posts(t: Tables, added: DataFrame, extra: tuple[str, ...] = ()) -> tu
 def insert_new_posts(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None = None):
     """Merge posts of all four landed sources; a stored key never changes.
 
-    Writes the new rows as an appended part (with their source) and a report
-    of offered and added rows per source next to it."""
+    Writes the new rows as an appended part and, beside it, a report of rows
+    offered and added per source. Both counts are observed while the part is
+    written (``DataFrame.observe``), so the report costs no extra pass."""
     t = tables or _t(spark, data_dir)
-    offered = _offered(t, now)
-    path, table = append_posts(t, M.new_posts(t.post_store, offered), extra=("offer_source",))
-    added = spark.read.parquet(path).groupBy(F.col("offer_source").alias("source")).agg(
-        F.count(F.lit(1)).alias("added")
-    )
-    offered_n = offered.groupBy(F.col("offer_source").alias("source")).agg(F.count(F.lit(1)).alias("offered"))
-    offered_n.join(added, "source", "left").write.parquet(f"{path}_report")
+
+    def per_source(df: DataFrame, label: str) -> tuple[Observation, DataFrame]:
+        seen = Observation(label)
+        counts = [F.count(F.when(F.col("offer_source") == src, 1)).alias(src) for src in M.POST_SOURCES]
+        return seen, df.observe(seen, *counts)
+
+    offered_seen, offered = per_source(_offered(t, now), "offered")
+    added_seen, added = per_source(M.new_posts(t.post_store, offered), "added")
+    path, table = append_posts(t, added)
+    offered_n, added_n = offered_seen.get, added_seen.get
+    report = [(src, int(offered_n[src]), int(added_n[src])) for src in M.POST_SOURCES]
+    spark.createDataFrame(report, "source string, offered long, added long").write.parquet(f"{path}_report")
     return table
 
 

@@ -46,3 +46,13 @@ def test_incremental_run_adds_only_unseen_posts(spark):
     bars = read_parquet(spark, rows["bars"].location, "bar_store")
     expected = jobs.ingest_bars_incremental(spark, d)
     assert_same_rows(bars.collect(), bars.columns, expected.columns, expected.collect(), "bars")
+
+
+def test_post_insert_report_matches_merge_counts(spark):
+    d = data_dir(SF)
+    t = jobs._t(spark, d)
+    jobs.insert_new_posts(spark, d, tables=t)
+    part = t.locations("post_store")[-1]
+    report = spark.read.parquet(f"{part}_report")
+    expected = jobs.post_merge_counts(spark, d)
+    assert_same_rows(report.collect(), report.columns, expected.columns, expected.collect(), "report")
