@@ -385,13 +385,15 @@ def post_merge_counts(spark, data_dir, now=SNAPSHOT_NOW):
 
 
 def _ingest(t: Tables, rows: DataFrame, platform: str) -> DataFrame:
+    """Append the first record of each unseen key as a new part, with a report
+    of rows offered and added observed while the part is written."""
+    offered_seen, added_seen = Observation("offered"), Observation("added")
+    rows = rows.observe(offered_seen, F.count(F.lit(1)).alias("n"))
     store = t.post_store
     added = M.first_record_per_id(rows).join(store.select("platform", "post_id"), ["platform", "post_id"], "left_anti")
-    path, table = append_posts(t, added)
-    offered = rows.select(F.lit(1).alias("o"), F.lit(0).alias("a")).unionByName(
-        t.spark.read.parquet(path).select(F.lit(0).alias("o"), F.lit(1).alias("a"))
-    )
-    offered.agg(F.sum("o").alias("offered"), F.sum("a").alias("added")).write.parquet(f"{path}_report")
+    path, table = append_posts(t, added.observe(added_seen, F.count(F.lit(1)).alias("n")))
+    report = [(int(offered_seen.get["n"]), int(added_seen.get["n"]))]
+    t.spark.createDataFrame(report, "offered long, added long").write.parquet(f"{path}_report")
     return table
 
 

@@ -56,3 +56,14 @@ def test_post_insert_report_matches_merge_counts(spark):
     report = spark.read.parquet(f"{part}_report")
     expected = jobs.post_merge_counts(spark, d)
     assert_same_rows(report.collect(), report.columns, expected.columns, expected.collect(), "report")
+
+
+def test_ingest_report_counts_offered_and_added_rows(spark):
+    d = data_dir(SF)
+    t = jobs._t(spark, d)
+    before = t.post_store.count()
+    table = jobs.ingest_submissions(spark, d, tables=t)
+    part = t.locations("post_store")[-1]
+    report = spark.read.parquet(f"{part}_report").collect()[0]
+    offered = jobs.normalize_submissions(spark, d).count()
+    assert (report.offered, report.added) == (offered, table.count() - before)
