@@ -58,3 +58,25 @@ def test_strip_matches_python_strip(spark):
     got = {r.i: r.s for r in df.select("i", strip_white_space(F.col("t")).alias("s")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == t.strip(), repr(t)
+
+
+def test_plain_decimal_matches_python_shortest_digits(spark):
+    from decimal import Decimal
+
+    from marketpanel.functions import plain_decimal
+
+    rng = random.Random(41)
+    values = [0.0, -0.0, 37500.0, 0.1, 1e-05, 12345678.5, -2.5e-06, 1e15]
+    values += [float(f"{rng.random():.{rng.randint(1, 17)}f}") * 10 ** rng.randint(-12, 14) for _ in range(5000)]
+
+    def shortest_plain(x: float) -> str:
+        text = format(Decimal(repr(x)), "f")
+        if "." not in text:
+            text += ".0"
+        text = text.rstrip("0")
+        return text + "0" if text.endswith(".") else text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v double")
+    got = {r.i: r.p for r in df.select("i", plain_decimal(F.col("v")).alias("p")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == shortest_plain(v), v
