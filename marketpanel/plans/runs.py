@@ -30,6 +30,16 @@ from marketpanel.sources import Tables, new_location, read_parquet, write_new_ve
 
 @dataclass
 class RunOptions:
+    """What a run does.
+
+    ``mode`` is ``backfill`` (bars of the lookback window, top-of-day feeds,
+    ``archive_days['backfill']`` days of archive search) or ``incremental``
+    (bars after each series' cursor, hot feeds, one day of archive search).
+    ``assets`` restricts bars and new posts to those assets; the ``skip_*``
+    flags leave a source out. Feed caps are per community: ``general_limit``
+    for the general communities, ``community_limit`` for the assets' own.
+    """
+
     mode: str = "backfill"
     assets: tuple[str, ...] = config.ASSETS
     skip_bars: bool = False
