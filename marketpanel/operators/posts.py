@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from collections.abc import Sequence
+
 from marketpanel.config import (
-    COMMENT_MAX_CHARS, MIN_TEXT_CHARS, SUBMISSION_MAX_CHARS, TWEET_MAX_CHARS,
+    ASSETS, COMMENT_MAX_CHARS, MIN_TEXT_CHARS, SUBMISSION_MAX_CHARS, TWEET_MAX_CHARS,
 )
 from marketpanel.functions import bar_open, cut, epoch_seconds, strip_white_space, tag_asset
 from marketpanel.schemas import POSTS
@@ -48,11 +50,14 @@ def _ingested(now: int | Column) -> Column:
     return now if isinstance(now, Column) else F.lit(now)
 
 
-def submission_rows(records: DataFrame, now: int | Column, carry: tuple[str, ...] = ()) -> DataFrame:
+def submission_rows(
+    records: DataFrame, now: int | Column, carry: tuple[str, ...] = (), assets: Sequence[str] = ASSETS
+) -> DataFrame:
     """Submissions as posts plus ``fetched_at`` and ``arrival_seq``.
 
     Text is title and body joined by a space and stripped of white space at
     both ends; the tag sees the whole text before the cut to 4,000 code points.
+    ``assets`` are the tag's candidates, in priority order.
     """
     text = strip_white_space(
         F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.coalesce(F.col("selftext"), F.lit("")))
@@ -60,7 +65,7 @@ def submission_rows(records: DataFrame, now: int | Column, carry: tuple[str, ...
     parsed = records.filter(F.col("id").isNotNull() & F.col("created_utc").isNotNull()).withColumn("_text", text)
     kept = parsed.filter(F.length("_text") >= MIN_TEXT_CHARS)
     row = _post_row(
-        F.col("id"), "reddit", tag_asset(F.col("_text")), F.col("subreddit"),
+        F.col("id"), "reddit", tag_asset(F.col("_text"), assets), F.col("subreddit"),
         F.floor("created_utc"), cut(F.col("_text"), SUBMISSION_MAX_CHARS), F.col("author"),
         F.col("score"), F.col("num_comments"), F.lit(0), True, _ingested(now),
     )

@@ -35,8 +35,9 @@ class RunOptions:
     ``mode`` is ``backfill`` (bars of the lookback window, top-of-day feeds,
     ``archive_days['backfill']`` days of archive search) or ``incremental``
     (bars after each series' cursor, hot feeds, one day of archive search).
-    ``assets`` restricts bars and new posts to those assets; the ``skip_*``
-    flags leave a source out. Feed caps are per community: ``general_limit``
+    ``assets`` restricts bars and searches to those assets and is the tag's
+    candidate list for forum posts (untagged posts are still stored); the
+    ``skip_*`` flags leave a source out. Feed caps are per community: ``general_limit``
     for the general communities, ``community_limit`` for the assets' own.
     """
 
@@ -69,12 +70,6 @@ def _feed_submissions(t: Tables, opts: RunOptions, now: int) -> DataFrame:
     return picked.dropDuplicates(["arrival_seq"])
 
 
-def _restrict_assets(rows: DataFrame, assets: tuple[str, ...]) -> DataFrame:
-    if tuple(assets) == config.ASSETS:
-        return rows
-    return rows.filter(F.col("asset").isin(*assets))
-
-
 def _bar_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> list[tuple[str, str, list[str]]]:
     """Bars into the store, prices into the panel, checks into the log, bar coverage."""
     written = []
@@ -105,18 +100,20 @@ def _post_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> l
     written = []
     offers = []
     if not opts.skip_reddit:
-        rows = PO.submission_rows(_feed_submissions(t, opts, now), now)
+        rows = PO.submission_rows(_feed_submissions(t, opts, now), now, assets=opts.assets)
         offers.append(rows.withColumns({"offer_source": F.lit("submissions"), "source_rank": F.lit(0)}))
     if not opts.skip_twitter:
-        archive = SE.archive_search_rows(t.archive_tweets, now, opts.archive_days[opts.mode])
+        archive = SE.archive_search_rows(
+            t.archive_tweets, now, opts.archive_days[opts.mode], assets=opts.assets
+        )
         offers.append(archive.withColumns({"offer_source": F.lit("archive"), "source_rank": F.lit(2)}))
-        recent = SE.recent_search_rows(t.api_tweets, now)
+        recent = SE.recent_search_rows(t.api_tweets, now, assets=opts.assets)
         offers.append(recent.withColumns({"offer_source": F.lit("api"), "source_rank": F.lit(3)}))
     if offers:
         offered = offers[0]
         for o in offers[1:]:
             offered = offered.unionByName(o)
-        added = M.new_posts(t.post_store, _restrict_assets(offered, opts.assets)).select(*PO.POST_COLUMNS)
+        added = M.new_posts(t.post_store, offered).select(*PO.POST_COLUMNS)
         part = new_location(spark, "post_store_part")
         added.write.parquet(part)
         t.replace("post_store", [*t.locations("post_store"), part])

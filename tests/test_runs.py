@@ -67,3 +67,15 @@ def test_ingest_report_counts_offered_and_added_rows(spark):
     report = spark.read.parquet(f"{part}_report").collect()[0]
     offered = jobs.normalize_submissions(spark, d).count()
     assert (report.offered, report.added) == (offered, table.count() - before)
+
+
+def test_asset_subset_run_tags_and_searches_only_those_assets(spark):
+    from pyspark.sql import functions as F
+
+    d = data_dir(SF)
+    rows = {r.stage: r for r in jobs.backfill_run(spark, d, assets=("ETH",), skip_bars=True).collect()}
+    posts = spark.read.parquet(rows["posts"].location)
+    tweets = {r.asset for r in posts.filter(F.col("platform") == "twitter").select("asset").distinct().collect()}
+    forum = {r.asset for r in posts.filter(F.col("platform") == "reddit").select("asset").distinct().collect()}
+    assert tweets <= {"ETH"} and forum <= {"ETH", None}
+    assert "bars" not in rows
