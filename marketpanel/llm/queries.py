@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm import (
+    decontamination,
     html_extraction,
+    jaccard_join,
     license_scan,
     quality_classifier,
     quality_rules,
@@ -129,3 +131,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
     scored = quality_classifier.score(measured, quality_classifier.fit(saved(labelled, "labelled_statistics")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.near_groups(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the item and the share they hold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = saved(decontamination.leaks(docs, table(spark, folder, "benchmark")), "benchmark_leaks")
+    digests = docs.select("doc_id", F.xxhash64("text").alias("text_digest"))
+    return digests.join(found, "text_digest").select("doc_id", "item_id", "coverage")

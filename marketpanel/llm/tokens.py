@@ -53,8 +53,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
+_NO_LETTER = _BLANK.copy()
+_NO_LETTER[:128] = [not chr(b).isalnum() for b in range(128)]
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
-_BYTE_VALUE[_BLANK] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,18 +68,20 @@ class TextBlock:
 
     ``digests`` holds one number per word of all texts, letters A to Z taken
     in lower case; the words of text ``i`` are ``bounds[i]:bounds[i + 1]``.
-    ``first`` is the row of the batch at which the block begins.
+    ``first`` is the row of the batch at which the block begins. With ``plain``,
+    ASCII punctuation separates words as blanks do.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int) -> None:
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int, plain: bool = False) -> None:
         self.first = first
         self.rows = len(offsets) - 1
-        blank = _BLANK[data]
+        blank = (_NO_LETTER if plain else _BLANK)[data]
         begins = np.empty(len(data) + 1, dtype=bool)
         begins[0], begins[-1] = True, False
         begins[1:-1] = blank[:-1]
         begins[offsets[:-1]] = True
         begins = begins[:-1] & ~blank
+        self.data, self.blank, self.begins = data, blank, begins
         self.starts = np.flatnonzero(begins)
         self.bounds = np.searchsorted(self.starts, offsets)
         if len(self.starts) == 0:
@@ -86,8 +89,8 @@ class TextBlock:
             return
         spans = np.diff(self.starts, append=len(data))
         place = np.arange(self.starts[0], len(data)) - np.repeat(self.starts, spans)
-        values = _BYTE_VALUE[_LOWER[data[self.starts[0] :]]]
-        # Blanks count as zero, so only places inside words need a power.
+        # Blanks count as zero, so a word's sum may run on to the next word.
+        values = np.where(blank[self.starts[0] :], np.uint64(0), _BYTE_VALUE[_LOWER[data[self.starts[0] :]]])
         powers = _powers(int(spans.max()))
         self.digests = mix(np.add.reduceat(values * powers[place], self.starts - self.starts[0]))
 
@@ -95,6 +98,18 @@ class TextBlock:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def endings(self) -> np.ndarray:
+        """A number for the last three bytes of every word, or for the whole of a shorter word."""
+        after = np.ones(len(self.data), dtype=bool)
+        after[:-1] = self.blank[1:] | self.begins[1:]
+        last = np.flatnonzero(after & ~self.blank)
+        total = np.zeros(len(last), dtype=np.uint64)
+        for k in range(3):
+            at = last - k
+            inside = at >= self.starts
+            total = total * np.uint64(256) + np.where(inside, _LOWER[self.data[np.maximum(at, 0)]], 0).astype(np.uint64)
+        return mix(total)
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Digests of the runs of ``width`` words, and the bounds of each text's.
 
@@ -114,7 +129,7 @@ class TextBlock:
         return mix(total), bounds
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES, plain: bool = False) -> Iterator[TextBlock]:
     """Splits a column of texts into blocks of about ``size`` bytes; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -128,5 +143,5 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> I
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
-        yield TextBlock(raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row)
+        yield TextBlock(raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row, plain)
         row = end
