@@ -17,14 +17,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CLASSES, IN_CLASS, ENDINGS = 32, 64, 64
+CLASSES, IN_CLASS, ENDINGS = 32, 32, 32
 WORDS = CLASSES * IN_CLASS
 TOKENS = WORDS + ENDINGS
 #: The token that ends every text, and that stands before its first word.
 END = 0
 
-HIDDEN = 32
-LANES = 256
+HIDDEN = 24
+LANES = 768
+#: Texts to a lane in training, at least: fewer lanes mean more steps of learning.
+TEXTS_PER_LANE = 8
 #: Steps that errors are carried back.
 WINDOW = 24
 
@@ -57,13 +59,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def lanes(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lanes(texts: Sequence[np.ndarray], most: int = LANES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, text numbers and first-token marks, one column per lane, longest lane first.
 
     Texts go, longest first, to the lane that is shortest so far. Places after
     a lane's last token have text number -1.
     """
-    count = min(LANES, len(texts))
+    count = min(most, len(texts))
     load = [(0, k) for k in range(count)]
     held: list[list[int]] = [[] for _ in range(count)]
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
@@ -91,9 +93,9 @@ class Reader:
         self.flat = flat
         self.model = parts(flat)
 
-    def windows(self, texts: Sequence[np.ndarray]) -> Iterator[tuple]:
+    def windows(self, texts: Sequence[np.ndarray], most: int = LANES) -> Iterator[tuple]:
         """States, targets and what the way back needs, of each window in order."""
-        tokens, owner, first = lanes(texts)
+        tokens, owner, first = lanes(texts, most)
         before = np.vstack([np.zeros((1, tokens.shape[1]), np.int32), tokens[:-1]])
         before[first] = END
         active = (owner >= 0).sum(axis=1)
@@ -166,7 +168,8 @@ class Reader:
 
     def learn(self, texts: Sequence[np.ndarray], memory: np.ndarray, rate: float) -> None:
         """One pass over ``texts`` that changes the model in place; ``memory`` sums squared gradients."""
-        for trace, targets, owner, inputs in self.windows(texts) if len(texts) else ():
+        most = min(LANES, max(16, len(texts) // TEXTS_PER_LANE))
+        for trace, targets, owner, inputs in self.windows(texts, most) if len(texts) else ():
             live = owner >= 0
             flat = np.zeros(SIZE, dtype=np.float32)
             grad = parts(flat)

@@ -14,6 +14,7 @@ from marketpanel.llm import (
     html_extraction,
     jaccard_join,
     license_scan,
+    lm_scoring,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -66,22 +67,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
     docs = table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     docs = saved(docs, "document_sizes")
-    return mixed(docs)
+    taken = (F.col("copies") * F.col("size")).cast("long").alias("taken")
+    return mixed_copies(docs).select("doc_id", "size", "source_size", "target", taken)
 
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``source_size``, the source's ``target`` and ``copies``, how often the mix takes a document."""
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_mixing.source_targets(source_mixing.cyclic_weights(sources, SOURCE_WEIGHTS))
     targets = saved(targets, "source_targets")
     goals = targets.select(F.col("source").alias("_of"), "source_size", "target")
-    return (
-        source_mixing.mix_sources(docs, targets)
-        .join(goals, F.col("source").eqNullSafe(F.col("_of")), "left")
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
-    )
+    mixed = source_mixing.mix_sources(docs, targets)
+    return mixed.join(goals, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,3 +144,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = saved(decontamination.leaks(docs, table(spark, folder, "benchmark")), "benchmark_leaks")
     digests = docs.select("doc_id", F.xxhash64("text").alias("text_digest"))
     return digests.join(found, "text_digest").select("doc_id", "item_id", "coverage")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-likelihood of every document, learned from nine tenths of them."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 10
+    docs = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "text"
+    )
+    return lm_scoring.score_texts(docs, docs.where(~F.col("held_out")).select("text"))
