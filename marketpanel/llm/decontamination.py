@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.llm.bit_filter import bit_filter, in_filter
 from marketpanel.llm.storage import saved
 from marketpanel.llm.tokens import text_blocks
 
@@ -27,9 +28,6 @@ from marketpanel.llm.tokens import text_blocks
 SEED_WORDS = 5
 #: Share of an item's words that a text must hold to count as a leak.
 MIN_COVERAGE = 0.6
-#: Bits of the filter that every task holds (2 MB). It only keeps unrelated
-#: runs out of the shuffle; a benchmark that fills it costs time, not results.
-FILTER_BITS = 1 << 24
 
 
 def _runs(texts: DataFrame) -> DataFrame:
@@ -52,20 +50,6 @@ def _runs(texts: DataFrame) -> DataFrame:
     return texts.select("item_id", "text").mapInArrow(cut, f"item_id {kind}, place long, run long, words long")
 
 
-def _filter(runs: DataFrame) -> np.ndarray:
-    """For each possible value of the last 24 bits of a digest, whether an item has it."""
-    words = (
-        runs.withColumn("bit", F.col("run").bitwiseAND(F.lit(FILTER_BITS - 1)))
-        .selectExpr("shiftright(bit, 6) AS word", "shiftleft(1L, cast(bit & 63 AS int)) AS bits")
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toArrow()
-    )
-    field = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    field[words.column(0).to_numpy()] = words.column(1).to_numpy().view(np.uint64)
-    return np.unpackbits(field.view(np.uint8), bitorder="little")
-
-
 def tile_words(places: np.ndarray, shortest: int = SEED_WORDS) -> int:
     """Words of the item that greedy tiling covers.
 
@@ -107,14 +91,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", least: floa
     Items that share an id are judged as one.
     """
     runs = saved(_runs(benchmark), "benchmark_runs")
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter(runs)))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(runs, "run"))
 
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             for block in text_blocks(batch.column(1), plain=True):
                 found, bounds = block.shingles(SEED_WORDS)
-                hits = np.flatnonzero(field[(found & np.uint64(FILTER_BITS - 1)).astype(np.int64)])
+                hits = np.flatnonzero(in_filter(shared.value, found))
                 rows = np.searchsorted(bounds, hits, side="right") - 1
                 digests = batch.column(0).take(pa.array(rows + block.first))
                 yield pa.RecordBatch.from_arrays(

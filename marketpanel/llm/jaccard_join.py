@@ -20,11 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.llm.bit_filter import bit_filter, in_filter
 from marketpanel.llm.components import components
 from marketpanel.llm.storage import saved
 from marketpanel.llm.tokens import mix, text_blocks
@@ -81,18 +81,27 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
     return np.sort(top.column(0).to_numpy().astype(np.int64).view(np.uint64))
 
 
-def _rarest(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The first fifth, and one more, of a set in the order rare to common, then by digest."""
-    length = len(shingles) - (4 * len(shingles) + 4) // 5 + 1
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        often = common[at] == shingles
-        shingles = np.concatenate([shingles[~often], shingles[often]])
-    return shingles[:length]
+def _rarest(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first fifth, and one more, of a set in the order rare to common, then by digest.
+
+    Returned apart: those that are not known to be common, and those that are.
+    """
+    length = len(shingles) - (4 * len(shingles) + 4) // 5 + 1 if len(shingles) else 0
+    often = np.zeros(len(shingles), dtype=bool)
+    if len(common) and length:
+        often = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+    rare = shingles[~often][:length]
+    return rare, shingles[often][: length - len(rare)]
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
+    values = np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: ``key``, text digest, ``node``, ``n`` and the listed shingles."""
+    """Per row: ``key``, text digest, ``node``, ``n`` and the listed shingles, ``rare`` and ``common``."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,39 +110,52 @@ def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
             for _, shingles in _sets(batch.column(2)):
                 nodes.append(_node(shingles))
                 sizes.append(len(shingles))
-                lists.append(_rarest(shingles, shared.value).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*lists, np.zeros(0, np.int64)])))
+                lists.append(_rarest(shingles, shared.value))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), listed],
-                ["key", "text_digest", "node", "n", "listed"],
+                [
+                    batch.column(0),
+                    batch.column(1),
+                    pa.array(nodes, pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    _lists([rare for rare, _ in lists]),
+                    _lists([common for _, common in lists]),
+                ],
+                ["key", "text_digest", "node", "n", "rare", "common"],
             )
 
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_digest"), F.col(text).alias("text"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, text_digest long, node long, n long, listed array<long>"
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, text_digest long, node long, n long, rare array<long>, common array<long>"
     return rows.mapInArrow(describe, schema)
 
 
 def _with_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """``node``, ``n``, ``signature`` and ``shingles`` of the wanted nodes, each from one of its texts."""
+    """``node``, ``n``, ``signature`` and ``shingles`` of the wanted nodes, each from one of its texts.
+
+    A filter of fixed size tells the tasks which texts may be wanted, so that
+    only those are read into sets and shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(wanted, "text_digest"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for _, s in _sets(batch.column(1))]
-            signatures = pa.array([_signature(s) for s in sets], pa.list_(pa.int64()))
+            batch = batch.filter(pa.array(in_filter(shared.value, batch.column(1).to_numpy())))
+            sets = [s for _, s in _sets(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), signatures, pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "n", "signature", "shingles"],
+                [
+                    batch.column(0),
+                    batch.column(1),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([_signature(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array([s.tobytes() for s in sets], pa.binary()),
+                ],
+                ["key", "text_digest", "n", "signature", "shingles"],
             )
 
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_digest"), F.col(text).alias("text"))
-    same = texts["key"].eqNullSafe(wanted["key"]) & (texts["text_digest"] == wanted["text_digest"])
-    return (
-        texts.join(wanted, same)
-        .select("node", "text")
-        .mapInArrow(measure, "node long, n long, signature array<long>, shingles binary")
-        .dropDuplicates(["node"])
-    )
+    kind = texts.schema["key"].dataType.simpleString()
+    sets = texts.mapInArrow(measure, f"key {kind}, text_digest long, n long, signature array<long>, shingles binary")
+    same = sets["key"].eqNullSafe(wanted["key"]) & (sets["text_digest"] == wanted["text_digest"])
+    return sets.join(wanted, same).select("node", "n", "signature", "shingles").dropDuplicates(["node"])
 
 
 def _band(n: Column) -> Column:
@@ -254,9 +276,17 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Repeated keys stay separate rows; a group whose keys are all null gets null.
     """
     rows = saved(_nodes(docs, key, text), "shingle_lists")
-    listed = rows.select(F.explode("listed").alias("shingle"), "node", "n")
-    several = listed.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    met = saved(listed.join(several.select("shingle"), "shingle").distinct(), "shared_shingles")
+    # Common shingles are known to be shared. The others are few to a shingle, so a window holds little.
+    same = Window.partitionBy("shingle")
+    rare = (
+        rows.select(F.explode("rare").alias("shingle"), "node")
+        .withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
+        .where("low != high")
+        .select("shingle", "node")
+    )
+    listed = rare.unionByName(rows.select(F.explode("common").alias("shingle"), "node")).distinct()
+    sizes = rows.where("n > 0").select("node", "n").distinct()
+    met = saved(listed.join(sizes, "node"), "shared_shingles")
     wanted = (
         rows.where("n > 0")
         .join(met.select("node").distinct(), "node", "left_semi")
