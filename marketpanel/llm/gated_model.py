@@ -109,25 +109,20 @@ class Reader:
 
     def steps(self, inputs: np.ndarray, first: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
         embed, recur = self.model["embed"], self.model["recur"]
-        n = inputs.shape[1]
-        trace = {
-            "old": np.empty((len(inputs), n, HIDDEN), np.float32),
-            "new": np.empty((len(inputs), n, HIDDEN), np.float32),
-            "gates": np.empty((len(inputs), n, 2 * HIDDEN), np.float32),
-            "idea": np.empty((len(inputs), n, HIDDEN), np.float32),
-            "pull": np.empty((len(inputs), n, HIDDEN), np.float32),
-            "keep": ~first,
-        }
+        trace = {"old": [], "gates": [], "idea": [], "pull": [], "new": [], "keep": (~first).astype(np.float32)}
         for t in range(len(inputs)):
             state = state * trace["keep"][t][:, None]
             x, u = embed[inputs[t]], state @ recur
-            gates = 0.5 * np.tanh(0.5 * (x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])) + 0.5
+            gates = np.tanh(0.5 * (x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN]))
+            gates *= 0.5
+            gates += 0.5
             pull = u[:, 2 * HIDDEN :]
             idea = np.tanh(x[:, 2 * HIDDEN :] + gates[:, :HIDDEN] * pull)
-            hold = gates[:, HIDDEN:]
-            trace["old"][t], trace["gates"][t], trace["idea"][t], trace["pull"][t] = state, gates, idea, pull
-            state = idea + hold * (state - idea)
-            trace["new"][t] = state
+            for name, value in (("old", state), ("gates", gates), ("idea", idea), ("pull", pull)):
+                trace[name].append(value)
+            state = idea + gates[:, HIDDEN:] * (state - idea)
+            trace["new"].append(state)
+        trace["new"] = np.stack(trace["new"])
         return state, trace
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, grad: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -195,7 +190,7 @@ class Reader:
             into[t, :, : 2 * HIDDEN], into[t, :, 2 * HIDDEN :] = both, inner
             through[t, :, : 2 * HIDDEN], through[t, :, 2 * HIDDEN :] = both, inner * gates[:, :HIDDEN]
             error = (error * hold + through[t] @ recur.T) * trace["keep"][t][:, None]
-        grad["recur"] += trace["old"].reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+        grad["recur"] += np.concatenate(trace["old"]).T @ through.reshape(-1, 3 * HIDDEN)
         used = inputs.reshape(-1)
         order = np.argsort(used, kind="stable")
         tokens, starts = np.unique(used[order], return_index=True)

@@ -27,10 +27,10 @@ from marketpanel.llm.tokens import TextBlock, text_blocks
 
 #: Commonest words whose counts every task holds (16 bytes each).
 FREQUENT = 400_000
-#: Texts from which one task makes the model that all others start from, and how often it reads them.
-START_TEXTS, START_PASSES = 2000, 4
+#: About how many texts, picked by digest, make the model that all tasks start from, and how often they are read.
+START_TEXTS, START_PASSES = 2000, 3
 #: Texts that one task reads at a time; bounds its memory.
-TEXTS_AT_ONCE = 4000
+TEXTS_AT_ONCE = 10_000
 RATE, LATER_RATE = 0.1, 0.03
 
 
@@ -149,7 +149,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     base_total = np.log10(total + 0.1 * (distinct + 1))
 
     vocabulary = _vocabulary(counts)
-    first = training.orderBy(F.xxhash64(column)).limit(START_TEXTS).coalesce(1)
+    first = training.where(F.pmod(F.xxhash64(column), F.lit(max(1, ends // START_TEXTS))) == 0).repartition(1)
     model = _trained(first, vocabulary, gated.new_model(), RATE, START_PASSES)
     model = _trained(training, vocabulary, model, LATER_RATE)
 
