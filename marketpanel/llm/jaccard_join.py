@@ -37,7 +37,7 @@ SIGNATURE_BITS = 1024
 #: of them leaves the result the same.
 COMMON_SHINGLES = 500_000
 #: Nodes in one half of a tile.
-TILE = 512
+TILE = 256
 #: Hubs tried for each node, and how many of the likeliest are tested in full.
 HUBS, TESTED = 6, 2
 
@@ -101,15 +101,16 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: ``key``, text digest, ``node``, ``n`` and the listed shingles, ``rare`` and ``common``."""
+    """Per row: ``key``, text digest, ``node``, ``n``, signature and the listed shingles, ``rare`` and ``common``."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, lists = [], [], []
+            nodes, sizes, signatures, lists = [], [], [], []
             for _, shingles in _sets(batch.column(2)):
                 nodes.append(_node(shingles))
                 sizes.append(len(shingles))
+                signatures.append(_signature(shingles))
                 lists.append(_rarest(shingles, shared.value))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -117,19 +118,20 @@ def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
                     batch.column(1),
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int64()),
+                    pa.array(signatures, pa.list_(pa.int64())),
                     _lists([rare for rare, _ in lists]),
                     _lists([common for _, common in lists]),
                 ],
-                ["key", "text_digest", "node", "n", "rare", "common"],
+                ["key", "text_digest", "node", "n", "signature", "rare", "common"],
             )
 
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_digest"), F.col(text).alias("text"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, text_digest long, node long, n long, rare array<long>, common array<long>"
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, text_digest long, node long, n long, signature array<long>, rare array<long>, common array<long>"
     return rows.mapInArrow(describe, schema)
 
 
 def _with_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """``node``, ``n``, ``signature`` and ``shingles`` of the wanted nodes, each from one of its texts.
+    """``node`` and ``shingles`` of the wanted nodes, each from one of its texts.
 
     A filter of fixed size tells the tasks which texts may be wanted, so that
     only those are read into sets and shuffled.
@@ -139,23 +141,13 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataF
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(in_filter(shared.value, batch.column(1).to_numpy())))
-            sets = [s for _, s in _sets(batch.column(2))]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    batch.column(1),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_signature(s) for s in sets], pa.list_(pa.int64())),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ],
-                ["key", "text_digest", "n", "signature", "shingles"],
-            )
+            sets = pa.array([s.tobytes() for _, s in _sets(batch.column(2))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sets], ["key", "text_digest", "shingles"])
 
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_digest"), F.col(text).alias("text"))
-    kind = texts.schema["key"].dataType.simpleString()
-    sets = texts.mapInArrow(measure, f"key {kind}, text_digest long, n long, signature array<long>, shingles binary")
+    sets = texts.mapInArrow(measure, f"key {texts.schema['key'].dataType.simpleString()}, text_digest long, shingles binary")
     same = sets["key"].eqNullSafe(wanted["key"]) & (sets["text_digest"] == wanted["text_digest"])
-    return sets.join(wanted, same).select("node", "n", "signature", "shingles").dropDuplicates(["node"])
+    return sets.join(wanted, same).select("node", "shingles").dropDuplicates(["node"])
 
 
 def _band(n: Column) -> Column:
@@ -171,7 +163,7 @@ def _bound(a: str, b: str) -> Column:
     return F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - differ) / 2)
 
 
-def _hub_pairs(met: DataFrame, sets: DataFrame) -> DataFrame:
+def _hub_pairs(met: DataFrame, nodes: DataFrame) -> DataFrame:
     """For every node the likeliest of a few others that share a listed shingle and its size band."""
     banded = met.withColumn("band", _band(F.col("n")))
     hubs = banded.groupBy("shingle", "band").agg(
@@ -185,7 +177,7 @@ def _hub_pairs(met: DataFrame, sets: DataFrame) -> DataFrame:
         .select("a", F.explode(F.array_distinct(F.array(*(f"hub{k}" for k in range(HUBS))))).alias("b"))
         .where("a != b")
     )
-    signed = sets.select("node", "n", "signature")
+    signed = nodes.select("node", "n", "signature")
     bound = (
         taken.join(signed.alias("x"), F.col("a") == F.col("x.node"))
         .join(signed.alias("y"), F.col("b") == F.col("y.node"))
@@ -196,8 +188,11 @@ def _hub_pairs(met: DataFrame, sets: DataFrame) -> DataFrame:
     return bound.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets really are 0.8 alike."""
+    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = saved(_with_sets(docs, nodes.join(named, "node").select("node", "key", "text_digest"), key, text), "shingle_sets")
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,11 +205,10 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return ordered.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long")
+    return saved(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long"), "links")
 
 
-def _apart(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of nodes in different groups that share a listed shingle and may link."""
     placed = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # A band meets itself and the next larger one: each node takes part in two rows of bands.
@@ -233,7 +227,7 @@ def _apart(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
         .select("shingle", "band", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"), "node", "root")
     )
     gathered = (
-        tiles.join(sets.select("node", "n", "signature"), "node")
+        tiles.join(nodes.select("node", "n", "signature"), "node")
         .groupBy("shingle", "band", "row", "column")
         .agg(F.collect_list(F.struct("node", "root", "n", "signature")).alias("tile"))
         .select("tile")
@@ -241,30 +235,34 @@ def _apart(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tile in batch.column(0):
-                node, root, n, signature = tile.values.flatten()
-                node, root, n = (np.asarray(x) for x in (node, root, n))
-                bits = np.asarray(signature.flatten()).view(np.uint64).reshape(len(node), -1)
-                left, right = [], []
-                for i in range(len(node) - 1):
-                    rest = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
-                    differ = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
-                    both = n[rest] + n[i]
-                    good = rest[180 * ((both - differ) // 2) >= 80 * both]
-                    left.append(np.full(len(good), node[i]))
-                    right.append(node[good])
-                if sum(map(len, left)):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+            tiles = batch.column(0)
+            node, root, n, signature = tiles.flatten().flatten()
+            node, root, n = (np.asarray(x) for x in (node, root, n))
+            bits = np.asarray(signature.flatten()).view(np.uint64).reshape(len(node), -1)
+            sizes = np.diff(np.asarray(tiles.offsets))
+            end = np.repeat(np.cumsum(sizes), sizes)
+            # Every node with the next one of its tile, then with the second next, and so on, in all tiles at once.
+            at, step = np.arange(len(node)), 1
+            while len(at := at[at + step < end[at]]):
+                for part in np.array_split(at, len(at) // 100_000 + 1):
+                    part = part[root[part] != root[part + step]]
+                    differ = np.bitwise_count(bits[part] ^ bits[part + step]).sum(axis=1, dtype=np.int64)
+                    both = n[part] + n[part + step]
+                    good = part[180 * ((both - differ) // 2) >= 80 * both]
+                    if len(good):
+                        yield pa.RecordBatch.from_arrays([pa.array(node[good]), pa.array(node[good + step])], ["a", "b"])
+                step += 1
 
     found = gathered.mapInArrow(compare, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _one_for_each_group(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One pair for each node and foreign group."""
-    root = groups.select(F.col("node").alias("b"), F.col("root"))
-    placed = pairs.join(root, "b", "left").withColumn("root", F.coalesce("root", "b"))
-    return placed.groupBy("a", "root").agg(F.min(F.struct(F.xxhash64("a", "b"), "b"))["b"].alias("b")).select("a", "b")
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` whose nodes are in different groups, with the group of ``b`` as ``root``."""
+    a, b = (groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+    placed = pairs.join(a, "a", "left").join(b, "b", "left")
+    roots = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
+    return placed.where(roots[0] != roots[1]).select("a", "b", roots[1].alias("root"))
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -285,23 +283,25 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         .select("shingle", "node")
     )
     listed = rare.unionByName(rows.select(F.explode("common").alias("shingle"), "node")).distinct()
-    sizes = rows.where("n > 0").select("node", "n").distinct()
-    met = saved(listed.join(sizes, "node"), "shared_shingles")
-    wanted = (
+    met = saved(listed, "shared_shingles")
+    nodes = saved(
         rows.where("n > 0")
         .join(met.select("node").distinct(), "node", "left_semi")
         .groupBy("node")
-        .agg(F.min(F.struct("key", "text_digest")).alias("of"))
-        .select("node", "of.key", "of.text_digest")
+        .agg(F.min(F.struct("key", "text_digest", "n", "signature")).alias("of"))
+        .select("node", "of.*"),
+        "shingle_nodes",
     )
-    sets = saved(_with_sets(docs, wanted, key, text), "shingle_sets")
-    links = saved(_verified(_hub_pairs(met, sets), sets), "links")
+    met = met.join(nodes.select("node", "n"), "node")
+    links = _verified(_hub_pairs(met, nodes), nodes, docs, key, text)
     groups = components(links)
-    # The likeliest way for a node to join another group is one pair; all others are tested only where that fails.
-    some = _one_for_each_group(saved(_apart(met, sets, groups), "open_pairs"), groups)
-    links = links.unionByName(saved(_verified(some, sets), "links"))
+    # One pair may be enough to join a node to another group; the others are tested only where it fails.
+    open_pairs = saved(_apart(met, nodes, groups), "open_pairs")
+    one = F.min(F.struct(F.xxhash64("a", "b"), "b"))["b"]
+    some = _still_apart(open_pairs, groups).groupBy("a", "root").agg(one.alias("b"))
+    links = links.unionByName(_verified(some, nodes, docs, key, text))
     groups = components(links)
-    links = links.unionByName(saved(_verified(_apart(met, sets, groups), sets), "links"))
+    links = links.unionByName(_verified(_still_apart(open_pairs, groups), nodes, docs, key, text))
     groups = components(links)
     placed = rows.select("key", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.where("n > 0").groupBy("root").agg(F.min("key").alias("first"))
