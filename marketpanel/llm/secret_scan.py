@@ -132,20 +132,23 @@ def span_text(spans: Column) -> Column:
 def labelled_samples(docs: DataFrame, most_docs: int = 4000) -> DataFrame:
     """Strings to train on: digests of ids in three spellings, and words of the texts.
 
-    Words come from about ``most_docs`` documents, picked by hash. Some are
+    Words come from about ``most_docs`` documents, picked by hash; fewer documents
+    give more digests each. Some are
     joined in pairs, or carry a number, as identifiers do. Words that a pattern
     takes for a secret are left out.
     """
-    share = max(1, docs.count() // most_docs)
+    total = docs.count()
+    share, rounds = max(1, total // most_docs), max(1, most_docs // max(total, 1))
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("doc_id", "text")
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
-                digest = hashlib.sha512(str(key).encode()).digest()
-                symbols = [ALPHABET[b % 62] for b in digest]
-                rows += [(digest.hex()[:40], True), ("".join(symbols[:32]), True), ("".join(symbols[32:]).upper(), True)]
+                for turn in range(rounds):
+                    digest = hashlib.sha512(f"{key} {turn}".encode()).digest()
+                    symbols = "".join(ALPHABET[b % 62] for b in digest)
+                    rows += [(digest.hex()[:40], True), (symbols[:32], True), (symbols[32:].upper(), True)]
                 plain = re.findall(r"[A-Za-z]{3,}", text or "")
                 plain = [w for w in plain if not HEX.search(w) and not ACCESS.search(w)]
                 rows += [(w, False) for w in plain]
