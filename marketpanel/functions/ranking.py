@@ -3,9 +3,8 @@
 ``top_k`` filters ``row_number() <= k`` over a window partitioned by the
 group. Spark plans that as a partial ``WindowGroupLimit`` on each partition
 before the shuffle, so a hot group sends at most ``k`` rows per partition
-through the exchange, however many rows it holds. Above the session's
-``spark.sql.optimizer.windowGroupLimitThreshold`` Spark skips that partial
-limit; ``newest_k`` then prefilters time-ordered groups by a cutoff instead.
+through the exchange, however many rows it holds. Spark does so for small ``k`` only;
+``newest_k`` serves any ``k`` by a cutoff in time.
 """
 
 from __future__ import annotations
@@ -16,10 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _limit_threshold(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
-    return int(value)
-
 
 def top_k(
     df: DataFrame,
@@ -55,10 +50,7 @@ def newest_k(
     """The ``k`` newest rows of each group (newest ``time_col`` first, then
     ``tie_order``), without funnelling a hot group's history into one task.
 
-    Up to the session's partial-limit threshold this is :func:`top_k`: one
-    pass, and each shuffle partition sends at most ``k`` rows per group to
-    the final window. Above it Spark plans no partial limit, so rows are first
-    counted per (group, time bucket), a small partially aggregated table. Per
+    Rows are first counted per (group, time bucket), a small partially aggregated table. Per
     group, the cutoff bucket is the newest one at which the running count of
     newer-or-equal rows reaches ``k``; only rows at or after it can be among
     the newest ``k``. That prefilter leaves at most ``k - 1`` rows plus one
@@ -66,8 +58,6 @@ def newest_k(
     the input twice.
     """
     order = [F.col(time_col).desc(), *tie_order]
-    if k <= _limit_threshold(df):
-        return top_k(df, group, order, k, rank_col=rank_col)
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_micros))
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

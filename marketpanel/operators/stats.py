@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from marketpanel.config import BAR_SECONDS
 
 
+def _varies(column: Column) -> Column:
+    """Whether a group has two different values. Merged partial variances of a
+    constant can come out slightly above 0, so the variance can't tell."""
+    return F.min(column) < F.max(column)
+
+
 def sentiment_return_regression(panel: DataFrame) -> DataFrame:
     """Per asset: least squares of ``ret_1bar`` on ``sentiment_mean``.
 
@@ -31,28 +37,32 @@ def sentiment_return_regression(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("mx"), F.avg(y).alias("my"),
         F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"), F.covar_pop(x, y).alias("cxy"),
+        _varies(x).alias("x_varies"), _varies(y).alias("y_varies"),
     )
-    fit = m.filter((F.col("n") >= 3) & (F.col("vx") > 0))
+    fit = m.filter((F.col("n") >= 3) & F.col("x_varies") & (F.col("vx") > 0))
     slope = F.col("cxy") / F.col("vx")
     return fit.select(
         "asset", "n",
         slope.alias("slope"),
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(F.col("vy") > 0, F.lit(1.0) - (F.col("vy") - slope * F.col("cxy")) / F.col("vy")).alias("r2"),
+        F.when(F.col("y_varies") & (F.col("vy") > 0), F.lit(1.0) - (F.col("vy") - slope * F.col("cxy")) / F.col("vy")).alias("r2"),
     )
 
 
 def sentiment_return_correlation(panel: DataFrame, horizons: tuple[int, ...] = (1, 3, 6, 12)) -> DataFrame:
     """Per asset and horizon k: Pearson correlation of a bar's mean sentiment
     with its forward k-bar return, over rows where both are present. One
-    grouped aggregate; each horizon's pairs are counted separately."""
+    grouped aggregate; each horizon's pairs are counted separately. NULL when
+    either side is constant."""
     aggs = []
     for k in horizons:
         r = F.col(f"ret_{k}bar")
         both = F.col("sentiment_mean").isNotNull() & r.isNotNull()
+        x, y = F.when(both, F.col("sentiment_mean")), F.when(both, r)
+        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         aggs += [
             F.count(F.when(both, 1)).alias(f"n_{k}"),
-            F.corr(F.when(both, F.col("sentiment_mean")), F.when(both, r)).alias(f"corr_{k}"),
+            F.when(_varies(x) & _varies(y), correlation).alias(f"corr_{k}"),
         ]
     wide = panel.groupBy("asset").agg(*aggs)
     stack = ", ".join(f"{k}, n_{k}, corr_{k}" for k in horizons)
@@ -90,7 +100,7 @@ def granger_design(panel: DataFrame, lags: int) -> tuple[DataFrame, list[str], l
 
 def _moments(rows: DataFrame, names: list[str]) -> DataFrame:
     """Per asset: n and the sums of every product of [1, regressors..., y]."""
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n"), _varies(F.col("slag_1")).alias("varies")]
     terms = ["one", *names]
     with_one = rows.withColumn("one", F.lit(1.0))
     for i, a in enumerate(terms):
@@ -99,53 +109,23 @@ def _moments(rows: DataFrame, names: list[str]) -> DataFrame:
     return with_one.groupBy("asset").agg(*aggs)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 300):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-14:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
 def f_test_p_value(f_stat: float, d1: int, d2: int) -> float:
-    """Upper-tail probability of an F(d1, d2) statistic."""
+    """Upper-tail probability of an F(d1, d2) statistic.
+
+    With t = d2 / (d2 + d1 F) = sin(angle)^2, the tail is the integral of
+    sin^(d2-1) cos^(d1-1) from 0 to the statistic's angle, which is smooth. Most
+    of it lies close to the upper end, where the intervals get ever shorter.
+    """
     if not np.isfinite(f_stat) or f_stat < 0:
         return float("nan")
-    return regularized_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f_stat))
+    top = math.atan2(math.sqrt(d2), math.sqrt(d1 * f_stat))
+    edges = top * np.append(1 - 0.5 ** np.arange(48), 1.0)
+    nodes, weights = np.polynomial.legendre.leggauss(40)
+    half = np.diff(edges)[:, None] / 2
+    angle = edges[:-1, None] + half * (1 + nodes)
+    scale = math.log(2) + math.lgamma((d1 + d2) / 2) - math.lgamma(d1 / 2) - math.lgamma(d2 / 2)
+    density = np.exp(scale + (d2 - 1) * np.log(np.sin(angle)) + (d1 - 1) * np.log(np.maximum(np.cos(angle), 1e-300)))
+    return float(min(1.0, (half * weights * density).sum()))
 
 
 GRANGER_SCHEMA = (
@@ -171,7 +151,8 @@ def sentiment_granger_test(panel: DataFrame, lags: int = 1) -> DataFrame:
     """Per asset: does past mean sentiment improve the prediction of the next
     return beyond past returns? An F test of the restricted model (constant
     and ``lags`` past returns) against the unrestricted one (plus ``lags``
-    sentiment means). Assets with too few rows for the test are left out."""
+    sentiment means). Assets with too few rows for the test, or with a constant
+    sentiment, are left out."""
     rows, ylags, slags = granger_design(panel, lags)
     moments = _moments(rows, [*ylags, *slags, "y"])
     k_u = 1 + len(ylags) + len(slags)
@@ -181,7 +162,7 @@ def sentiment_granger_test(panel: DataFrame, lags: int = 1) -> DataFrame:
             out = []
             for _, r in pdf.iterrows():
                 n = int(r["n"])
-                if n <= k_u:
+                if n <= k_u or not r["varies"]:
                     continue
                 rss_r = _solve_rss(r, ylags)
                 rss_u = _solve_rss(r, [*ylags, *slags])

@@ -15,8 +15,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Per-partition top-k before the shuffle also for the 2000-tweet search cap.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
 }
 
 

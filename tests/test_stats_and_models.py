@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from marketpanel.functions.median import group_median
 from marketpanel.operators import sentiment as S
 from marketpanel.operators.model_scoring import score_with_model
 from marketpanel.operators.stats import (
-    regularized_beta, sentiment_granger_test, sentiment_return_regression,
+    f_test_p_value, sentiment_granger_test, sentiment_return_correlation, sentiment_return_regression,
 )
 from marketpanel.sources import Tables
 
@@ -42,11 +43,32 @@ def test_regression_matches_numpy(spark):
     assert math.isclose(got["BTC"].r2, r2, rel_tol=1e-9)
 
 
-def test_regularized_beta_against_closed_forms():
-    assert math.isclose(regularized_beta(1, 1, 0.3), 0.3)
-    for x in (0.1, 0.5, 0.9):
-        closed = 1 - sum(math.comb(4, j) * x**j * (1 - x) ** (4 - j) for j in range(2))
-        assert math.isclose(regularized_beta(2, 3, x), closed, rel_tol=1e-10)
+def test_f_tail_against_closed_forms():
+    for f, d2 in ((0.5, 10), (3.0, 700), (40.0, 50), (0.001, 4), (7.0, 1)):
+        assert math.isclose(f_test_p_value(f, 2, d2), (1 + 2 * f / d2) ** (-d2 / 2), rel_tol=1e-10)
+    assert math.isclose(f_test_p_value(1.0, 1, 1), 0.5, rel_tol=1e-10)
+
+
+def test_constant_sentiment_has_no_statistics(spark):
+    schema = "asset string, ts_open long, sentiment_mean double, ret_1bar double, ret_3bar double, ret_6bar double, ret_12bar double"
+    rows = [(a, i * H4, 0.123 if a == "BTC" else i * 0.1, *[float(i % 5)] * 4) for i in range(70) for a in ("BTC", "ETH")]
+    panel = spark.createDataFrame(rows, schema).repartition(7)
+    assert [r.asset for r in sentiment_return_regression(panel).collect()] == ["ETH"]
+    assert [r.asset for r in sentiment_granger_test(panel).collect()] == ["ETH"]
+    found = {(r.asset, r.horizon): r.correlation for r in sentiment_return_correlation(panel).collect()}
+    assert found[("BTC", 1)] is None and found[("ETH", 1)] is not None
+
+
+def test_median_with_and_without_shuffle_reuse(spark):
+    schema = "g string, v double"
+    rows = [("a", 0.0)] * 70 + [("a", float(i)) for i in range(1, 32)] + [(None, 1.0), (None, 4.0), ("b", None), ("c", -2.5)]
+    data = spark.createDataFrame(rows, schema).repartition(5)
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            assert {r.g: r.median for r in group_median(data, ["g"], "v").collect()} == {"a": 0.0, None: 2.5, "c": -2.5}
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_granger_matches_numpy(spark):

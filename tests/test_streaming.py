@@ -158,3 +158,15 @@ def test_submission_stream_adds_first_record_per_id(spark, scratch):
     )
     got, cols = _collect(result)
     assert_same_rows(got, cols, expected.columns, expected.collect(), "submission stream")
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from conftest import data_dir
+    from marketpanel.streaming import jobs as stream_jobs
+
+    source, copy = data_dir("sf0.001"), f"{scratch}/data"
+    for name in ("bar_store", "bar_feed"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{copy}/{name}.parquet")
+    keys = ["asset", "exchange", "interval", "ts_open", "close"]
+    one, parts = (stream_jobs.stream_ingest_bars(spark, d).select(*keys) for d in (source, copy))
+    assert parts.count() == one.count() and one.exceptAll(parts).isEmpty()

@@ -4,7 +4,6 @@ view. The rows are made up for the tests."""
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import functions as F
 
@@ -12,8 +11,6 @@ from marketpanel.operators import merge as M
 from marketpanel.sources.catalog import STORED_TABLES, create_tables, describe
 from marketpanel.schemas import BARS, PANEL, POSTS
 
-NOW = int(time.time())
-
 
 def _create(spark, scratch):
     return create_tables(spark, os.path.join(scratch, "tables"))
@@ -33,49 +30,44 @@ def test_panel_has_the_signal_columns(spark, scratch):
     signals = {
         "ret_1bar", "ret_3bar", "ret_6bar", "ret_12bar", "log_volume", "price_momentum_1",
         "price_momentum_6", "realized_vol_6", "bar_range", "sentiment_mean", "sentiment_velocity_1",
-        "bull_ratio", "controversy_score", "has_sentiment",
+        "sentiment_velocity_3", "sentiment_velocity_6", "sentiment_accel_1", "bull_ratio", "bear_ratio",
+        "controversy_score", "has_sentiment",
     }
     assert signals <= cols
 
 
-def test_bar_reads_back_after_upsert(spark):
-    store = spark.createDataFrame([], BARS)
-    bar = ("BTC", "binance", "4h", 1700000000, 1700014399, 37000.0, 37500.0, 36900.0, 37200.0, 100.5,
-           3729450.0, 5000, NOW)
-    batch = spark.createDataFrame([bar], BARS).withColumn("arrival_seq", F.lit(1))
-    merged = M.upsert_bars(store, batch)
-    assert merged.filter(F.col("asset") == "BTC").select("high").collect()[0].high == 37500.0
+def test_later_bar_replaces_stored_one_of_same_key(spark):
+    def bars(rows):
+        full = [("SOL", "kraken", interval, 86400 * 400, 86400 * 400 + 3599, 8.0, 9.0, 7.0, close, 3.0, None, None, 5)
+                for interval, close in rows]
+        return spark.createDataFrame(full, BARS)
+
+    merged = M.upsert_bars(bars([("1h", 8.5), ("4h", 8.25)]), bars([("1h", 7.75)]).withColumn("arrival_seq", F.lit(9)))
+    assert {r.interval: r.close for r in merged.collect()} == {"1h": 7.75, "4h": 8.25}
 
 
-def test_post_insert_and_key_dedup(spark):
-    store = spark.createDataFrame([], POSTS)
-    post = ("abc123", "reddit", "BTC", "CryptoCurrency", NOW - 3600, "Bitcoin looking bullish today!",
-            "user1", 42, 7, 0, True, NOW)
-    offered = spark.createDataFrame([post], POSTS).withColumns(
-        {"fetched_at": F.lit(NOW), "arrival_seq": F.lit(1), "source_rank": F.lit(0)})
-    table = M.insert_new_posts(store, offered)
-    assert table.filter(F.col("asset") == "BTC").count() == 1
+def test_stored_post_never_changes_and_platforms_are_apart(spark):
+    def posts(rows):
+        full = [(key, platform, None, "feed", 1000, "text", None, votes, 0, 0, True, 2000) for key, platform, votes in rows]
+        return spark.createDataFrame(full, POSTS)
 
-    dup = ("dup_id", "reddit", "ETH", "ethereum", NOW, "ETH to the moon", "u2", 10, 2, 0, True, NOW)
-    for _ in range(3):
-        offer = spark.createDataFrame([dup], POSTS).withColumns(
-            {"fetched_at": F.lit(NOW), "arrival_seq": F.lit(1), "source_rank": F.lit(0)})
-        table = M.insert_new_posts(table, offer)
-    assert table.filter(F.col("post_id") == "dup_id").count() == 1
+    offered = posts([("77", "reddit", 5), ("77", "twitter", 6)]).withColumns(
+        {"fetched_at": F.lit(3000), "arrival_seq": F.monotonically_increasing_id(), "source_rank": F.lit(0)})
+    table = M.insert_new_posts(posts([("77", "reddit", -1)]), offered)
+    assert {(r.platform, r.upvotes) for r in table.collect()} == {("reddit", -1), ("twitter", 6)}
 
 
-def test_coverage_view_lists_panel_assets(spark, scratch):
+def test_coverage_view_counts_flags_per_asset(spark, scratch):
     _create(spark, scratch)
     fields = PANEL.fieldNames()
 
-    def row(asset, o, h, lo, c, v):
-        values = dict.fromkeys(fields)
-        values.update(asset=asset, ts_open=1700000000, open=o, high=h, low=lo, close=c, volume=v,
-                      has_price=True, has_sentiment=False, sentiment_quality="missing", updated_at=NOW)
+    def row(asset, bar, price):
+        values = dict.fromkeys(fields) | {
+            "asset": asset, "ts_open": bar * 14400, "has_price": price, "has_sentiment": True, "sentiment_quality": "low"}
         return tuple(values[f] for f in fields)
 
-    rows = [row("BTC", 37000.0, 37500.0, 36900.0, 37200.0, 100.0), row("ETH", 2000.0, 2050.0, 1990.0, 2020.0, 500.0)]
+    rows = [row("XLM", 1, True), row("XLM", 2, False), row("ADA", 2, True)]
     spark.createDataFrame(rows, PANEL).write.mode("append").insertInto("research_panel")
     create_tables(spark, os.path.join(scratch, "tables"))
-    assets = [r.asset for r in spark.table("v_coverage_summary").collect()]
-    assert assets == ["BTC", "ETH"]
+    found = {r["asset"]: r["bars_complete"] for r in spark.table("v_coverage_summary").collect()}
+    assert found == {"XLM": 1, "ADA": 1}
