@@ -224,11 +224,16 @@ def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
         banded.join(open_, ["shingle", "band"])
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("shingle", "band", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"), "node", "root")
+        .select("shingle", "band", F.least("part", "other").alias("row"), F.greatest("part", "other").alias("column"), "node")
     )
+    # A passage that the same texts share gives the same tile for each of its shingles; one is enough.
+    members = tiles.groupBy("shingle", "band", "row", "column").agg(F.sort_array(F.collect_set("node")).alias("members"))
+    named = members.select("members", F.xxhash64("members").alias("id"), F.xxhash64(F.lit(1), "members").alias("id2"))
+    once = named.dropDuplicates(["id", "id2"]).select("id", "id2", F.explode("members").alias("node"))
+    known = nodes.select("node", "n", "signature").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     gathered = (
-        tiles.join(nodes.select("node", "n", "signature"), "node")
-        .groupBy("shingle", "band", "row", "column")
+        once.join(known, "node")
+        .groupBy("id", "id2")
         .agg(F.collect_list(F.struct("node", "root", "n", "signature")).alias("tile"))
         .select("tile")
     )

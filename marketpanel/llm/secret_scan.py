@@ -68,10 +68,13 @@ def train(samples: DataFrame) -> np.ndarray:
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    models = np.full((2, _WIDTH, _WIDTH), 0.5)
+    models = np.zeros((2, _WIDTH, _WIDTH))
     for label in (0, 1):
         own = counted[counted["random"] == bool(label)]
         models[label].reshape(-1)[own["pair"].to_numpy("int64")] += own["n"].to_numpy("float64")
+    # After a character that was seldom seen, the model falls back on how common the next one is.
+    common = models.sum(axis=1, keepdims=True) + 0.5
+    models += 5 * common / common.sum(axis=2, keepdims=True)
     chances = np.log(models / models.sum(axis=2, keepdims=True))
     return (chances[1] - chances[0]).reshape(-1)
 
