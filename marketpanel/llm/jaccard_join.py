@@ -5,8 +5,10 @@ more. Equal sets collapse into one node first. Then
 
 1. every node lists the rarest fifth of its shingles; nodes that link share at
    least one of them, so only nodes that meet on a listed shingle are compared;
-2. nodes that meet are compared by 1024-bit signatures: bits that differ bound
-   the overlap from above and rule out most pairs;
+2. nodes that meet are compared by signatures: bits that differ bound the
+   overlap from above and rule out most pairs. A short signature serves where
+   many nodes meet; a second one, as long as the set is large, then rules out
+   pairs of long texts, which fill the short one;
 3. what is left is decided by intersecting the sorted shingle arrays.
 
 A large group of near copies would meet in every pair. So each node is first
@@ -30,7 +32,7 @@ from marketpanel.llm.storage import saved
 from marketpanel.llm.tokens import mix, text_blocks
 
 SHINGLE_WORDS = 5
-#: Bits of a signature; a power of two.
+#: Bits of a short signature, and the fewest of a long one; a power of two.
 SIGNATURE_BITS = 1024
 #: Shingles that many texts share come last in the order in which rarity is
 #: judged. At most this many are known to every task (8 bytes each); any choice
@@ -58,12 +60,17 @@ def _node(shingles: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _signature(shingles: np.ndarray, bits: int = SIGNATURE_BITS) -> np.ndarray:
     """For each bit, whether an odd number of shingles falls on it."""
-    counts = np.bincount((shingles & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64), minlength=SIGNATURE_BITS)
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def _long_signature(shingles: np.ndarray) -> np.ndarray:
+    """A signature with at least one bit for each shingle."""
+    return _signature(shingles, max(SIGNATURE_BITS, 1 << len(shingles).bit_length()))
+
+
 def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The most frequent of the shingles that several different texts of one batch share."""
 
@@ -101,16 +108,17 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: ``key``, text digest, ``node``, ``n``, signature and the listed shingles, ``rare`` and ``common``."""
+    """Per row: ``key``, text digest, ``node``, ``n``, signatures and the listed shingles, ``rare`` and ``common``."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, signatures, lists = [], [], [], []
+            nodes, sizes, signatures, long_signatures, lists = [], [], [], [], []
             for _, shingles in _sets(batch.column(2)):
                 nodes.append(_node(shingles))
                 sizes.append(len(shingles))
                 signatures.append(_signature(shingles))
+                long_signatures.append(_long_signature(shingles))
                 lists.append(_rarest(shingles, shared.value))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -119,14 +127,18 @@ def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(signatures, pa.list_(pa.int64())),
+                    pa.array(long_signatures, pa.list_(pa.int64())),
                     _lists([rare for rare, _ in lists]),
                     _lists([common for _, common in lists]),
                 ],
-                ["key", "text_digest", "node", "n", "signature", "rare", "common"],
+                ["key", "text_digest", "node", "n", "signature", "long_signature", "rare", "common"],
             )
 
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_digest"), F.col(text).alias("text"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, text_digest long, node long, n long, signature array<long>, rare array<long>, common array<long>"
+    schema = (
+        f"key {rows.schema['key'].dataType.simpleString()}, text_digest long, node long, n long, "
+        "signature array<long>, long_signature array<long>, rare array<long>, common array<long>"
+    )
     return rows.mapInArrow(describe, schema)
 
 
@@ -155,12 +167,29 @@ def _band(n: Column) -> Column:
     return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.25)) + 1e-9).cast("int")
 
 
-def _bound(a: str, b: str) -> Column:
-    """The largest overlap that two signatures leave possible."""
+def _shortened(signature: Column, other: Column) -> Column:
+    """``signature``, folded in half where it is the longer one: both halves together have the bits of a shorter one."""
+    half = F.shiftright(F.size(signature), 1)
+    folded = F.zip_with(F.slice(signature, F.lit(1), half), F.slice(signature, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(signature) > F.size(other), folded).otherwise(signature)
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that may link, with the largest possible overlap as a share of both sizes.
+
+    Sets that link have signatures of equal length or one twice the other; any
+    other pair has no bound and goes.
+    """
+    a, b = (nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("long_signature").alias(f"bits_{c}")) for c in "ab")
+    bits = F.col("bits_a"), F.col("bits_b")
     differ = F.aggregate(
-        F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
+        F.zip_with(_shortened(*bits), _shortened(*reversed(bits)), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, x: total + x,
     )
-    return F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - differ) / 2)
+    both = F.col("n_a") + F.col("n_b")
+    bounded = pairs.join(a, "a").join(b, "b").select("a", "b", F.floor((both - differ) / 2).alias("bound"), both.alias("both"))
+    return bounded.where("180 * bound >= 80 * both").select("a", "b", (F.col("bound") / F.col("both")).alias("share"))
 
 
 def _hub_pairs(met: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -177,15 +206,8 @@ def _hub_pairs(met: DataFrame, nodes: DataFrame) -> DataFrame:
         .select("a", F.explode(F.array_distinct(F.array(*(f"hub{k}" for k in range(HUBS))))).alias("b"))
         .where("a != b")
     )
-    signed = nodes.select("node", "n", "signature")
-    bound = (
-        taken.join(signed.alias("x"), F.col("a") == F.col("x.node"))
-        .join(signed.alias("y"), F.col("b") == F.col("y.node"))
-        .select("a", "b", _bound("x", "y").alias("bound"), (F.col("x.n") + F.col("y.n")).alias("both"))
-        .where("180 * bound >= 80 * both")
-    )
-    best = F.slice(F.sort_array(F.collect_list(F.struct((F.col("bound") / F.col("both")).alias("share"), "b")), False), 1, TESTED)
-    return bound.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("share", "b")), False), 1, TESTED)
+    return _likely(taken, nodes).groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -293,7 +315,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         rows.where("n > 0")
         .join(met.select("node").distinct(), "node", "left_semi")
         .groupBy("node")
-        .agg(F.min(F.struct("key", "text_digest", "n", "signature")).alias("of"))
+        .agg(F.min(F.struct("key", "text_digest", "n", "signature", "long_signature")).alias("of"))
         .select("node", "of.*"),
         "shingle_nodes",
     )
@@ -301,7 +323,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     links = _verified(_hub_pairs(met, nodes), nodes, docs, key, text)
     groups = components(links)
     # One pair may be enough to join a node to another group; the others are tested only where it fails.
-    open_pairs = saved(_apart(met, nodes, groups), "open_pairs")
+    open_pairs = saved(_likely(_apart(met, nodes, groups), nodes).select("a", "b"), "open_pairs")
     one = F.min(F.struct(F.xxhash64("a", "b"), "b"))["b"]
     some = _still_apart(open_pairs, groups).groupBy("a", "root").agg(one.alias("b"))
     links = links.unionByName(_verified(some, nodes, docs, key, text))
