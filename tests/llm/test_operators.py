@@ -181,6 +181,16 @@ def test_near_groups_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_long_texts_with_signatures_of_unequal_length(spark):
+    words = [f"w{i}" for i in range(2100)]
+    texts = [words, words[:1900], words[:1500] + [f"x{i}" for i in range(600)]]
+    assert len(jaccard_join._long_signature(np.arange(2096, dtype=np.uint64))) == 2 * len(
+        jaccard_join._long_signature(np.arange(1896, dtype=np.uint64))
+    )
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_groups(docs).collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_quality_scores_of_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else " ".join(f"{w}***" for w in prose(i, 60).split()), i % 2) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
