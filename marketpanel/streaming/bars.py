@@ -1,11 +1,10 @@
-"""Bars as a stream: landed bar records merged into the bar table per micro-batch.
+"""Bars as a stream: landed bar records merged into the bar table.
 
 There is no cursor: a late bar is merged like any other, and per key the
 record with the largest ``arrival_seq`` wins whatever batch it arrives in.
-The bar table keeps ``arrival_seq`` (NULL for rows that predate the stream)
-and is partitioned by the UTC day of the bar's open time. A key always falls
-in one day, so a micro-batch reads and rewrites only the days it touches:
-normally the latest one, plus the days of any late bars.
+Each micro-batch adds its newest record per key as its own part; the bar table
+is the starting table and all parts, merged when it is read. A batch so costs
+what it brings, not what the table holds.
 """
 
 from __future__ import annotations
@@ -15,59 +14,48 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions import first_per_key
 from marketpanel.operators.bars import BAR_COLUMNS, normalize_bars, quarantined_bars
-from marketpanel.config import DAY_SECONDS
 from marketpanel.schemas import BAR_FEED, BAR_KEY
-from marketpanel.streaming.tables import (
-    initialize, materialize, overwrite_partitions, read_partitions, run_available,
-)
+from marketpanel.streaming.tables import read_batches, run_available, write_batch
 
 
-TABLE_SCHEMA = (
+PARTS_SCHEMA = (
     "asset string, exchange string, interval string, ts_open long, ts_close long, open double, "
     "high double, low double, close double, volume double, volume_usd double, trade_count long, "
-    "ingested_at long, arrival_seq long, day long"
+    "ingested_at long, arrival_seq long, batch_id long"
 )
 
 
-def _by_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.floor(F.col("ts_open") / DAY_SECONDS).cast("long"))
+def _newest(bars: DataFrame) -> DataFrame:
+    return first_per_key(bars, BAR_KEY, [F.col("arrival_seq").desc_nulls_last()])
 
 
-def merge_bar_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
-    """Merge one micro-batch of landed bar records into the bar table."""
-    spark = batch.sparkSession
-    quarantined_bars(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(quarantine_path)
-    records = _by_day(normalize_bars(batch, F.col("fetched_at")))
-    records = materialize(records)
-    current = read_partitions(spark, table_path, TABLE_SCHEMA, records, "day")
-    merged = first_per_key(
-        current.unionByName(records.select(*BAR_COLUMNS, "arrival_seq", "day")),
-        BAR_KEY,
-        [F.col("arrival_seq").desc_nulls_last()],
-    )
-    overwrite_partitions(materialize(merged), table_path, ["day"])
+def merge_bar_batch(batch: DataFrame, batch_id: int, parts_path: str, quarantine_path: str) -> None:
+    """Add one micro-batch of landed bar records to the bar table."""
+    write_batch(quarantined_bars(batch), quarantine_path, batch_id)
+    records = normalize_bars(batch, F.col("fetched_at")).select(*BAR_COLUMNS, "arrival_seq")
+    write_batch(_newest(records), parts_path, batch_id)
 
 
 def stream_bars(
-    spark: SparkSession, store: DataFrame, landed_dir: str, table_path: str, checkpoint: str,
+    spark: SparkSession, store: DataFrame, landed_dir: str, parts_path: str, checkpoint: str,
     quarantine_path: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the bar stream over every landed file available now and return the
-    bar table. Starts from ``store`` the first time; a restart resumes from
-    the checkpoint without repeating or losing a record."""
-    initialize(_by_day(store.withColumn("arrival_seq", F.lit(None).cast("long"))), table_path, ["day"])
+    bar table, ``store`` included. A restart resumes from the checkpoint
+    without repeating or losing a record."""
     reader = spark.readStream.schema(BAR_FEED).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landed_dir)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: merge_bar_batch(df, batch_id, table_path, quarantine_path)
+        lambda df, batch_id: merge_bar_batch(df, batch_id, parts_path, quarantine_path)
     )
     run_available(writer, checkpoint)
-    return bar_table(spark, table_path)
+    return bar_table(spark, store, parts_path)
 
 
-def bar_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*BAR_COLUMNS)
+def bar_table(spark: SparkSession, store: DataFrame, parts_path: str) -> DataFrame:
+    """``store`` with all streamed parts merged in; its own rows came before any of them."""
+    parts = read_batches(spark, parts_path, PARTS_SCHEMA).select(*BAR_COLUMNS, "arrival_seq")
+    stored = store.select(*BAR_COLUMNS, F.lit(None).cast("long").alias("arrival_seq"))
+    return _newest(stored.unionByName(parts)).select(*BAR_COLUMNS)

@@ -9,9 +9,8 @@ model) of an indexed post, partitioned by that same day. Each micro-batch:
    newest successful one (largest ``scored_at``, then larger ``run_id``); it
    joins them to the index, dropping scores of untagged or unknown posts,
    which no bar counts;
-2. merges them into the state of the days they touch, where the newer score
-   wins, so a score arriving after a newer one changes nothing and replays
-   are no-ops;
+2. adds them to the state as its own part; of all parts the newest score wins,
+   so a score arriving after a newer one changes nothing and replays are no-ops;
 3. recomputes every bar holding a post whose score changed from the state and
    index of those days only, and appends those bars to a ``batch_id``
    partitioned table; a bar's current value is its latest recomputation.
@@ -31,7 +30,7 @@ from marketpanel.functions import first_per_key
 from marketpanel.operators.sentiment import SENTIMENT_KEY, post_weights, sentiment_bars
 from marketpanel.schemas import POST_SCORES, SENTIMENT_BAR_COLUMNS
 from marketpanel.streaming.tables import (
-    initialize, materialize, overwrite_partitions, path_exists, read_partitions, run_available,
+    initialize, materialize, read_batches, run_available, touched_partitions, write_batch,
 )
 
 INDEX_SCHEMA = (
@@ -40,7 +39,7 @@ INDEX_SCHEMA = (
 )
 STATE_SCHEMA = (
     "platform string, post_id string, model_name string, run_id string, compound double, "
-    "scored_at long, day long"
+    "scored_at long, day long, batch_id long"
 )
 BARS_SCHEMA = (
     "asset string, ts_open long, platform string, model_name string, post_count long, "
@@ -75,28 +74,25 @@ def update_sentiment_batch(
     )
     days = keyed.select("day").distinct()
 
-    state = read_partitions(spark, state_path, STATE_SCHEMA, days, "day")
-    merged = materialize(first_per_key(state.unionByName(keyed), STATE_KEY, _newest_first()))
-    overwrite_partitions(merged, state_path, ["day"])
+    write_batch(keyed, state_path, batch_id, ["day"])
 
-    day_index = read_partitions(spark, index_path, INDEX_SCHEMA, days, "day")
+    day_index = touched_partitions(index, days, "day")
     touched = (
         keyed.select("platform", "post_id", "model_name")
         .join(day_index.select("platform", "post_id", "asset", "ts_open"), ["platform", "post_id"], "inner")
         .select("asset", "ts_open", "platform", "model_name")
         .distinct()
     )
-    latest = read_partitions(spark, state_path, STATE_SCHEMA, days, "day")
+    state = touched_partitions(read_batches(spark, state_path, STATE_SCHEMA, batch_id + 1), days, "day")
+    latest = first_per_key(state, STATE_KEY, _newest_first())
     scored = day_index.join(latest.select("platform", "post_id", "model_name", "compound"), ["platform", "post_id"])
     recomputed = sentiment_bars(scored, None).join(touched, SENTIMENT_KEY, "left_semi").select(*SENTIMENT_BAR_COLUMNS)
-    overwrite_partitions(materialize(recomputed).withColumn("batch_id", F.lit(batch_id)), bars_path, ["batch_id"])
+    write_batch(recomputed, bars_path, batch_id)
 
 
 def current_sentiment_bars(spark: SparkSession, bars_path: str) -> DataFrame:
     """Each bar's latest recomputation."""
-    if not path_exists(spark, bars_path):
-        return spark.createDataFrame([], BARS_SCHEMA).select(*SENTIMENT_BAR_COLUMNS)
-    bars = spark.read.schema(BARS_SCHEMA).parquet(bars_path)
+    bars = read_batches(spark, bars_path, BARS_SCHEMA)
     return first_per_key(bars, SENTIMENT_KEY, [F.col("batch_id").desc()]).select(*SENTIMENT_BAR_COLUMNS)
 
 
@@ -109,7 +105,6 @@ def stream_sentiment(
     The post index is written next to the state unless ``index_path`` is given."""
     index_path = index_path or f"{state_path.rstrip('/')}_post_index"
     initialize(post_index(posts), index_path, ["day"])
-    initialize(spark.createDataFrame([], STATE_SCHEMA), state_path, ["day"])
     reader = spark.readStream.schema(POST_SCORES).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -16,9 +16,10 @@ from marketpanel.operators import merge as M
 from marketpanel.operators import posts as PO
 from marketpanel.operators import sentiment as S
 from marketpanel.sources import Tables
-from marketpanel.streaming.bars import merge_bar_batch, stream_bars
+from marketpanel.streaming.bars import bar_table, merge_bar_batch, stream_bars
 from marketpanel.streaming.posts import (
-    archive_bar_counts, count_archive_batch, stream_archive_counts, stream_new_posts, stream_recent_tweets,
+    POST_SOURCES, archive_bar_counts, count_archive_batch, stream_all_posts, stream_archive_counts,
+    stream_new_posts, stream_recent_tweets,
 )
 from marketpanel.streaming.sentiment import stream_sentiment
 
@@ -66,7 +67,7 @@ def test_bar_stream_equals_batch_merge_across_restart(spark, scratch):
     # Running the last micro-batch again changes nothing.
     last = spark.read.schema(t.bar_feed.schema).parquet(paths[-1])
     merge_bar_batch(last, 99, args[0], args[2])
-    again, _ = _collect(spark.read.parquet(args[0]).select(*B.BAR_COLUMNS))
+    again, _ = _collect(bar_table(spark, t.bar_store, args[0]))
     assert sorted(again) == sorted(rows)
 
 
@@ -170,3 +171,58 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     keys = ["asset", "exchange", "interval", "ts_open", "close"]
     one, parts = (stream_jobs.stream_ingest_bars(spark, d).select(*keys) for d in (source, copy))
     assert parts.count() == one.count() and one.exceptAll(parts).isEmpty()
+
+
+def _reversed(name: str, folder: str) -> None:
+    """Land ``name`` as five files, the records that arrived last first."""
+    table = pq.read_table(f"{data_dir(SF)}/{name}.parquet").sort_by([("arrival_seq", "descending")])
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(table, f"{folder}-sorted.parquet")
+    split_table(f"{folder}-sorted.parquet", folder, name, 5)
+
+
+def test_archive_counts_do_not_depend_on_file_order(spark, scratch):
+    _reversed("archive_tweets", f"{scratch}/landed")
+    got = stream_archive_counts(
+        spark, f"{scratch}/landed", f"{scratch}/firsts", f"{scratch}/changes", f"{scratch}/ckpt", max_files_per_trigger=1
+    )
+    rows = PO.archive_tweet_rows(Tables(spark, data_dir(SF)).archive_tweets, 0)
+    expected = first_per_key(rows, ["post_id"], [F.col("arrival_seq")]).groupBy(
+        "asset", bar_open(F.col("post_ts")).alias("ts_open")
+    ).agg(F.count(F.lit(1)).alias("posts"), F.sum("upvotes").alias("upvotes"))
+    assert_same_rows(got.collect(), got.columns, expected.columns, expected.collect(), "counts, last files first")
+
+
+def test_all_post_streams_do_not_depend_on_file_order(spark, scratch):
+    t = Tables(spark, data_dir(SF))
+    for name in POST_SOURCES:
+        _reversed(name, f"{scratch}/{name}")
+    landed = {name: (f"{scratch}/{name}", "*.parquet") for name in POST_SOURCES}
+    got = stream_all_posts(spark, t.post_store, landed, f"{scratch}/out", max_files_per_trigger=2)
+
+    offered = None
+    for turn, (name, (_, keep, parse)) in enumerate(POST_SOURCES.items()):
+        records = getattr(t, name)
+        rows = parse(keep(records) if keep else records, F.col("fetched_at")).withColumn("turn", F.lit(turn))
+        offered = rows if offered is None else offered.unionByName(rows)
+    new = offered.join(t.post_store, ["platform", "post_id"], "left_anti")
+    first = first_per_key(new, ["platform", "post_id"], [F.col("fetched_at"), F.col("arrival_seq"), F.col("turn")])
+    expected = t.post_store.select(*PO.POST_COLUMNS).unionByName(first.select(*PO.POST_COLUMNS))
+    assert_same_rows(got.collect(), got.columns, expected.columns, expected.collect(), "all posts, last files first")
+
+
+def test_half_written_batch_is_mended_by_its_replay(spark, scratch):
+    t = Tables(spark, data_dir(SF))
+    paths = split_table(f"{data_dir(SF)}/bar_feed.parquet", f"{scratch}/landed", "bar_feed", 3, "arrival_seq")
+    parts, quarantine = f"{scratch}/bars", f"{scratch}/quarantine"
+    batches = [spark.read.schema(t.bar_feed.schema).parquet(p) for p in paths]
+    for i, batch in enumerate(batches):
+        merge_bar_batch(batch, i, parts, quarantine)
+    # The last batch stopped while it was writing: its folder holds only a few of its rows.
+    half = spark.read.parquet(f"{parts}/batch_id=2").limit(3).collect()
+    columns = spark.read.parquet(f"{parts}/batch_id=2").schema
+    spark.createDataFrame(half, columns).write.mode("overwrite").parquet(f"{parts}/batch_id=2")
+    merge_bar_batch(batches[2], 2, parts, quarantine)
+    got = bar_table(spark, t.bar_store, parts)
+    expected = M.upsert_bars(t.bar_store, B.normalize_bars(t.bar_feed, F.col("fetched_at")))
+    assert_same_rows(got.collect(), got.columns, expected.columns, expected.collect(), "bars after a replay")
