@@ -213,6 +213,8 @@ def _hub_pairs(met: DataFrame, nodes: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets really are 0.8 alike."""
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    if pairs.isEmpty():
+        return pairs
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = saved(_with_sets(docs, nodes.join(named, "node").select("node", "key", "text_digest"), key, text), "shingle_sets")
 
@@ -292,6 +294,13 @@ def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.where(roots[0] != roots[1]).select("a", "b", roots[1].alias("root"))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after new ``links`` join some of them."""
+    if links.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``.
 
@@ -320,16 +329,13 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         "shingle_nodes",
     )
     met = met.join(nodes.select("node", "n"), "node")
-    links = _verified(_hub_pairs(met, nodes), nodes, docs, key, text)
-    groups = components(links)
+    groups = components(_verified(_hub_pairs(met, nodes), nodes, docs, key, text))
     # One pair may be enough to join a node to another group; the others are tested only where it fails.
     open_pairs = saved(_likely(_apart(met, nodes, groups), nodes).select("a", "b"), "open_pairs")
     one = F.min(F.struct(F.xxhash64("a", "b"), "b"))["b"]
     some = _still_apart(open_pairs, groups).groupBy("a", "root").agg(one.alias("b"))
-    links = links.unionByName(_verified(some, nodes, docs, key, text))
-    groups = components(links)
-    links = links.unionByName(_verified(_still_apart(open_pairs, groups), nodes, docs, key, text))
-    groups = components(links)
+    groups = _joined(groups, _verified(some, nodes, docs, key, text))
+    groups = _joined(groups, _verified(_still_apart(open_pairs, groups), nodes, docs, key, text))
     placed = rows.select("key", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.where("n > 0").groupBy("root").agg(F.min("key").alias("first"))
     return placed.join(first, "root", "left").select(
