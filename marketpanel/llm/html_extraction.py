@@ -2,16 +2,20 @@
 
 All pages of a host are merged into one tree of styles: a node is a path of
 tags with their classes, and it records how often each text appears below it.
-Text that many pages repeat has high entropy over the pages and says little
-about any of them; text of one page only has none. A node's importance is one
-minus the mean entropy of its texts. Branches of low importance are removed,
-and so are branches whose tag or class says that they are no content (menus,
-footers, adverts, forms, comments). Inside an ``article`` or ``main`` element
-only the latter go, since copied articles repeat too.
+Text that many pages repeat says little about any of them; text of one page
+only is its own. A text's importance in its node is one minus the logarithm of
+its pages over that of the node's pages. Texts of low importance are removed,
+each by itself, so a node that also holds unique text keeps that. Pages with
+equal content count once: copies of a page don't make its text a template.
+
+Branches whose tag or class says that they are no content (menus, footers,
+adverts, forms, comments) are removed too. Inside an ``article`` or ``main``
+element only the latter go, since copied articles repeat too.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -23,8 +27,10 @@ from pyspark.sql import functions as F
 from marketpanel.llm.storage import saved
 from marketpanel.llm.url_filter import url_host
 
-#: Nodes below this importance are removed.
+#: Texts below this importance are removed.
 MIN_IMPORTANCE = 0.5
+#: Different pages that must share a text before it counts as part of a template: two may as well quote each other.
+MIN_PAGES = 3
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -115,38 +121,39 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
     return parser.blocks
 
 
-def style_importance(pages: DataFrame, host: str = "host", html: str = "html") -> DataFrame:
-    """``host``, ``style`` and ``importance`` of every node of each site's style tree.
+def _digest(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-    A node on a single page has importance 1: nothing shows that it repeats.
-    """
+
+def repeated_texts(pages: DataFrame, host: str = "host", html: str = "html") -> DataFrame:
+    """``host`` and ``text``, the digest of style path and text, of what each site's pages repeat outside their articles."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, styles, found = [], [], []
-            for site, page in zip(batch.column(0), batch.column(1), strict=True):
-                blocks = {(path, text) for path, _, _, text in page_blocks(page.as_py())}
-                nodes = [(path, None) for path in {path for path, _ in blocks}]
-                for path, text in [*blocks, *nodes]:
-                    hosts.append(site.as_py())
-                    styles.append(path)
-                    found.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (hosts, styles, found)], ["host", "style", "text"])
-
-    appearances = (
+            rows = []
+            for site, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                blocks = [(path, inside, text) for path, inside, aside, text in page_blocks(page.as_py()) if not aside]
+                outside = {(path, text) for path, inside, text in blocks if not inside}
+                if outside:
+                    content = _digest(*(text for _, _, text in blocks))
+                    rows += [(site, _digest(path), _digest(path, text), content) for path, text in outside]
+                    rows += [(site, _digest(path), None, content) for path in {path for path, _ in outside}]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "style", "text", "content"])
+
+    counted = saved(
         pages.select(host, html)
-        .mapInArrow(texts, "host string, style string, text string")
-        .select("host", "style", F.md5("text").alias("text"))
+        .mapInArrow(texts, "host string, style long, text long, content long")
+        .distinct()
         .groupBy("host", "style", "text")
         .agg(F.count("*").alias("pages"))
+        .where(F.col("pages") >= MIN_PAGES),
+        "text_pages",
     )
-    shown = F.when(F.col("text").isNotNull(), F.col("pages"))
-    sums = appearances.groupBy("host", "style").agg(
-        F.max(F.when(F.col("text").isNull(), F.col("pages"))).alias("pages"),
-        (F.sum(shown * F.log(shown)) / F.sum(shown)).alias("spread"),
-    )
-    entropy = F.when(F.col("pages") > 1, F.col("spread") / F.log("pages")).otherwise(0.0)
-    return sums.select("host", "style", (1 - entropy).alias("importance"))
+    nodes = counted.where("text is null").select("host", "style", F.col("pages").alias("node_pages"))
+    importance = 1 - F.log("pages") / F.log("node_pages")
+    return counted.where("text is not null").join(nodes, ["host", "style"]).where(importance < MIN_IMPORTANCE).select("host", "text")
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -157,28 +164,23 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     """
     kept = [c for c in pages.columns if c not in (html, "text")]
     sited = pages.withColumn("_host", url_host(F.col(url)))
-    importance = saved(style_importance(sited, "_host", html), "style_importance")
-    low = (
-        importance.where(F.col("importance") < MIN_IMPORTANCE)
-        .groupBy(F.col("host").alias("_host"))
-        .agg(F.collect_set("style").alias("_low"))
-    )
+    repeated = saved(repeated_texts(sited, "_host", html), "repeated_texts")
+    by_host = repeated.groupBy(F.col("host").alias("_host")).agg(F.collect_list("text").alias("_repeated"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, styles in zip(batch.column(html), batch.column("_low"), strict=True):
-                low_styles = tuple(styles.as_py() or ())
-                dropped = frozenset(low_styles)
+            for page, digests in zip(batch.column(html), batch.column("_repeated"), strict=True):
+                dropped = frozenset(digests.as_py() or ())
                 texts.append(
                     "\n\n".join(
                         text
                         for path, inside, aside, text in page_blocks(page.as_py())
-                        if not aside and (inside or path not in dropped)
+                        if not aside and (inside or not dropped or _digest(path, text) not in dropped)
                     )
                 )
             columns = [batch.column(c) for c in kept] + [pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [*kept, "text"])
 
     schema = pages.select(*kept).withColumn("text", F.lit("")).schema
-    return sited.join(low, "_host", "left").select(*kept, html, "_low").mapInArrow(extract, schema)
+    return sited.join(by_host, "_host", "left").select(*kept, html, "_repeated").mapInArrow(extract, schema)

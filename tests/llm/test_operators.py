@@ -140,6 +140,21 @@ def test_page_text(spark):
     assert texts == {i: f"Head & line {i}\n\nOne two three\n\nFour" for i in range(4)} | {9: "", 10: ""}
 
 
+def test_copied_pages_keep_their_text(spark):
+    def page(text, extra=""):
+        return f"<body><div class='box'>Same on all pages</div><div id='content'><p>{text}</p>{extra}</div></body>"
+
+    rows = [(i, "http://copies.example/", page("Copied")) for i in range(60)]
+    rows += [(i, "http://copies.example/", page(f"Unique {i}")) for i in range(60, 100)]
+    rows += [(i, "http://twice.example/", page("Twice")) for i in (100, 101)]
+    rows += [(i, "http://quote.example/", page("Quoted", f"<h2>{i}</h2>")) for i in (102, 103)]
+    texts = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert {texts[i] for i in range(60)} == {"Copied"}
+    assert all(texts[i] == f"Unique {i}" for i in range(60, 100))
+    assert texts[100] == texts[101] == "Same on all pages\n\nTwice"
+    assert all(texts[i].endswith(f"Quoted\n\n{i}") for i in (102, 103))
+
+
 def test_reordered_benchmark_passage(spark):
     parts = [prose(20 + i, 12) for i in range(3)]
     item = " ".join(parts)
