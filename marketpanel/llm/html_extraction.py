@@ -10,13 +10,16 @@ equal content count once: copies of a page don't make its text a template.
 
 Branches whose tag or class says that they are no content (menus, footers,
 adverts, forms, comments) are removed too. Inside an ``article`` or ``main``
-element only the latter go, since copied articles repeat too.
+element only the latter go, since copied articles repeat too. A branch is kept,
+whatever its tag or class says, where it is a wrapper around the page's article
+or a form around the whole page.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,16 +40,20 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td "
     "tfoot th thead title tr ul".split()
 )
-#: Elements that never hold main text.
-ASIDE_TAGS = frozenset(
-    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea "
-    "title".split()
-)
-#: Words of a class, id or role that mark a branch as no main text.
+#: Elements that never hold main text, even around an article.
+HIDDEN_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
+#: Elements that hold no main text unless they are wrappers.
+ASIDE_TAGS = frozenset("aside dialog footer form head header menu nav".split())
+#: Classes, ids and roles that mark a branch as no main text unless it is a wrapper.
 ASIDE_NAMES = frozenset(
     "ad ads adv advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header login menu nav navbar navigation newsletter notice popup promo related replies search share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper adsbygoogle comment-form comment-list comment-respond comments-area "
+    "comments-section complementary contentinfo cookie-banner cookie-consent cookie-notice disqus_thread footer-widgets "
+    "left-sidebar main-menu main-nav main-navigation nav-links nav-menu newsletter-signup page-footer page-header "
+    "post-comments post-navigation related-articles related-posts right-sidebar search-form share-buttons sidebar-left "
+    "sidebar-right site-footer site-header site-navigation social-links social-share top-bar widget-area".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the second kind ends where one of the first begins.
@@ -56,21 +63,50 @@ _CUT_TAG = re.compile(r"<(?:[a-zA-Z/!][^<>]*)?\Z")
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's text blocks: style path, whether protected, whether set aside, text."""
+    """Collects a page's text blocks and tells which of them lie in branches without main text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, bool, str]] = []
-        # Tag, style path, inside an article, set aside.
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        # Style path, inside an article, article below the last set-aside branch, hidden, set-aside branches, text.
+        self.found: list[tuple[str, bool, int, bool, tuple[int, ...], str]] = []
+        # Tag, then as above. Articles and branches go by number, forms by a negative one; 0 is no article.
+        self.open: list[tuple[str, str, bool, int, bool, tuple[int, ...]]] = [("", "", False, 0, False, ())]
+        self.elements = 0
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         self.text.clear()
         if text:
-            _, path, inside, aside = self.open[-1]
-            self.blocks.append((path, inside, aside, text))
+            self.found.append((*self.open[-1][1:], text))
+
+    def wrappers(self) -> tuple[int, ...]:
+        """The branches around the page's article, if it is longer than those outside such branches, or around all its text."""
+        free = in_articles = 0
+        articles: Counter[tuple[tuple[int, ...], int]] = Counter()
+        forms: Counter[tuple[int, ...]] = Counter()
+        for _, inside, article, hidden, branches, text in self.found:
+            if hidden:
+                continue
+            if not branches:
+                free += len(text)
+                in_articles += len(text) * inside
+            elif article:
+                articles[branches, article] += len(text)
+            elif max(branches) < 0:
+                forms[branches] += len(text)
+        for (branches, _), size in articles.most_common(1):
+            if size > in_articles:
+                return branches
+        for branches, size in forms.most_common(1):
+            if size > free:
+                return branches
+        return ()
+
+    def blocks(self) -> list[tuple[str, bool, bool, str]]:
+        """Style path, whether inside an article, whether set aside, and text of each block."""
+        kept = frozenset(self.wrappers())
+        return [(path, inside, hidden or not kept.issuperset(branches), text) for path, inside, _, hidden, branches, text in self.found]
 
     def close_to(self, tags: set[str], until: frozenset[str]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -91,15 +127,20 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        _, path, inside, aside = self.open[-1]
-        inside = inside or tag in ("article", "main")
-        heading = inside and tag == "header"
-        marked = not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", "article", "main")
-        aside = aside or marked or (tag in ASIDE_TAGS and not heading)
-        if tag in BLOCKS or aside:
+        _, path, inside, article, hidden, branches = self.open[-1]
+        self.elements += 1
+        if tag in ("article", "main"):
+            inside, article = True, article or self.elements
+        elif tag in HIDDEN_TAGS:
+            hidden = True
+        elif tag not in ("html", "body") and (
+            (tag in ASIDE_TAGS and not (inside and tag == "header")) or not ASIDE_NAMES.isdisjoint(names.split())
+        ):
+            article, branches = 0, (*branches, -self.elements if tag == "form" else self.elements)
+        if tag in BLOCKS or hidden or branches:
             style = re.sub(r"[\d\s]+", " ", names).strip()
             path = f"{path}/{tag}.{style}" if style else f"{path}/{tag}"
-        self.open.append((tag, path, inside, aside))
+        self.open.append((tag, path, inside, article, hidden, branches))
 
     def handle_endtag(self, tag: str) -> None:
         if any(o[0] == tag for o in self.open):
@@ -118,7 +159,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
     parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.blocks()
 
 
 def _digest(*parts: str) -> int:

@@ -155,6 +155,21 @@ def test_copied_pages_keep_their_text(spark):
     assert all(texts[i].endswith(f"Quoted\n\n{i}") for i in (102, 103))
 
 
+def test_wrappers_around_main_text_are_kept():
+    def text(html):
+        return [text for _, _, aside, text in html_extraction.page_blocks(f"<body>{html}</body>") if not aside]
+
+    story = "<article><h1>Head</h1><p>The story</p></article>"
+    comments = "<div class='comments'><article>One</article><article>Two</article></div>"
+    assert text(f"<div class='site has-sidebar'>{story}{comments}</div>") == ["Head", "The story"]
+    assert text(f"<div class='site sidebar'><nav>Menu</nav>{story}{comments}</div>") == ["Head", "The story"]
+    assert text("<div class='entry-content no-comments'><p>The story</p></div>") == ["The story"]
+    assert text(f"<form id='page'><div class='menu'>Menu</div>{story}</form>") == ["Head", "The story"]
+    assert text("<form id='page'><div class='menu'>Menu</div><p>The story</p></form>") == ["The story"]
+    assert text("<form>Search</form><p>The story</p>") == ["The story"]
+    assert text(f"{story}<aside><article>Teaser</article></aside>") == ["Head", "The story"]
+
+
 def test_reordered_benchmark_passage(spark):
     parts = [prose(20 + i, 12) for i in range(3)]
     item = " ".join(parts)
