@@ -8,6 +8,9 @@ digest of a known licence.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,48 +22,117 @@ SPELLINGS = {
     "non commercial": "noncommercial",
     "copyright holder": "copyright owner",
     "v 2 0": "version 2 0",
+    "https": "http",
     "cc by nc": "creative commons attribution noncommercial",
     "cc by": "creative commons attribution",
 }
 
-#: Known notices and texts: name and wording.
+#: Notices in their usual wording.
 LICENSES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "This project is licensed under the Apache License 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
     ("reserved", "All rights reserved."),
-    (
-        "MIT",
-        """MIT License
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.""",
-    ),
 ]
 
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(copyright\b|\(c\)|©).*[0-9]{4}"
+#: Full texts, one file for each licence, named after it.
+TEXTS = Path(__file__).with_name("license_texts")
+
+#: Headings that texts carry in some copies and lack in others.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "(The MIT License)", "License: MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License", "The BSD 3-Clause License", "BSD License", "The BSD License", "New BSD License",
+        'BSD 3-Clause "New" or "Revised" License', "3-Clause BSD License",
+    ],
+    "BSD-2-Clause": [
+        "BSD 2-Clause License", "The BSD 2-Clause License", "BSD License", "The BSD License", "Simplified BSD License",
+        'BSD 2-Clause "Simplified" License', "2-Clause BSD License",
+    ],
+}
+
+#: Passages that copies of one text word differently.
+WORDINGS = [
+    ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),
+    ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301"),
+    ("The above copyright notice and this permission notice shall", "The above copyright notice and this permission notice (including the next paragraph) shall"),
+    ("1. Redistributions", "Redistributions"),
+    ("All rights reserved.", ""),
+]
+
+#: Names by which other notices call a licence.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache License v2.0", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSD": ["BSD License", "BSD"],
+    "ISC": ["ISC License", "ISC"],
+    "MIT": ["MIT License", "MIT"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+} | {
+    f"{short}-{version}": [
+        name
+        for v in {version, version.removesuffix(".0")}
+        for name in (f"GNU {long}, version {v}", f"GNU {long} version {v}", f"GNU {long} v{v}", f"{long} v{v}", f"GNU {short} v{v}", f"{short} v{v}", f"{short}v{v}", f"{short} {v}")
+    ]
+    for short, long, versions in (
+        ("GPL", "General Public License", ("2.0", "3.0")),
+        ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "Affero General Public License", ("3.0",)),
+    )
+    for version in versions
+} | {
+    f"CC-{short}-{version}": [f"CC {short} {version}", f"CC {short} {version} International", f"Creative Commons {long} {version}", f"Creative Commons {long} {version} International"]
+    for short, long in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    )
+    for version in ("2.0", "2.5", "3.0", "4.0")
+}
+
+#: How notices begin and end, in canonical form; only the name between tells them apart.
+_OPENING = r"^(this \p{L}+ is )?(licensed|released|distributed|available|published) under (the )?(terms of the )?"
+_END = r" license$"
+
+#: A copyright line names a year, or has a sign or a name after the word.
+_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*((copyright\b|\(c\)|©).*[0-9]{4}|copyright\s*(\(c\)|©|[\[<{]))"
+_COPYRIGHT_NAME = r"^[^\p{L}\p{N}]*Copyright \p{Lu}"
+#: Whoever gives the software away, between words that all copies share.
+_HOLDER = r"(neither the name of|software is provided by|in no event shall|provided as is and) .{1,120}? (nor the names of|as is|be liable|disclaims all)"
+
+
+def notices() -> list[tuple[str, str]]:
+    """Licence and wording of the known notices."""
+    named = [(license, f"Licensed under the {name}") for license, names in NAMES.items() for name in names]
+    return LICENSES + named + [(license, f"SPDX-License-Identifier: {license}") for license in NAMES]
+
+
+def texts() -> list[tuple[str, str]]:
+    """Licence and wording of the known full texts, in all their variants."""
+    bodies = {path.stem: path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+    whole = bodies["BSD-3-Clause"]
+    bodies["BSD-2-Clause"] = whole[: whole.index("3. Neither")] + whole[whole.index("THIS SOFTWARE") :]
+    bodies["0BSD"] = re.sub(r", provided that the above.*?copies", "", bodies["ISC"], flags=re.DOTALL)
+    found = []
+    for license, body in bodies.items():
+        variants = {body}
+        # Many copies leave out the advice on how to apply the licence.
+        for end in ("END OF TERMS AND CONDITIONS", "How to Apply These Terms", "APPENDIX: How to apply"):
+            for text in list(variants):
+                if end in text:
+                    variants |= {text[: text.index(end)], text[: text.index(end)] + end * end.startswith("END")}
+        for usual, other in WORDINGS:
+            pattern = r"\s+".join(map(re.escape, usual.split()))
+            changed = {re.sub(pattern, other, text) for text in variants}
+            if usual.startswith("1."):
+                changed = {re.sub(r"(?m)^[123]\. ", "", text) for text in changed if text not in variants}
+            variants |= changed
+        found += [(license, f"{heading}\n{text}") for heading in ("", *HEADINGS.get(license, ())) for text in variants]
+    return found
 
 
 def canonical_line(line: Column) -> Column:
@@ -70,7 +142,7 @@ def canonical_line(line: Column) -> Column:
     plain = F.regexp_replace(plain, " +", " ")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.when(lowered.rlike(_COPYRIGHT_LINE), F.lit("")).otherwise(F.trim(plain))
+    return F.when(lowered.rlike(_COPYRIGHT_LINE) | line.rlike(_COPYRIGHT_NAME), F.lit("")).otherwise(F.trim(plain))
 
 
 def canonical_lines(text: Column) -> Column:
@@ -78,13 +150,21 @@ def canonical_lines(text: Column) -> Column:
 
 
 def canonical_text(lines: Column) -> Column:
-    return F.array_join(F.array_remove(lines, ""), " ")
+    """All lines as one, without the names of those who give the software away."""
+    joined = F.array_join(F.array_remove(lines, ""), " ")
+    return F.when(joined.contains("in no event shall"), F.regexp_replace(joined, _HOLDER, "$1 $2")).otherwise(joined)
+
+
+def digest(canonical: Column) -> Column:
+    """The digest of a canonical text; notices that name one licence share it."""
+    name = F.regexp_replace(F.regexp_replace(canonical, _OPENING, "licensed under "), _END, "")
+    return F.sha2(F.when(canonical.rlike(_OPENING), name).otherwise(canonical), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The digests of the known wordings with the names of their licences."""
-    known = spark.createDataFrame(LICENSES, "license string, text string")
-    return known.select("license", F.sha2(canonical_text(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()
+    known = spark.createDataFrame(notices() + texts(), "license string, text string")
+    return known.select("license", digest(canonical_text(canonical_lines(F.col("text")))).alias("digest")).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,10 +176,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     """
     lines = docs.select(key, canonical_lines(F.col(text)).alias("lines"))
     digests = F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.sha2(canonical_text(F.col("lines")), 256).alias("digest"))),
+        F.array(F.struct(F.lit(True).alias("whole"), digest(canonical_text(F.col("lines"))).alias("digest"))),
         F.transform(
             F.array_distinct(F.array_remove("lines", "")),
-            lambda line: F.struct(F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest")),
+            lambda line: F.struct(F.lit(False).alias("whole"), digest(line).alias("digest")),
         ),
     )
     found = (

@@ -131,6 +131,22 @@ def test_licences(spark):
     assert found == {1: ("MIT", ["MIT"]), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, [])}
 
 
+def test_full_licence_texts_and_their_headings(spark):
+    body = {path.stem: path.read_text() for path in license_scan.TEXTS.glob("*.txt")}
+    bsd = body["BSD-3-Clause"].replace("the University", "Example Inc.").replace("THE REGENTS", "EXAMPLE INC.")
+    texts = [(license, text) for license, text in body.items()] + [
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) Example Corporation.\n\n{body['MIT']}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\n{bsd}"),
+        ("Apache-2.0", body["Apache-2.0"].split("APPENDIX")[0]),
+        ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+        ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."),
+        (None, f"{body['MIT']} One more condition."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.license for r in license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()}
+    assert found == {i: license for i, (license, _) in enumerate(texts)}
+
+
 def test_page_text(spark):
     page = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a>Menu</a></nav>
       <div class="box">Same on all pages</div><article><h1>Head &amp; line {0}</h1><p><b>One
