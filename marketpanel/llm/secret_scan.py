@@ -27,21 +27,26 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Evidence, in natural-log units, that makes a candidate a secret.
 MIN_RATIO = 12.0
+#: In shorter strings one or two rare pairs of an ordinary word outweigh the rest.
+MIN_LENGTH = 14
+_LETTER = re.compile(r"[A-Za-z]")
 
 _CODE = np.zeros(256, dtype=np.int64)
 _CODE[list(ALPHABET.encode())] = np.arange(1, len(ALPHABET) + 1)
 _WIDTH = len(ALPHABET) + 1
 
 
-def _pairs(text: str) -> np.ndarray:
+def _codes(text: str) -> np.ndarray:
+    """The place of each character in the alphabet, from 1; 0 for any other character."""
+    return _CODE[np.frombuffer(text.encode("latin-1", "replace"), dtype=np.uint8)]
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
     """Each character with the one before it, as one number; 0 stands for the start and any other character."""
-    codes = _CODE[np.frombuffer(text.encode("latin-1", "replace"), dtype=np.uint8)]
     return np.concatenate(([0], codes[:-1])) * _WIDTH + codes if len(codes) else codes
 
 
@@ -56,7 +61,7 @@ def train(samples: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, group in batch.groupby("random"):
-                found = np.bincount(np.concatenate([_pairs(t) for t in group["text"]]), minlength=_WIDTH**2)
+                found = np.bincount(np.concatenate([_pairs(_codes(t)) for t in group["text"]]), minlength=_WIDTH**2)
                 at = np.flatnonzero(found)
                 yield pd.DataFrame({"random": bool(label), "pair": at, "n": found[at]})
 
@@ -72,10 +77,13 @@ def train(samples: DataFrame) -> np.ndarray:
     for label in (0, 1):
         own = counted[counted["random"] == bool(label)]
         models[label].reshape(-1)[own["pair"].to_numpy("int64")] += own["n"].to_numpy("float64")
-    # After a character that was seldom seen, the model falls back on how common the next one is.
-    common = models.sum(axis=1, keepdims=True) + 0.5
-    models += 5 * common / common.sum(axis=2, keepdims=True)
-    chances = np.log(models / models.sum(axis=2, keepdims=True))
+    # After a character that was seldom seen, the model falls back on how common the next one is. The fallback keeps a
+    # fixed share elsewhere, so that a pair that neither model has seen speaks for neither.
+    common = models.sum(axis=1, keepdims=True)
+    common = (common / np.maximum(common.sum(axis=2, keepdims=True), 1) + 1e-4) / (1 + 1e-4 * _WIDTH)
+    seen = models.sum(axis=2, keepdims=True)
+    fallback = 5 + 0.1 * seen
+    chances = np.log((models + fallback * common) / (seen + fallback))
     return (chances[1] - chances[0]).reshape(-1)
 
 
@@ -88,16 +96,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def random_spans(text: str, ratios: np.ndarray, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Strings with letters and digits that look random and touch no known span."""
-    found = []
-    for m in CANDIDATE.finditer(text):
-        if not (_DIGIT.search(m[0]) and _LETTER.search(m[0])):
-            continue
-        if any(s < m.end() and m.start() < e for s, e, _ in known):
-            continue
-        if ratios[_pairs(m[0])].sum() > MIN_RATIO:
-            found.append((m.start(), m.end(), "random"))
-    return found
+    """Strings outside the known spans that look random; what is left of a string beside a known span is judged by itself."""
+    codes = _codes(text)
+    for start, end, _ in known:
+        codes[start:end] = 0
+    edges = np.flatnonzero(np.diff(codes > 0, prepend=False, append=False))
+    sums = np.concatenate(([0.0], np.cumsum(ratios[_pairs(codes)])))
+    starts, ends = edges[::2], edges[1::2]
+    random = (sums[ends] - sums[starts] > MIN_RATIO) & (ends - starts >= MIN_LENGTH)
+    found = zip(starts[random].tolist(), ends[random].tolist(), strict=True)
+    return [(start, end, "random") for start, end in found if _LETTER.search(text, start, end)]
 
 
 def find_secrets(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
@@ -137,7 +145,7 @@ def labelled_samples(docs: DataFrame, most_docs: int = 4000) -> DataFrame:
 
     Words come from about ``most_docs`` documents, picked by hash; fewer documents
     give more digests each. Some are
-    joined in pairs, or carry a number, as identifiers do. Words that a pattern
+    in capitals, joined in pairs, or carry a number, as identifiers do. Words that a pattern
     takes for a secret are left out.
     """
     total = docs.count()
@@ -155,6 +163,8 @@ def labelled_samples(docs: DataFrame, most_docs: int = 4000) -> DataFrame:
                 plain = re.findall(r"[A-Za-z]{3,}", text or "")
                 plain = [w for w in plain if not HEX.search(w) and not ACCESS.search(w)]
                 rows += [(w, False) for w in plain]
+                rows += [(w.upper(), False) for w in plain[::4]]
+                rows += [(f"{a}{b.title()}", False) for a, b in zip(plain[::8], plain[1::8])]
                 rows += [(f"{a}{join}{b}{n % 100}", False) for n, (a, b) in enumerate(zip(plain[::8], plain[1::8])) for join in "_-"]
             yield pd.DataFrame(rows, columns=["text", "random"])
 

@@ -124,6 +124,17 @@ def test_secrets(spark):
     assert clean.where("doc_id = 50").first().text == "é [secret]' x secret=short [secret] [secret] [secret] end"
 
 
+def test_secrets_beside_known_spans_and_short_ones(spark):
+    # Made-up credentials for the test.
+    key, secret = "AKIA" + "Q7" * 8, "kJ8x2LqZ7vB3nM5tR9wY1cF6hD4sG0pAuE3iX7oV"
+    text = f"use {key}/{secret} or xQ7vZk2LpW9rTb4G or qXvZkJwLpWgRtBhGzK now"
+    plain = "several ordinary readers opened the morning newspaper before another quiet breakfast " * 40
+    docs = spark.createDataFrame([(1, text), (2, plain)], "doc_id long, text string")
+    ratios = secret_scan.train(secret_scan.labelled_samples(docs.where("doc_id = 2")))
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs, ratios).collect()}
+    assert clean == {1: "use [secret][secret] or [secret] or [secret] now", 2: plain}
+
+
 def test_licences(spark):
     whole = "(c) 2020 Somebody\nRELEASED under the MIT  Licence"
     docs = spark.createDataFrame([(1, whole), (2, f"text\n{license_scan.LICENSES[0][1]}"), (3, None), (4, "")], "doc_id int, text string")
