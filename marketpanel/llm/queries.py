@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm import (
     decontamination,
+    fill_in_middle,
+    filter_audit,
     html_extraction,
     jaccard_join,
     license_scan,
     lm_scoring,
+    nearest_vectors,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -153,3 +156,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "text"
     )
     return lm_scoring.score_texts(docs, docs.where(~F.col("held_out")).select("text"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they may run."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and reordered for fill-in-the-middle training, with digests of the
+    new text and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    digests = F.sha2("output", 256), F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digests[0].alias("output_sha256"), digests[1].alias("restored_sha256")
+    )

@@ -129,8 +129,12 @@ class TextBlock:
         return mix(total), bounds
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES, plain: bool = False) -> Iterator[TextBlock]:
-    """Splits a column of texts into blocks of about ``size`` bytes; null counts as empty."""
+def byte_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Splits a column of texts into blocks of about ``size`` bytes; null counts as empty.
+
+    Each block is its first row, the UTF-8 bytes of its texts, and where each
+    text begins among them, with the end of the last one.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -143,5 +147,11 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES, plai
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
-        yield TextBlock(raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row, plain)
+        yield row, raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+
+
+def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES, plain: bool = False) -> Iterator[TextBlock]:
+    """The words of a column of texts, in blocks of about ``size`` bytes."""
+    for first, data, offsets in byte_blocks(texts, size):
+        yield TextBlock(data, offsets, first, plain)
