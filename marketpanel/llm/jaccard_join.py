@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.llm.bit_filter import bit_filter, in_filter
+from marketpanel.llm.bit_filter import bit_filter, bits_for, in_filter
 from marketpanel.llm.components import components
-from marketpanel.llm.storage import saved
+from marketpanel.llm.storage import release_shuffles, saved, small_batches
 from marketpanel.llm.tokens import mix, text_blocks
 
 SHINGLE_WORDS = 5
@@ -38,18 +38,20 @@ SIGNATURE_BITS = 1024
 #: judged. At most this many are known to every task (8 bytes each); any choice
 #: of them leaves the result the same.
 COMMON_SHINGLES = 500_000
+#: Shingles that a task holds while it looks for those that its texts share.
+COUNTED_AT_ONCE = 4_000_000
 #: Nodes in one half of a tile.
-TILE = 256
+TILE = 1024
 #: Hubs tried for each node, and how many of the likeliest are tested in full.
 HUBS, TESTED = 6, 2
 
 
-def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Row and sorted distinct shingles of each text."""
-    for block in text_blocks(texts):
+def _sets(batch: pa.RecordBatch, text: int) -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+    """Some rows at a time, with the sorted distinct shingles of each one's text."""
+    for block in text_blocks(batch.column(text)):
         shingles, bounds = block.shingles(SHINGLE_WORDS)
-        for i in range(block.rows):
-            yield block.first + i, np.unique(shingles[bounds[i] : bounds[i + 1]])
+        sets = (np.unique(shingles[bounds[i] : bounds[i + 1]]) for i in range(block.rows))
+        yield batch.slice(block.first, block.rows), sets
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -72,19 +74,30 @@ def _long_signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
-    """The most frequent of the shingles that several different texts of one batch share."""
+    """The most frequent of the shingles that several different texts of one task share."""
+
+    def count(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        found.sort()
+        first = np.flatnonzero(np.concatenate((np.ones(min(len(found), 1), bool), found[1:] != found[:-1])))
+        counts = np.diff(first, append=len(found))
+        often = counts > 2
+        return pa.RecordBatch.from_arrays([pa.array(found[first[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "texts"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {_node(s): s for _, s in _sets(batch.column(0))}
-            found, counts = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts > 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "texts"]
-            )
+        waiting: dict[int, np.ndarray] = {}
+        held = 0
+        for shingles in (s for batch in batches for _, sets in _sets(batch, 0) for s in sets):
+            if waiting.setdefault(_node(shingles), shingles) is shingles:
+                held += len(shingles)
+            if held > COUNTED_AT_ONCE:
+                yield count(list(waiting.values()))
+                waiting, held = {}, 0
+        yield count(list(waiting.values()))
 
     counted = docs.select(text).mapInArrow(repeated, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
+    with small_batches(docs.sparkSession):
+        top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
     return np.sort(top.column(0).to_numpy().astype(np.int64).view(np.uint64))
 
 
@@ -97,8 +110,9 @@ def _rarest(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.nd
     often = np.zeros(len(shingles), dtype=bool)
     if len(common) and length:
         often = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
-    rare = shingles[~often][:length]
-    return rare, shingles[often][: length - len(rare)]
+    # Copies, so that the whole set isn't kept for a part of it.
+    rare = shingles[~often][:length].copy()
+    return rare, shingles[often][: length - len(rare)].copy()
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -112,9 +126,9 @@ def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows, sets in (block for batch in batches for block in _sets(batch, 2)):
             nodes, sizes, signatures, long_signatures, lists = [], [], [], [], []
-            for _, shingles in _sets(batch.column(2)):
+            for shingles in sets:
                 nodes.append(_node(shingles))
                 sizes.append(len(shingles))
                 signatures.append(_signature(shingles))
@@ -122,8 +136,8 @@ def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
                 lists.append(_rarest(shingles, shared.value))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
-                    batch.column(1),
+                    rows.column(0),
+                    rows.column(1),
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(signatures, pa.list_(pa.int64())),
@@ -145,16 +159,18 @@ def _nodes(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _with_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
     """``node`` and ``shingles`` of the wanted nodes, each from one of its texts.
 
-    A filter of fixed size tells the tasks which texts may be wanted, so that
+    A filter of bounded size tells the tasks which texts may be wanted, so that
     only those are read into sets and shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(wanted, "text_digest"))
+    wanted = saved(wanted, "wanted_nodes")
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(wanted, "text_digest", bits_for(wanted.count())))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(in_filter(shared.value, batch.column(1).to_numpy())))
-            sets = pa.array([s.tobytes() for _, s in _sets(batch.column(2))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sets], ["key", "text_digest", "shingles"])
+            for rows, sets in _sets(batch, 2):
+                shingles = pa.array([s.tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], shingles], ["key", "text_digest", "shingles"])
 
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_digest"), F.col(text).alias("text"))
     sets = texts.mapInArrow(measure, f"key {texts.schema['key'].dataType.simpleString()}, text_digest long, shingles binary")
@@ -232,8 +248,26 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, tex
     return saved(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long"), "links")
 
 
-def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes in different groups that share a listed shingle and may link."""
+def _nearest_of_roots(found: np.ndarray) -> np.ndarray:
+    """Of the columns (root, root, bound, node, node), for each two roots the one with the largest bound."""
+    found = found[:, np.lexsort((-found[2], found[1], found[0]))]
+    new = np.ones(found.shape[1], dtype=bool)
+    new[1:] = (found[:2, 1:] != found[:2, :-1]).any(axis=0)
+    return found[:, new]
+
+
+def _open(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those rows of ``met`` whose shingle is listed in different groups."""
+    placed = met.join(groups, "node", "left").select("shingle", F.coalesce("root", "node").alias("root"))
+    ends = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return met.join(ends.where("low != high").select("shingle"), "shingle", "left_semi")
+
+
+def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of nodes in different groups that share a listed shingle and may link.
+
+    With ``nearest``, only the likeliest pair of any two groups, as one link joins them.
+    """
     placed = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # A band meets itself and the next larger one: each node takes part in two rows of bands.
     banded = placed.withColumn("band", F.explode(F.array(_band(F.col("n")), _band(F.col("n")) - 1)))
@@ -271,27 +305,36 @@ def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
             sizes = np.diff(np.asarray(tiles.offsets))
             end = np.repeat(np.cumsum(sizes), sizes)
             # Every node with the next one of its tile, then with the second next, and so on, in all tiles at once.
-            at, step = np.arange(len(node)), 1
+            at, step, found = np.arange(len(node)), 1, np.zeros((5, 0), dtype=np.int64)
             while len(at := at[at + step < end[at]]):
                 for part in np.array_split(at, len(at) // 100_000 + 1):
                     part = part[root[part] != root[part + step]]
                     differ = np.bitwise_count(bits[part] ^ bits[part + step]).sum(axis=1, dtype=np.int64)
                     both = n[part] + n[part + step]
-                    good = part[180 * ((both - differ) // 2) >= 80 * both]
-                    if len(good):
-                        yield pa.RecordBatch.from_arrays([pa.array(node[good]), pa.array(node[good + step])], ["a", "b"])
+                    overlap = (both - differ) // 2
+                    good = 180 * overlap >= 80 * both
+                    x, y = part[good], part[good] + step
+                    share = (overlap[good] * 1_000_000) // both[good]
+                    roots = np.sort([root[x], root[y]], axis=0)
+                    found = np.concatenate((found, [*roots, share, node[x], node[y]]), axis=1)
+                    if found.shape[1] > 200_000:
+                        found = _nearest_of_roots(found) if nearest else found
+                        if found.shape[1] > 100_000:
+                            yield pairs_of(found)
+                            found = found[:, :0]
                 step += 1
+            yield pairs_of(_nearest_of_roots(found) if nearest else found)
 
-    found = gathered.mapInArrow(compare, "a long, b long")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    columns = ["root_a", "root_b", "share", "a", "b"]
 
+    def pairs_of(found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found], columns)
 
-def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``pairs`` whose nodes are in different groups, with the group of ``b`` as ``root``."""
-    a, b = (groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    placed = pairs.join(a, "a", "left").join(b, "b", "left")
-    roots = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
-    return placed.where(roots[0] != roots[1]).select("a", "b", roots[1].alias("root"))
+    found = gathered.mapInArrow(compare, ", ".join(f"{c} long" for c in columns))
+    if nearest:
+        likeliest = F.max(F.struct("share", "a", "b")).alias("of")
+        found = found.groupBy("root_a", "root_b").agg(likeliest).select("of.*")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -302,7 +345,7 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``.
+    """One row per row of ``docs``: ``key``, ``n_shingles``, ``component_id`` and ``text_digest``, Spark's xxhash64 of the text.
 
     ``component_id`` is the smallest key that links reach, the row's own
     included. A text with fewer than five words is one shingle; a null text or
@@ -329,17 +372,19 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         "shingle_nodes",
     )
     met = met.join(nodes.select("node", "n"), "node")
+    release_shuffles(docs.sparkSession)
     groups = components(_verified(_hub_pairs(met, nodes), nodes, docs, key, text))
-    # One pair may be enough to join a node to another group; the others are tested only where it fails.
-    open_pairs = saved(_likely(_apart(met, nodes, groups), nodes).select("a", "b"), "open_pairs")
-    one = F.min(F.struct(F.xxhash64("a", "b"), "b"))["b"]
-    some = _still_apart(open_pairs, groups).groupBy("a", "root").agg(one.alias("b"))
-    groups = _joined(groups, _verified(some, nodes, docs, key, text))
-    groups = _joined(groups, _verified(_still_apart(open_pairs, groups), nodes, docs, key, text))
-    placed = rows.select("key", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # One link joins two groups, so the likeliest is tried first. What is still apart is compared in full.
+    met = saved(_open(met, groups), "open_shingles")
+    for nearest in (True, False):
+        release_shuffles(docs.sparkSession)
+        open_pairs = _likely(_apart(met, nodes, groups, nearest), nodes).select("a", "b")
+        groups = _joined(groups, _verified(open_pairs, nodes, docs, key, text))
+    placed = rows.select("key", "text_digest", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.where("n > 0").groupBy("root").agg(F.min("key").alias("first"))
     return placed.join(first, "root", "left").select(
         F.col("key").alias(key),
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("key")).alias("component_id"),
+        "text_digest",
     )

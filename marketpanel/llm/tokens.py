@@ -22,7 +22,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = r"[\x20\x09-\x0D]+"
 
 #: Bytes of text that one ``TextBlock`` holds, unless a single text is longer.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 200_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -59,8 +59,26 @@ _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.full(n, _BASE), dtype=np.uint64)
+#: Bytes whose values are computed at once; a word may run over several such pieces.
+_PIECE = 1 << 17
+_POWERS = np.cumprod(np.full(_PIECE, _BASE), dtype=np.uint64)
+
+
+def _digests(data: np.ndarray, blank: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for the word that begins at each of ``starts``: its bytes weighted by powers of a base."""
+    sums = np.zeros(len(starts), dtype=np.uint64)
+    for begin in range(int(starts[0]), len(data), _PIECE):
+        end = min(begin + _PIECE, len(data))
+        first, last = np.searchsorted(starts, begin, side="right") - 1, np.searchsorted(starts, end)
+        cut = np.maximum(starts[first:last], begin)
+        place = np.arange(begin, end) - np.repeat(cut, np.diff(cut, append=end))
+        # Blanks count as zero, so a word's sum may run on to the next word.
+        values = np.where(blank[begin:end], np.uint64(0), _BYTE_VALUE[_LOWER[data[begin:end]]])
+        part = np.add.reduceat(values * _POWERS[place], cut - begin)
+        # The first word may have begun in an earlier piece.
+        part[:1] *= np.uint64(pow(int(_BASE), begin - int(starts[first]), 1 << 64))
+        sums[first:last] += part
+    return mix(sums)
 
 
 class TextBlock:
@@ -87,12 +105,7 @@ class TextBlock:
         if len(self.starts) == 0:
             self.digests = np.zeros(0, dtype=np.uint64)
             return
-        spans = np.diff(self.starts, append=len(data))
-        place = np.arange(self.starts[0], len(data)) - np.repeat(self.starts, spans)
-        # Blanks count as zero, so a word's sum may run on to the next word.
-        values = np.where(blank[self.starts[0] :], np.uint64(0), _BYTE_VALUE[_LOWER[data[self.starts[0] :]]])
-        powers = _powers(int(spans.max()))
-        self.digests = mix(np.add.reduceat(values * powers[place], self.starts - self.starts[0]))
+        self.digests = _digests(data, blank, self.starts)
 
     @property
     def counts(self) -> np.ndarray:
