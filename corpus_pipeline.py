@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpanel.llm import decontamination, jaccard_join, quality_rules, queries, secret_scan
@@ -18,39 +18,56 @@ from marketpanel.llm.storage import saved
 from marketpanel.llm.tokens import word_count
 
 
+def _whole() -> Column:
+    """All columns of a row as one, so that no column of the documents clashes with one that a stage adds."""
+    return F.struct("*").alias("document")
+
+
 def passing_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that fail no rule of policy v1."""
-    return quality_rules.quality_ledger(docs).where(quality_rules.passes("v1")).select(*docs.columns)
+    """Documents that fail no rule of policy v1. Null and empty texts have too few words and go."""
+    ledger = quality_rules.quality_ledger(docs.select("text", _whole()))
+    return ledger.where(quality_rules.passes("v1")).select("document.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near copies.
 
-    Documents without an id can't be told apart by their groups and all stay.
+    Documents are told apart by id and text. Of equal rows, and of near copies
+    that share the smallest id, one stays. Documents without words are no
+    copies, nor are those without an id, which belong to no group's first.
     """
-    groups = jaccard_join.near_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    return kept.dropDuplicates(["doc_id", "text"])
+    groups = saved(jaccard_join.near_groups(docs), "near_groups")
+    shared = groups.where("doc_id = component_id AND n_shingles > 0").select("doc_id", "text_digest").distinct()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_digest"))
+    copies = groups.where("doc_id != component_id").select("doc_id", "text_digest").distinct()
+    copies = copies.unionByName(shared.withColumn("place", place).where("place > 1").drop("place"))
+    same = (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_digest"])
+    return docs.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Null and empty texts hold none and stay."""
     found = saved(decontamination.leaks(docs, queries.table(spark, folder, "benchmark")), "benchmark_leaks")
     leaked = found.select("text_digest").distinct()
     return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["text_digest"], "left_anti")
 
 
 def with_secrets_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced by a mark."""
+    """All documents, with secrets in their texts replaced by a mark and ``n_chars`` counted anew."""
     ratios = secret_scan.train(secret_scan.labelled_samples(docs))
-    return secret_scan.redact(docs, ratios).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    redacted = secret_scan.redact(docs.select("text", _whole()), ratios)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return redacted.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that a weighted mix of sources takes, with how often it takes each (``copies``)."""
-    chosen = queries.mixed_copies(docs.withColumn("size", word_count(F.col("text"))))
-    return chosen.where("copies > 0").select(*docs.columns, "copies")
+    """The documents that a weighted mix of sources takes, with how often it takes each (``copies``).
+
+    Documents without words are never taken. A column ``copies`` of the documents is replaced.
+    """
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _whole())
+    kept = [F.col(f"document.`{c}`").alias(c) for c in docs.columns if c != "copies"]
+    return queries.mixed_copies(sized).where("copies > 0").select(*kept, "copies")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
