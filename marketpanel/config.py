@@ -53,11 +53,6 @@ ASSET_SUBREDDITS: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
-def search_keywords(asset: str) -> tuple[str, str, str]:
-    """Keywords a tweet search uses for one asset: hashtag, cashtag, bare symbol."""
-    return (f"#{asset}", f"${asset}", asset)
-
-
 # Text limits applied when posts are parsed.
 MIN_TEXT_CHARS = 20
 SUBMISSION_MAX_CHARS = 4000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketpanel import config
 from marketpanel.operators import bars as B
 from marketpanel.operators import merge as M
-from marketpanel.operators.model_scoring import lexicon_probability_model, score_with_model
+from marketpanel.operators.model_scoring import ValenceSoftmaxModel, score_with_model, with_valence_sums
 from marketpanel.operators import panel as P
 from marketpanel.operators import posts as PO
 from marketpanel.operators import quality as Q
@@ -30,7 +30,7 @@ from marketpanel.sources import Tables, new_location, read_parquet, write_new_ve
 
 # As-of time of the landed snapshot: 2026-01-01 00:00:00 UTC.
 SNAPSHOT_NOW = 1767225600
-LEXICON_RUN_ID = "lexicon-run"
+LEXICON_RUN_ID, MODEL_RUN_ID = "lexicon-run", "lexicon-softmax-run"
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -44,13 +44,24 @@ def _quarantine(df: DataFrame, name: str) -> str:
     return path
 
 
+def _split(checked: DataFrame, name: str) -> DataFrame:
+    """Write records that break a constraint apart from those that don't, and return all of them.
+
+    ``rejected=true`` and ``rejected=false`` are folders of the written table, so
+    a reader of either part opens only its files.
+    """
+    path = new_location(checked.sparkSession, f"conformed/{name}")
+    checked.withColumn("rejected", F.col("violation").isNotNull()).write.partitionBy("rejected").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path).select(*checked.columns)
+
+
 # ── Bars ───────────────────────────────────────────────────────────────────
 
 
 def conform_bars(spark, data_dir):
     """Each landed bar record with the constraint it breaks: a missing required value or
-    unknown interval, or a key offered twice."""
-    return B.conform_bars(_t(spark, data_dir).bar_feed)
+    unknown interval, or a key offered twice. Valid and rejected records are written apart."""
+    return _split(B.conform_bars(_t(spark, data_dir).bar_feed), "bar_feed")
 
 
 def normalize_bars(spark, data_dir, now=SNAPSHOT_NOW):
@@ -207,7 +218,9 @@ def run_quality_checks(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None
     """Run the five checks, merge findings into the log (written to a new
     location) and return one row: findings of this call and rows in the log."""
     t = tables or _t(spark, data_dir)
-    findings = Q.bar_findings(t.bar_store)
+    found = new_location(spark, "findings")
+    Q.bar_findings(t.bar_store).write.parquet(found)
+    findings = spark.read.parquet(found)
     path, log = write_new_version(Q.upsert_quality_log(t.quality_log, findings, now), "quality_log")
     t.replace("quality_log", path)
     counted = findings.select(F.lit(1).alias("f"), F.lit(0).alias("l")).unionByName(
@@ -222,7 +235,7 @@ def run_quality_checks(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None
 def dq_zscore_outliers(spark, data_dir, now=SNAPSHOT_NOW, model_name=config.DEFAULT_MODEL):
     """Price and sentiment outliers more than 4 standard deviations from the asset's mean."""
     t = _t(spark, data_dir)
-    return Q.dq_zscore_outliers(t.bar_store, _sentiment_all(t, now), model_name)
+    return Q.dq_zscore_outliers(t.bar_store, sentiment_of_all_platforms(t, now), model_name)
 
 
 # ── Reports ────────────────────────────────────────────────────────────────
@@ -280,7 +293,8 @@ def _scored(t: Tables) -> DataFrame:
     return S.scored_posts(t.post_store, S.latest_post_scores(t.post_scores, t.score_runs))
 
 
-def _sentiment_all(t: Tables, now: int) -> DataFrame:
+def sentiment_of_all_platforms(t: Tables, now: int) -> DataFrame:
+    """Sentiment bars per platform and over all platforms."""
     return S.sentiment_all_platforms(_scored(t), now)
 
 
@@ -288,7 +302,7 @@ def research_panel(spark, data_dir, now=SNAPSHOT_NOW, model_name=config.DEFAULT_
                    tables: Tables | None = None):
     """Build the research panel for one model and write it."""
     t = tables or _t(spark, data_dir)
-    senti = S.with_sentiment_velocity(_sentiment_all(t, now))
+    senti = S.with_sentiment_velocity(sentiment_of_all_platforms(t, now))
     panel = P.research_panel(t.bar_store, senti, model_name, now)
     path, table = write_new_version(panel, "panel_state")
     t.replace("panel_state", path)
@@ -321,8 +335,9 @@ def normalize_api_tweets(spark, data_dir, now=SNAPSHOT_NOW):
 
 
 def conform_posts(spark, data_dir):
-    """Landed recent tweets with default post columns and the constraint each record breaks."""
-    return PO.conform_posts(_t(spark, data_dir).api_tweets)
+    """Landed recent tweets with default post columns and the constraint each record breaks. Valid
+    and rejected records are written apart."""
+    return _split(PO.conform_posts(_t(spark, data_dir).api_tweets), "api_tweets")
 
 
 def tag_asset(spark, data_dir):
@@ -499,7 +514,7 @@ def sentiment_dispersion(spark, data_dir):
 
 def sentiment_all_platforms(spark, data_dir, now=SNAPSHOT_NOW):
     """Sentiment bars per platform plus an 'all'-platform row from all posts."""
-    return _sentiment_all(_t(spark, data_dir), now).select(
+    return sentiment_of_all_platforms(_t(spark, data_dir), now).select(
         *S.SENTIMENT_KEY, "post_count", "weighted_post_count", "sentiment_mean", "sentiment_median",
         "sentiment_std", "sentiment_weighted", "computed_at", "bull_ratio", "bear_ratio",
         "controversy_score",
@@ -508,7 +523,7 @@ def sentiment_all_platforms(spark, data_dir, now=SNAPSHOT_NOW):
 
 def sentiment_velocity(spark, data_dir, now=SNAPSHOT_NOW):
     """Change of mean sentiment over 1, 3 and 6 bars and its 1-bar acceleration, at exact times."""
-    bars = S.with_sentiment_velocity(_sentiment_all(_t(spark, data_dir), now))
+    bars = S.with_sentiment_velocity(sentiment_of_all_platforms(_t(spark, data_dir), now))
     return bars.select(*S.SENTIMENT_KEY, "sentiment_velocity_1", "sentiment_velocity_3",
                        "sentiment_velocity_6", "sentiment_accel_1")
 
@@ -519,20 +534,22 @@ def scoring_run_audit(spark, data_dir):
     return S.scoring_run_audit(t.score_runs, t.post_scores)
 
 
+def _append_scores(t: Tables, scores: DataFrame, run: DataFrame) -> DataFrame:
+    """Append the scores of one run and its record to the stored tables; return the scores read back."""
+    for name, rows in (("post_scores", scores), ("score_runs", run)):
+        path = new_location(t.spark, f"{name}_part")
+        rows.write.parquet(path)
+        t.replace(name, [*t.locations(name), path])
+    return read_parquet(t.spark, t.locations("post_scores")[-1], "post_scores")
+
+
 def score_posts(spark, data_dir, now=SNAPSHOT_NOW, run_id=LEXICON_RUN_ID, tables: Tables | None = None):
     """Score posts no lexicon run has scored; append the scores and the run."""
     t = tables or _t(spark, data_dir)
     todo = S.unscored_posts(t.post_store, t.post_scores, t.score_runs, config.LEXICON_MODEL)
     scores = S.score_posts_lexicon(todo, t.valence_words, run_id, now)
-    path = new_location(spark, "post_scores_part")
-    scores.write.parquet(path)
-    run = S.run_record(spark, run_id, config.LEXICON_MODEL, None, now, now,
-                       {"min_chars": config.MIN_TEXT_CHARS, "normalizer": config.LEXICON_NORMALIZER})
-    run_path = new_location(spark, "score_runs_part")
-    run.write.parquet(run_path)
-    t.replace("post_scores", [*t.locations("post_scores"), path])
-    t.replace("score_runs", [*t.locations("score_runs"), run_path])
-    return read_parquet(spark, path, "post_scores")
+    params = {"min_chars": config.MIN_TEXT_CHARS, "normalizer": config.LEXICON_NORMALIZER}
+    return _append_scores(t, scores, S.run_record(spark, run_id, config.LEXICON_MODEL, None, now, now, params))
 
 
 def lexicon_sentiment_panel(spark, data_dir, now=SNAPSHOT_NOW):
@@ -543,30 +560,32 @@ def lexicon_sentiment_panel(spark, data_dir, now=SNAPSHOT_NOW):
     return research_panel(spark, data_dir, now, model_name=config.LEXICON_MODEL, tables=t)
 
 
-def score_posts_with_model(spark, data_dir, now=SNAPSHOT_NOW):
-    """Score posts with a batch model (here a small lexicon softmax stand-in)."""
-    t = _t(spark, data_dir)
-    todo = S.unscored_posts(t.post_store, t.post_scores, t.score_runs, "lexicon-softmax")
-    return score_with_model(todo, lexicon_probability_model(t.valence_words), "lexicon-softmax-run", now)
+def score_posts_with_model(spark, data_dir, now=SNAPSHOT_NOW, run_id=MODEL_RUN_ID, model_name="lexicon-softmax",
+                           tables: Tables | None = None):
+    """Score posts that ``model_name`` has not scored with a batch model (here a small softmax
+    over valence sums); append the scores and the run, and return the scores."""
+    t = tables or _t(spark, data_dir)
+    todo = S.unscored_posts(t.post_store, t.post_scores, t.score_runs, model_name)
+    scores = score_with_model(with_valence_sums(todo, t.valence_words), ValenceSoftmaxModel, run_id, now, "valences")
+    return _append_scores(t, scores, S.run_record(spark, run_id, model_name, None, now, now, {"min_chars": config.MIN_TEXT_CHARS}))
 
 
 # ── Statistics ─────────────────────────────────────────────────────────────
 
 
-def _finbert_panel(spark, data_dir, now):
-    t = _t(spark, data_dir)
-    senti = S.with_sentiment_velocity(_sentiment_all(t, now))
-    return P.research_panel(t.bar_store, senti, config.DEFAULT_MODEL, now)
+def model_panel(t: Tables, now: int, model_name: str = config.DEFAULT_MODEL) -> DataFrame:
+    """The research panel of one model, not written."""
+    return P.research_panel(t.bar_store, S.with_sentiment_velocity(sentiment_of_all_platforms(t, now)), model_name, now)
 
 
 def sentiment_return_regression(spark, data_dir, now=SNAPSHOT_NOW):
     """Per asset: least-squares fit of the next return on bar sentiment over the research panel."""
-    return ST.sentiment_return_regression(_finbert_panel(spark, data_dir, now))
+    return ST.sentiment_return_regression(model_panel(_t(spark, data_dir), now))
 
 
 def sentiment_return_correlation(spark, data_dir, now=SNAPSHOT_NOW):
     """Per asset and horizon, how strongly bar sentiment moves with forward returns."""
-    return ST.sentiment_return_correlation(_finbert_panel(spark, data_dir, now))
+    return ST.sentiment_return_correlation(model_panel(_t(spark, data_dir), now))
 
 
 def quality_log_summary(spark, data_dir):
@@ -577,7 +596,7 @@ def quality_log_summary(spark, data_dir):
 def sentiment_granger_test(spark, data_dir, now=SNAPSHOT_NOW, lags=1):
     """Per asset: F test of whether past sentiment improves next-return prediction beyond past
     returns."""
-    return ST.sentiment_granger_test(_finbert_panel(spark, data_dir, now), lags)
+    return ST.sentiment_granger_test(model_panel(_t(spark, data_dir), now), lags)
 
 
 

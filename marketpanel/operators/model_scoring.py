@@ -11,13 +11,14 @@ positive minus negative.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketpanel.functions.text import WHITE_SPACE_CHARS
+from marketpanel.functions import tokens
 
 SCORE_SCHEMA = (
     "platform string, post_id string, run_id string, score_positive double, "
@@ -26,7 +27,7 @@ SCORE_SCHEMA = (
 
 
 class BatchModel(Protocol):
-    def predict_proba(self, texts: Sequence[str]) -> np.ndarray:
+    def predict_proba(self, inputs: Sequence[Any]) -> np.ndarray:
         """An (n, 3) array of [negative, neutral, positive] probabilities."""
 
 
@@ -35,18 +36,18 @@ def _valid(p: np.ndarray) -> np.ndarray:
     return ok & (np.abs(p.sum(axis=1) - 1.0) < 1e-6)
 
 
-def _predict(model: BatchModel, texts: list[str]) -> np.ndarray:
-    out = np.full((len(texts), 3), np.nan)
+def _predict(model: BatchModel, inputs: list) -> np.ndarray:
+    out = np.full((len(inputs), 3), np.nan)
     try:
-        p = np.asarray(model.predict_proba(texts), dtype=float)
-        if p.shape == (len(texts), 3):
+        p = np.asarray(model.predict_proba(inputs), dtype=float)
+        if p.shape == (len(inputs), 3):
             out = p
         else:
             raise ValueError("model returned a wrongly shaped batch")
     except Exception:
-        for i, text in enumerate(texts):
+        for i, one in enumerate(inputs):
             try:
-                row = np.asarray(model.predict_proba([text]), dtype=float)
+                row = np.asarray(model.predict_proba([one]), dtype=float)
                 if row.shape == (1, 3):
                     out[i] = row[0]
             except Exception:
@@ -56,14 +57,15 @@ def _predict(model: BatchModel, texts: list[str]) -> np.ndarray:
 
 
 def score_with_model(
-    posts: DataFrame, model_factory: Callable[[], BatchModel], run_id: str, now: int
+    posts: DataFrame, model_factory: Callable[[], BatchModel], run_id: str, now: int, column: str = "text_body"
 ) -> DataFrame:
-    """Score ``posts`` (platform, post_id, text_body) with the model, one row each."""
+    """Score ``posts`` (platform, post_id and the model's input ``column``), one row each."""
+    given = F.coalesce(column, F.lit("")) if dict(posts.dtypes)[column] == "string" else F.col(column)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
         for pdf in batches:
-            p = _predict(model, pdf["text_body"].fillna("").tolist())
+            p = _predict(model, pdf["given"].tolist())
             neg, neu, pos = p[:, 0], p[:, 1], p[:, 2]
             yield pd.DataFrame({
                 "platform": pdf["platform"], "post_id": pdf["post_id"], "run_id": run_id,
@@ -71,45 +73,31 @@ def score_with_model(
                 "compound": pos - neg, "scored_at": now,
             })
 
-    return posts.select("platform", "post_id", "text_body").mapInPandas(score, SCORE_SCHEMA)
+    return posts.select("platform", "post_id", given.alias("given")).mapInPandas(score, SCORE_SCHEMA)
 
 
-class LexiconSoftmaxModel:
-    """A small stand-in model: softmax over (negative valence, 1, positive
-    valence) of the words in a text. Useful to exercise the scoring path
-    without model weights; real deployments pass their own factory."""
+def with_valence_sums(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Post keys with ``valences``: the summed size of the negative and of the positive valences in the text.
 
-    def __init__(self, valence: dict[str, float]):
-        self.valence = valence
-        self.splitter = str.maketrans({c: " " for c in WHITE_SPACE_CHARS})
-
-    def predict_proba(self, texts: Sequence[str]) -> np.ndarray:
-        rows = []
-        for text in texts:
-            vals = [self.valence.get(tok, 0.0) for tok in text.lower().translate(self.splitter).split()]
-            pos = sum(v for v in vals if v > 0)
-            neg = -sum(v for v in vals if v < 0)
-            z = np.array([neg, 1.0, pos])
-            e = np.exp(z - z.max())
-            rows.append(e / e.sum())
-        return np.array(rows).reshape(len(texts), 3)
-
-
-MAX_LEXICON_WORDS = 1_000_000
+    Words meet the lexicon in a join, so it may have any size.
+    """
+    words = posts.select("platform", "post_id", F.explode_outer(tokens(F.lower("text_body"))).alias("word"))
+    v = F.coalesce("valence", F.lit(0.0))
+    return words.join(lexicon.select("word", "valence"), "word", "left").groupBy("platform", "post_id").agg(
+        F.array(F.sum(F.greatest(-v, F.lit(0.0))), F.sum(F.greatest(v, F.lit(0.0)))).alias("valences")
+    )
 
 
-def lexicon_probability_model(valence_words: DataFrame) -> Callable[[], BatchModel]:
-    """A factory for :class:`LexiconSoftmaxModel` over a word-valence table.
+class ValenceSoftmaxModel:
+    """A small stand-in model: softmax over (negative valences, 1, positive
+    valences) of a text. Useful to exercise the scoring path without model
+    weights; real deployments pass their own factory."""
 
-    The lexicon ships to executors as a broadcast variable; its size is
-    checked first and must stay under ``MAX_LEXICON_WORDS`` words.
-    """
-    n = valence_words.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon of {n} words is too large to broadcast")
-    words = {r["word"]: float(r["valence"]) for r in valence_words.select("word", "valence").collect()}
-    shared = valence_words.sparkSession.sparkContext.broadcast(words)
-    return lambda: LexiconSoftmaxModel(shared.value)
+    def predict_proba(self, inputs: Sequence[Sequence[float]]) -> np.ndarray:
+        negative, positive = np.asarray([list(x) for x in inputs], dtype=float).reshape(-1, 2).T
+        z = np.stack([negative, np.ones(len(negative)), positive], axis=1)
+        e = np.exp(z - z.max(axis=1, keepdims=True))
+        return e / e.sum(axis=1, keepdims=True)
 
 
-__all__ = ["BatchModel", "LexiconSoftmaxModel", "lexicon_probability_model", "score_with_model"]
+__all__ = ["BatchModel", "ValenceSoftmaxModel", "score_with_model", "with_valence_sums"]

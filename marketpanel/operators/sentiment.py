@@ -21,7 +21,7 @@ from marketpanel.config import (
 )
 from marketpanel.functions import bar_open, first_per_key, tokens
 from marketpanel.functions.median import group_median
-from marketpanel.schemas import POST_SCORES, SCORE_RUNS
+from marketpanel.schemas import SCORE_RUNS
 
 SENTIMENT_KEY = ["asset", "ts_open", "platform", "model_name"]
 
@@ -119,7 +119,7 @@ def sentiment_all_platforms(scored: DataFrame, now: int | None, median: Column |
     """Per-platform bars plus a platform 'all' row per asset, bar and model,
     aggregated from the posts themselves, never from the platform rows: each
     post also counts under platform 'all'."""
-    both = scored.unionByName(scored.withColumn("platform", F.lit("all")))
+    both = scored.withColumn("platform", F.explode(F.array("platform", F.lit("all"))))
     return _finish(_aggregate(both, median), now)
 
 
@@ -216,6 +216,3 @@ def scoring_run_audit(runs: DataFrame, scores: DataFrame) -> DataFrame:
         F.coalesce("errors", F.lit(0)).cast("long").alias("errors"),
         "params_json",
     )
-
-
-SCORE_COLUMNS = POST_SCORES.fieldNames()

@@ -25,7 +25,7 @@ from marketpanel.operators import posts as PO
 from marketpanel.operators import quality as Q
 from marketpanel.operators import reports as R
 from marketpanel.operators import search as SE
-from marketpanel.sources import Tables, new_location, read_parquet, write_new_version
+from marketpanel.sources import Tables, new_location, write_new_version
 
 
 @dataclass
@@ -70,6 +70,13 @@ def _feed_submissions(t: Tables, opts: RunOptions, now: int) -> DataFrame:
     return picked.dropDuplicates(["arrival_seq"])
 
 
+def _report(spark: SparkSession, rows: DataFrame, name: str) -> str:
+    """Write a report of the run and return where it is."""
+    path = new_location(spark, name)
+    rows.write.parquet(path)
+    return path
+
+
 def _bar_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> list[tuple[str, str, list[str]]]:
     """Bars into the store, prices into the panel, checks into the log, bar coverage."""
     written = []
@@ -87,11 +94,13 @@ def _bar_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> li
         t.replace("panel_state", path)
         written.append(("panel", "panel_state", [path]))
 
-    log = Q.upsert_quality_log(t.quality_log, Q.bar_findings(t.bar_store), now)
+    findings = _report(spark, Q.bar_findings(t.bar_store), "findings")
+    written.append(("quality", "findings", [findings]))
+    log = Q.upsert_quality_log(t.quality_log, spark.read.parquet(findings), now)
     path, _ = write_new_version(log, "quality_log")
     t.replace("quality_log", path)
     written.append(("quality", "quality_log", [path]))
-    R.source_coverage_bars(t.bar_store).write.parquet(new_location(spark, "source_coverage_bars"))
+    written.append(("coverage", "source_coverage_bars", [_report(spark, R.source_coverage_bars(t.bar_store), "source_coverage_bars")]))
     return written
 
 
@@ -118,12 +127,12 @@ def _post_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> l
         added.write.parquet(part)
         t.replace("post_store", [*t.locations("post_store"), part])
         written.append(("posts", "post_store", t.locations("post_store")))
-    R.source_coverage_posts(t.post_store).write.parquet(new_location(spark, "source_coverage_posts"))
+    written.append(("coverage", "source_coverage_posts", [_report(spark, R.source_coverage_posts(t.post_store), "source_coverage_posts")]))
     return written
 
 
 def run_ingestion(spark: SparkSession, data_dir: str, now: int, opts: RunOptions) -> DataFrame:
-    """Run every stage and return one summary row per table written.
+    """Run every stage and return one summary row per table and report written.
 
     The bar chain and the post chain share no table, so they run as
     concurrent Spark jobs from two threads; each chain's stages stay in order.
@@ -135,7 +144,7 @@ def run_ingestion(spark: SparkSession, data_dir: str, now: int, opts: RunOptions
 
     summary = None
     for stage, table, paths in written:
-        rows = read_parquet(spark, paths, table).agg(F.count(F.lit(1)).alias("rows")).select(
+        rows = spark.read.parquet(*paths).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(stage).alias("stage"), F.lit(table).alias("table"), "rows", F.lit(paths[-1]).alias("location")
         )
         summary = rows if summary is None else summary.unionByName(rows)

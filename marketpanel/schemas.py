@@ -45,10 +45,14 @@ POST_SCORES = _struct(
     ("score_negative", D), ("score_neutral", D), ("compound", D), ("scored_at", L),
 )
 
-SENTIMENT_BAR_COLUMNS = [
-    "asset", "ts_open", "platform", "model_name", "post_count", "weighted_post_count",
-    "sentiment_mean", "sentiment_median", "sentiment_std", "sentiment_weighted",
-]
+SENTIMENT_BARS = _struct(
+    ("asset", S), ("ts_open", L), ("platform", S), ("model_name", S), ("post_count", L),
+    ("weighted_post_count", D), ("sentiment_mean", D), ("sentiment_median", D), ("sentiment_std", D),
+    ("sentiment_weighted", D), ("sentiment_velocity_1", D), ("sentiment_velocity_3", D),
+    ("sentiment_velocity_6", D), ("sentiment_accel_1", D), ("bull_ratio", D), ("bear_ratio", D),
+    ("controversy_score", D), ("computed_at", L),
+)
+SENTIMENT_BAR_COLUMNS = SENTIMENT_BARS.fieldNames()[:10]
 
 PANEL = _struct(
     ("asset", S), ("ts_open", L),
@@ -111,6 +115,7 @@ TABLES: dict[str, T.StructType] = {
     "post_store": POSTS,
     "score_runs": SCORE_RUNS,
     "post_scores": POST_SCORES,
+    "sentiment_bars": SENTIMENT_BARS,
     "panel_state": PANEL,
     "quality_log": QUALITY_LOG,
     "valence_words": VALENCE_WORDS,

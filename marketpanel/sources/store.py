@@ -39,6 +39,14 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/marketpanel/{name}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on whatever file system it lies."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 # Order of rows within each written file, per table. Sorting within partitions
 # needs no shuffle; it clusters row groups so that Parquet min/max statistics
 # let filters on these columns (such as the panel's exchange and interval)
@@ -48,6 +56,7 @@ CLUSTER_BY: dict[str, tuple[str, ...]] = {
     "bar_store": ("exchange", "interval", "asset", "ts_open"),
     "panel_state": ("asset", "ts_open"),
     "quality_log": ("asset", "ts_open"),
+    "sentiment_bars": ("model_name", "platform", "asset", "ts_open"),
 }
 
 

@@ -40,6 +40,10 @@ class Tables:
         """Point later reads of ``name`` at a newer version of the table."""
         self._locations[name] = [paths] if isinstance(paths, str) else list(paths)
 
+    def replaced(self) -> dict[str, list[str]]:
+        """Where the newer versions are, for each table that has one."""
+        return {name: list(paths) for name, paths in self._locations.items()}
+
     def read(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.locations(name), name)
 

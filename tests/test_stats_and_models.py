@@ -131,15 +131,16 @@ def test_failed_rows_get_null_scores(spark):
 
 def test_model_scoring_job_matches_the_model_run_locally(spark):
     from marketpanel import jobs
-    from marketpanel.operators.model_scoring import LexiconSoftmaxModel
+    from marketpanel.operators.model_scoring import ValenceSoftmaxModel
 
     d = data_dir("sf0.01")
     t = Tables(spark, d)
     got = {(r.platform, r.post_id): r for r in jobs.score_posts_with_model(spark, d).collect()}
-    model = LexiconSoftmaxModel({r.word: r.valence for r in t.valence_words.collect()})
+    lexicon = {r.word: r.valence for r in t.valence_words.collect()}
     posts = S.unscored_posts(t.post_store, t.post_scores, t.score_runs, "lexicon-softmax").collect()
     assert len(got) == len(posts)
-    probs = model.predict_proba([p.text_body for p in posts])
+    found = [[lexicon.get(w, 0.0) for w in p.text_body.lower().split()] for p in posts]
+    probs = ValenceSoftmaxModel().predict_proba([(-sum(v for v in f if v < 0), sum(v for v in f if v > 0)) for f in found])
     for p, (neg, neu, pos) in zip(posts, probs):
         r = got[(p.platform, p.post_id)]
         assert r.score_negative == pytest.approx(neg) and r.score_neutral == pytest.approx(neu)
