@@ -248,6 +248,15 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, tex
     return saved(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long"), "links")
 
 
+def _unsettled(met: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those rows of ``met`` whose node is in a group that one of ``pairs`` (``a``, ``b``) has with another one."""
+    a, b = (groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+    roots = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
+    apart = pairs.join(a, "a", "left").join(b, "b", "left").where(roots[0] != roots[1]).select(F.explode(F.array(*roots)).alias("root"))
+    placed = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return placed.join(apart.distinct(), "root", "left_semi").select(*met.columns)
+
+
 def _nearest_of_roots(found: np.ndarray) -> np.ndarray:
     """Of the columns (root, root, bound, node, node), for each two roots the one with the largest bound."""
     found = found[:, np.lexsort((-found[2], found[1], found[0]))]
@@ -374,12 +383,14 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     met = met.join(nodes.select("node", "n"), "node")
     release_shuffles(docs.sparkSession)
     groups = components(_verified(_hub_pairs(met, nodes), nodes, docs, key, text))
-    # One link joins two groups, so the likeliest is tried first. What is still apart is compared in full.
+    # One link joins two groups, so the likeliest pair of any two is tried first. Only groups that it leaves apart are compared in full.
     met = saved(_open(met, groups), "open_shingles")
-    for nearest in (True, False):
-        release_shuffles(docs.sparkSession)
-        open_pairs = _likely(_apart(met, nodes, groups, nearest), nodes).select("a", "b")
-        groups = _joined(groups, _verified(open_pairs, nodes, docs, key, text))
+    release_shuffles(docs.sparkSession)
+    nearest = saved(_apart(met, nodes, groups, nearest=True), "nearest_pairs")
+    groups = _joined(groups, _verified(_likely(nearest, nodes).select("a", "b"), nodes, docs, key, text))
+    release_shuffles(docs.sparkSession)
+    others = _apart(_unsettled(met, nearest, groups), nodes, groups, nearest=False)
+    groups = _joined(groups, _verified(_likely(others, nodes).select("a", "b"), nodes, docs, key, text))
     placed = rows.select("key", "text_digest", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = placed.where("n > 0").groupBy("root").agg(F.min("key").alias("first"))
     return placed.join(first, "root", "left").select(
