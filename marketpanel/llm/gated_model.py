@@ -59,31 +59,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def lanes(texts: Sequence[np.ndarray], most: int = LANES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, text numbers and first-token marks, one column per lane, longest lane first.
+def lanes(lengths: np.ndarray, most: int = LANES) -> list[list[int]]:
+    """Numbers of the texts that each lane holds in order, longest lane first.
 
-    Texts go, longest first, to the lane that is shortest so far. Places after
-    a lane's last token have text number -1.
+    Texts go, longest first, to the lane that is shortest so far.
     """
-    count = min(most, len(texts))
-    load = [(0, k) for k in range(count)]
-    held: list[list[int]] = [[] for _ in range(count)]
-    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+    load = [(0, k) for k in range(min(most, len(lengths)))]
+    held: list[list[int]] = [[] for _ in load]
+    for i in np.argsort(-lengths, kind="stable").tolist():
         length, k = heapq.heappop(load)
         held[k].append(i)
-        heapq.heappush(load, (length + len(texts[i]), k))
-    order = [k for _, k in sorted(load, reverse=True)]
-    height = max(length for length, _ in load)
-    tokens = np.zeros((height, count), dtype=np.int32)
-    owner = np.full((height, count), -1, dtype=np.int32)
-    first = np.zeros((height, count), dtype=bool)
-    for column, k in enumerate(order):
-        at = 0
-        for i in held[k]:
-            end = at + len(texts[i])
-            tokens[at:end, column], owner[at:end, column], first[at, column] = texts[i], i, True
-            at = end
-    return tokens, owner, first
+        heapq.heappush(load, (length + int(lengths[i]), k))
+    return [held[k] for _, k in sorted(load, reverse=True)]
 
 
 class Reader:
@@ -94,18 +81,33 @@ class Reader:
         self.model = parts(flat)
 
     def windows(self, texts: Sequence[np.ndarray], most: int = LANES) -> Iterator[tuple]:
-        """States, targets and what the way back needs, of each window in order."""
-        tokens, owner, first = lanes(texts, most)
-        before = np.vstack([np.zeros((1, tokens.shape[1]), np.int32), tokens[:-1]])
-        before[first] = END
-        active = (owner >= 0).sum(axis=1)
-        state = np.zeros((tokens.shape[1], HIDDEN), dtype=np.float32)
-        for top in range(0, len(tokens), WINDOW):
+        """States, targets and what the way back needs, of each window in order.
+
+        Lanes lie end to end in memory, and only one window at a time is cut
+        from them, so one long text takes no room in the other lanes. Places
+        after a lane's last token have text number -1.
+        """
+        lengths = np.array([len(text) for text in texts])
+        held = lanes(lengths, most)
+        order = np.concatenate([np.array(lane) for lane in held])
+        tokens = np.concatenate([texts[i] for i in order], dtype=np.int32, casting="same_kind")
+        starts = np.cumsum(lengths[order]) - lengths[order]
+        owners = np.repeat(order.astype(np.int32), lengths[order])
+        begins = np.zeros(len(tokens), dtype=bool)
+        begins[starts] = True
+        sizes = np.array([lengths[lane].sum() for lane in held])
+        lane_starts = np.cumsum(sizes) - sizes
+        state = np.zeros((len(held), HIDDEN), dtype=np.float32)
+        for top in range(0, int(sizes[0]), WINDOW):
             # Lanes are sorted by length: those that still run are the first ones.
-            n = int(active[top])
-            rows = slice(top, min(top + WINDOW, len(tokens)))
-            state, trace = self.steps(before[rows, :n], first[rows, :n], state[:n])
-            yield trace, tokens[rows, :n], owner[rows, :n], before[rows, :n]
+            n = int(np.count_nonzero(sizes > top))
+            row = np.arange(top, min(top + WINDOW, int(sizes[0])))[:, None]
+            live = row < sizes[:n]
+            at = np.where(live, lane_starts[:n] + row, 0)
+            first = begins[at] & live
+            before = np.where(live & ~first, tokens[at - 1], END)
+            state, trace = self.steps(before, first, state[:n])
+            yield trace, np.where(live, tokens[at], END), np.where(live, owners[at], -1), before
 
     def steps(self, inputs: np.ndarray, first: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
         embed, recur = self.model["embed"], self.model["recur"]

@@ -208,17 +208,22 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return bounded.where("180 * bound >= 80 * both").select("a", "b", (F.col("bound") / F.col("both")).alias("share"))
 
 
+def _turned(node: Column, turn: int) -> Column:
+    """``node`` or its inverse in another order of all nodes, one for each ``turn``: nodes are digests, so any bits to flip do."""
+    return node.bitwiseXOR(F.xxhash64(F.lit(turn)))
+
+
 def _hub_pairs(met: DataFrame, nodes: DataFrame) -> DataFrame:
     """For every node the likeliest of a few others that share a listed shingle and its size band."""
     banded = met.withColumn("band", _band(F.col("n")))
     hubs = banded.groupBy("shingle", "band").agg(
-        *(F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("turn"), "node")).alias(f"hub{k}") for k in range(HUBS))
+        *(F.min(_turned(F.col("node"), k)).alias(f"hub{k}") for k in range(HUBS))
     )
     # Over all its shingles, a node takes the first hub of each turn.
     taken = (
         banded.join(hubs, ["shingle", "band"])
         .groupBy(F.col("node").alias("a"))
-        .agg(*(F.min(f"hub{k}")["node"].alias(f"hub{k}") for k in range(HUBS)))
+        .agg(*(_turned(F.min(f"hub{k}"), k).alias(f"hub{k}") for k in range(HUBS)))
         .select("a", F.explode(F.array_distinct(F.array(*(f"hub{k}" for k in range(HUBS))))).alias("b"))
         .where("a != b")
     )

@@ -14,6 +14,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.llm.storage import saved
+
 #: Spellings that count as equal, after punctuation has become blanks.
 SPELLINGS = {
     "licence": "license",
@@ -101,6 +103,8 @@ _END = r" license$"
 #: A copyright line names a year, or has a sign or a name after the word.
 _COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*((copyright\b|\(c\)|©).*[0-9]{4}|copyright\s*(\(c\)|©|[\[<{]))"
 _COPYRIGHT_NAME = r"^[^\p{L}\p{N}]*Copyright \p{Lu}"
+#: Where the licence itself begins, in texts that have it on the line of the copyright notice.
+_GRANT = r"(permission is hereby granted|permission to use copy|redistribution and use in)"
 #: Whoever gives the software away, between words that all copies share.
 _HOLDER = r"(neither the name of|software is provided by|in no event shall|provided as is and) .{1,120}? (nor the names of|as is|be liable|disclaims all)"
 
@@ -136,13 +140,20 @@ def texts() -> list[tuple[str, str]]:
 
 
 def canonical_line(line: Column) -> Column:
-    """One line in canonical form: lower-case words with one blank between; empty for a copyright line."""
+    """One line in canonical form: lower-case words with one blank between; empty for a copyright line.
+
+    Of a line that goes on with the licence after the copyright notice, only the notice is left out.
+    """
     lowered = F.lower(line)
     plain = F.concat(F.lit(" "), F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     plain = F.regexp_replace(plain, " +", " ")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.when(lowered.rlike(_COPYRIGHT_LINE) | line.rlike(_COPYRIGHT_NAME), F.lit("")).otherwise(F.trim(plain))
+    return (
+        F.when(plain.rlike(f" copyright .*{_GRANT}"), F.trim(F.regexp_replace(plain, f" copyright .*?{_GRANT}", " $1")))
+        .when(lowered.rlike(_COPYRIGHT_LINE) | line.rlike(_COPYRIGHT_NAME), F.lit(""))
+        .otherwise(F.trim(plain))
+    )
 
 
 def canonical_lines(text: Column) -> Column:
@@ -172,9 +183,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
 
     ``license`` names the licence that is the entire text, else null. ``notices``
     lists, sorted, the licences of which an entire line is a notice or text.
-    Rows with equal keys share their findings; null keys and texts have none.
+    Findings belong to a row's key and text together, so rows that share a key,
+    or have none, are told apart. Null and empty texts have no findings.
     """
-    lines = docs.select(key, canonical_lines(F.col(text)).alias("lines"))
+    # The few known digests are written first: Spark then knows their size and sends them to the texts, not the reverse.
+    known = saved(known, "known_licenses")
+    lines = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("of"), canonical_lines(F.col(text)).alias("lines"))
     digests = F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), digest(canonical_text(F.col("lines"))).alias("digest"))),
         F.transform(
@@ -183,13 +197,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
         ),
     )
     found = (
-        lines.select(key, F.inline(digests))
+        lines.select("key", "of", F.inline(digests))
         .join(known, "digest")
-        .groupBy(key)
+        .groupBy("key", "of")
         .agg(
             F.min(F.when(F.col("whole"), F.col("license"))).alias("license"),
             F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"),
         )
     )
-    empty = F.array().cast("array<string>")
-    return docs.select(key).join(found, key, "left").withColumn("notices", F.coalesce("notices", empty))
+    rows = docs.select(F.col(key).alias("row_key"), F.xxhash64(text).alias("row_of"))
+    same = F.col("row_key").eqNullSafe(F.col("key")) & (F.col("row_of") == F.col("of"))
+    notices = F.coalesce("notices", F.array().cast("array<string>")).alias("notices")
+    return rows.join(found, same, "left").select(F.col("row_key").alias(key), "license", notices)

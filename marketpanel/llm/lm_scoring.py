@@ -149,7 +149,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     base_total = np.log10(total + 0.1 * (distinct + 1))
 
     vocabulary = _vocabulary(counts)
-    first = training.where(F.pmod(F.xxhash64(column), F.lit(max(1, ends // START_TEXTS))) == 0).repartition(1)
+    # Copies of a picked text count once, so that one text that fills the table isn't sent to the task over and over.
+    first = training.where(F.pmod(F.xxhash64(column), F.lit(max(1, ends // START_TEXTS))) == 0).distinct().repartition(1)
     model = _trained(first, vocabulary, gated.new_model(), RATE, START_PASSES)
     model = _trained(training, vocabulary, model, LATER_RATE)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -142,6 +143,16 @@ def test_licences(spark):
     assert found == {1: ("MIT", ["MIT"]), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, [])}
 
 
+def test_licences_of_rows_that_share_or_lack_an_id(spark):
+    mit = (license_scan.TEXTS / "MIT.txt").read_text()
+    one_line = "MIT License Copyright (c) 2020 Jo Doe " + " ".join(mit.split())
+    rows = [(1, "hello"), (1, mit), (1, mit), (None, mit), (None, "hello"), (2, one_line), (3, one_line.removeprefix("MIT License "))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id int, text string, license string")
+    found = license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).collect()
+    assert Counter((r.doc_id, r.license) for r in found) == Counter((i, None if t == "hello" else "MIT") for i, t in rows)
+    assert license_scan.scan_licenses(docs.limit(0), license_scan.known_licenses(spark)).count() == 0
+
+
 def test_full_licence_texts_and_their_headings(spark):
     body = {path.stem: path.read_text() for path in license_scan.TEXTS.glob("*.txt")}
     bsd = body["BSD-3-Clause"].replace("the University", "Example Inc.").replace("THE REGENTS", "EXAMPLE INC.")
@@ -278,6 +289,16 @@ def test_gated_model_gradient_and_carried_state():
         assert (scores[1] - scores[0]) / 2e-3 == pytest.approx(flat[i], rel=1e-3)
 
 
+def test_one_long_text_takes_no_room_in_other_lanes():
+    texts = [np.zeros(200_000, np.int64)] + [np.full(3, 5)] * 700
+    tracemalloc.start()
+    windows = gated_model.Reader(gated_model.new_model()).windows(texts)
+    shapes = [next(windows)[1].shape for _ in range(3)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shapes == [(gated_model.WINDOW, 701), (gated_model.WINDOW, 1), (gated_model.WINDOW, 1)] and peak < 50_000_000
+
+
 def test_language_model_base_counts(spark):
     docs = odd_docs(spark)
     scored = lm_scoring.score_texts(docs, docs.where("doc_id = 4").select("text"))
