@@ -24,6 +24,7 @@ from marketpanel.operators import reports as R
 from marketpanel.operators import search as SE
 from marketpanel.operators import sentiment as S
 from marketpanel.operators import stats as ST
+from marketpanel.plans.merges import merge_bar_store
 from marketpanel.plans.replay import replay_incremental_runs
 from marketpanel.plans.runs import RunOptions, run_ingestion
 from marketpanel.sources import Tables, new_location, read_parquet, write_new_version
@@ -126,7 +127,7 @@ def upsert_bars(spark, data_dir):
     bars, write the merged table to a new location and report the counts."""
     t = _t(spark, data_dir)
     batch = B.normalize_bars(t.bar_feed, F.col("fetched_at"))
-    return _merge_bars(spark, t, batch)
+    return _merge_bars(t, batch)
 
 
 def bar_merge_report(store: DataFrame, batch: DataFrame) -> DataFrame:
@@ -139,16 +140,12 @@ def bar_merge_report(store: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _merge_bars(spark, t: Tables, batch: DataFrame) -> DataFrame:
-    """Merge a bar batch into the stored bars, write the merged version and a
-    one-row report (offered rows, new keys) beside it, and return the table."""
-    store = t.bar_store
-    merged = M.upsert_bars(store, batch)
-    path, table = write_new_version(merged, "bar_store")
-    report = bar_merge_report(store, batch)
-    report.write.parquet(f"{path}_report")
-    t.replace("bar_store", path)
-    return table
+def _merge_bars(t: Tables, batch: DataFrame) -> DataFrame:
+    """Merge a bar batch into the stored bars, write a one-row report (offered
+    rows, new keys) beside what was written, and return the table."""
+    report = bar_merge_report(t.bar_store, batch)
+    report.write.parquet(f"{merge_bar_store(t, batch)}_report")
+    return t.bar_store
 
 
 def ingest_bars_batch(spark, data_dir, now=SNAPSHOT_NOW, lookback_days=config.BACKFILL_LOOKBACK_DAYS,
@@ -159,7 +156,7 @@ def ingest_bars_batch(spark, data_dir, now=SNAPSHOT_NOW, lookback_days=config.BA
     feed = t.bar_feed
     _quarantine(B.quarantined_bars(feed), "bar_feed")
     batch = B.backfill_bars(B.normalize_bars(feed, now), now, lookback_days)
-    return _merge_bars(spark, t, batch)
+    return _merge_bars(t, batch)
 
 
 def ingest_bars_incremental(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables | None = None):
@@ -168,7 +165,7 @@ def ingest_bars_incremental(spark, data_dir, now=SNAPSHOT_NOW, tables: Tables |
     feed = t.bar_feed
     _quarantine(B.quarantined_bars(feed), "bar_feed")
     batch = B.incremental_bars(B.normalize_bars(feed, now), t.bar_store, now)
-    return _merge_bars(spark, t, batch)
+    return _merge_bars(t, batch)
 
 
 def replay_incremental_bar_runs(spark, data_dir):

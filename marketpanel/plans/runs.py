@@ -25,6 +25,7 @@ from marketpanel.operators import posts as PO
 from marketpanel.operators import quality as Q
 from marketpanel.operators import reports as R
 from marketpanel.operators import search as SE
+from marketpanel.plans.merges import merge_bar_store
 from marketpanel.sources import Tables, new_location, write_new_version
 
 
@@ -87,9 +88,7 @@ def _bar_chain(spark: SparkSession, t: Tables, now: int, opts: RunOptions) -> li
             bars = B.backfill_bars(bars, now, config.BACKFILL_LOOKBACK_DAYS)
         else:
             bars = B.incremental_bars(bars, t.bar_store, now)
-        path, _ = write_new_version(M.upsert_bars(t.bar_store, bars), "bar_store")
-        t.replace("bar_store", path)
-        written.append(("bars", "bar_store", [path]))
+        written.append(("bars", "bar_store", [merge_bar_store(t, bars)]))
         path, _ = write_new_version(P.sync_price_panel(t.panel_state, t.bar_store, now), "panel_state")
         t.replace("panel_state", path)
         written.append(("panel", "panel_state", [path]))

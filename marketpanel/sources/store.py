@@ -47,6 +47,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``; none if there is no such folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(p)] if files.exists(p) else []
+
+
 # Order of rows within each written file, per table. Sorting within partitions
 # needs no shuffle; it clusters row groups so that Parquet min/max statistics
 # let filters on these columns (such as the panel's exchange and interval)

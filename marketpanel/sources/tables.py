@@ -22,7 +22,10 @@ def read_parquet(spark: SparkSession, paths: list[str] | str, name: str) -> Data
     """Read one or more Parquet locations of a known table with its schema."""
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.schema(TABLES[name]).parquet(*paths)
+    if not paths:
+        return spark.createDataFrame([], TABLES[name])
+    # A folder stored by day adds the day as a column, which isn't the table's own.
+    return spark.read.schema(TABLES[name]).parquet(*paths).select(*TABLES[name].fieldNames())
 
 
 class Tables:

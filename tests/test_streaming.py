@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -16,12 +17,14 @@ from marketpanel.operators import merge as M
 from marketpanel.operators import posts as PO
 from marketpanel.operators import sentiment as S
 from marketpanel.sources import Tables
-from marketpanel.streaming.bars import bar_table, merge_bar_batch, stream_bars
+from marketpanel.streaming import bars, tables
+from marketpanel.streaming.bars import bar_table, merge_bar_batch, start_bar_table, stream_bars
 from marketpanel.streaming.posts import (
     POST_SOURCES, archive_bar_counts, count_archive_batch, stream_all_posts, stream_archive_counts,
     stream_new_posts, stream_recent_tweets,
 )
 from marketpanel.streaming.sentiment import stream_sentiment
+from marketpanel.streaming.tables import level_folders, read_levels, write_level
 
 SF = "sf0.01"
 
@@ -67,7 +70,7 @@ def test_bar_stream_equals_batch_merge_across_restart(spark, scratch):
     # Running the last micro-batch again changes nothing.
     last = spark.read.schema(t.bar_feed.schema).parquet(paths[-1])
     merge_bar_batch(last, 99, args[0], args[2])
-    again, _ = _collect(bar_table(spark, t.bar_store, args[0]))
+    again, _ = _collect(bar_table(spark, args[0]))
     assert sorted(again) == sorted(rows)
 
 
@@ -211,18 +214,54 @@ def test_all_post_streams_do_not_depend_on_file_order(spark, scratch):
     assert_same_rows(got.collect(), got.columns, expected.columns, expected.collect(), "all posts, last files first")
 
 
-def test_half_written_batch_is_mended_by_its_replay(spark, scratch):
+def test_half_written_batch_is_mended_by_its_replay(spark, scratch, monkeypatch):
     t = Tables(spark, data_dir(SF))
     paths = split_table(f"{data_dir(SF)}/bar_feed.parquet", f"{scratch}/landed", "bar_feed", 3, "arrival_seq")
-    parts, quarantine = f"{scratch}/bars", f"{scratch}/quarantine"
+    table, quarantine = f"{scratch}/bars", f"{scratch}/quarantine"
     batches = [spark.read.schema(t.bar_feed.schema).parquet(p) for p in paths]
-    for i, batch in enumerate(batches):
-        merge_bar_batch(batch, i, parts, quarantine)
-    # The last batch stopped while it was writing: its folder holds only a few of its rows.
-    half = spark.read.parquet(f"{parts}/batch_id=2").limit(3).collect()
-    columns = spark.read.parquet(f"{parts}/batch_id=2").schema
-    spark.createDataFrame(half, columns).write.mode("overwrite").parquet(f"{parts}/batch_id=2")
-    merge_bar_batch(batches[2], 2, parts, quarantine)
-    got = bar_table(spark, t.bar_store, parts)
+    start_bar_table(t.bar_store, table)
+    for i, batch in enumerate(batches[:2]):
+        merge_bar_batch(batch, i, table, quarantine)
+    before = sorted(bar_table(spark, table).collect())
+
+    # The last batch stops after it wrote its days and began to list them.
+    def stop(_spark, path, _days, batch_id):
+        os.makedirs(f"{path}/lists/batch_id={batch_id}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(bars, "_list_days", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_bar_batch(batches[2], 2, table, quarantine)
+    assert sorted(bar_table(spark, table).collect()) == before
+    merge_bar_batch(batches[2], 2, table, quarantine)
+    got = bar_table(spark, table)
     expected = M.upsert_bars(t.bar_store, B.normalize_bars(t.bar_feed, F.col("fetched_at")))
     assert_same_rows(got.collect(), got.columns, expected.columns, expected.collect(), "bars after a replay")
+
+
+def test_posts_of_many_batches_lie_in_few_runs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_OUT", 3)
+    schema, path = "id string, seq long", f"{scratch}/posts"
+
+    def first(rows):
+        return first_per_key(rows, ["id"], [F.col("seq")])
+
+    landed = [[(f"p{i % 4}", 100 - i), (f"q{i}", i)] for i in range(11)]
+    for i, rows in enumerate(landed):
+        write_level(spark.createDataFrame(rows, schema), path, i, schema, ["id"], first)
+    # 11 batches: one run of nine and two of one.
+    assert [f.removeprefix(path) for f in level_folders(spark, path, 11)] == ["/level=2/run=0", "/level=0/run=9", "/level=0/run=10"]
+    every = first(spark.createDataFrame([r for rows in landed for r in rows], schema))
+    assert sorted(first(read_levels(spark, path, schema)).collect()) == sorted(every.collect())
+    # Batch 8 runs again: it sees what the eight before it brought, not the runs it filled itself.
+    assert read_levels(spark, path, schema, before=8).where("id = 'q8'").isEmpty()
+    assert read_levels(spark, path, schema, before=0).isEmpty()
+
+
+def test_a_thousand_batches_are_read_from_a_few_runs(monkeypatch):
+    monkeypatch.setattr(tables, "path_exists", lambda _spark, _path: True)
+    for batches in (1, 7, 8, 9, 64, 1000, 4095):
+        found = [tuple(int(n.split("=")[1]) for n in f.split("/")[1:]) for f in level_folders(None, "", batches)]
+        held = [b for level, run in found for b in range(run * 8**level, (run + 1) * 8**level)]
+        assert held == list(range(batches)) and len(found) <= 28
