@@ -21,6 +21,7 @@ from marketpanel.operators import summaries as SU
 from marketpanel.operators.agreement import model_agreement as agreement
 from marketpanel.operators.events import post_event_study as event_study
 from marketpanel.operators.gaps import missing_ranges
+from marketpanel.operators.valences import learn_word_valences as fitted_valences, word_sets
 from marketpanel.plans.ledger import RunLedger
 from marketpanel.schemas import SENTIMENT_BARS
 from marketpanel.sources import Tables, new_location, read_parquet, write_new_version
@@ -63,6 +64,13 @@ def daily_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("asset", "day", "model_name", "post_count", "sentiment_mean", "sentiment_median", "authors")
 
 
+def learn_word_valences(spark: SparkSession, data_dir: str, model_name: str = config.DEFAULT_MODEL) -> DataFrame:
+    """Word valences learned from the posts that ``model_name`` has scored, written as a table."""
+    t = Tables(spark, data_dir)
+    posts = word_sets(t.post_store, S.latest_post_scores(t.post_scores, t.score_runs), model_name)
+    return write_new_version(fitted_valences(posts), "learned_valences")[1]
+
+
 def sentiment_bar_table(
     spark: SparkSession, data_dir: str, now: int = SNAPSHOT_NOW, tables: Tables | None = None
 ) -> DataFrame:

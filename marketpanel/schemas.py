@@ -109,7 +109,9 @@ API_TWEETS = _struct(
     ("lang", S), ("is_retweet", B), ("search_asset", S), ("fetched_at", L), ("arrival_seq", L),
 )
 
-# Table name -> schema, for every table a data directory holds.
+LEARNED_VALENCES = _struct(("word", S), ("posts", L), ("valence", D))
+
+# Table name -> schema, for every table that is read or written.
 TABLES: dict[str, T.StructType] = {
     "bar_store": BARS,
     "post_store": POSTS,
@@ -119,6 +121,7 @@ TABLES: dict[str, T.StructType] = {
     "panel_state": PANEL,
     "quality_log": QUALITY_LOG,
     "valence_words": VALENCE_WORDS,
+    "learned_valences": LEARNED_VALENCES,
     "bar_feed": BAR_FEED,
     "reddit_posts": REDDIT_POSTS,
     "reddit_comments": REDDIT_COMMENTS,
