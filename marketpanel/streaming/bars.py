@@ -15,37 +15,25 @@ from pyspark.sql import functions as F
 from marketpanel.functions import first_per_key
 from marketpanel.operators.bars import BAR_COLUMNS, normalize_bars, quarantined_bars
 from marketpanel.schemas import BAR_FEED, BAR_KEY, BARS
-from marketpanel.sources.days import day_folders, merge_days, read_days, write_days
-from marketpanel.streaming.tables import complete_batches, new_attempt, run_available, write_batch
+from marketpanel.sources.days import merge_days, read_days, write_days
+from marketpanel.streaming.tables import (
+    START, complete_batches, current_days, list_days, new_attempt, run_available, write_batch,
+)
 
 # Stored bars and the arrival of the record they come from; none for the starting table.
 ROWS_SCHEMA = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in BARS)}, arrival_seq long"
-#: The list that the starting table has, as if a batch before the first one had brought it.
-START = -1
 
 
 def _newest(bars: DataFrame) -> DataFrame:
     return first_per_key(bars, BAR_KEY, [F.col("arrival_seq").desc_nulls_last()])
 
 
-def _list_days(spark: SparkSession, path: str, days: dict[str, str], batch_id: int) -> None:
-    listed = spark.createDataFrame([(folder,) for folder in days.values()], "folder string")
-    write_batch(listed.coalesce(1), f"{path}/lists", batch_id)
-
-
-def _current_days(spark: SparkSession, path: str, before: int | None = None) -> dict[str, str]:
-    """The folder of each day after the last complete batch, or the last one ahead of ``before``."""
-    last = max(b for b in complete_batches(spark, f"{path}/lists") if before is None or b < before)
-    listed = spark.read.schema("folder string").parquet(f"{path}/lists/batch_id={last}")
-    return day_folders(row["folder"] for row in listed.collect())
-
-
 def start_bar_table(store: DataFrame, path: str) -> None:
     """Write ``store`` as the table that the stream starts from, unless an earlier start did."""
     spark = store.sparkSession
     if START not in complete_batches(spark, f"{path}/lists"):
         rows = store.select(*BAR_COLUMNS, F.lit(None).cast("long").alias("arrival_seq"))
-        _list_days(spark, path, write_days(rows, new_attempt(path, START), "bar_store"), START)
+        list_days(spark, path, write_days(rows, new_attempt(path, START), "bar_store"), START)
 
 
 def merge_bar_batch(batch: DataFrame, batch_id: int, path: str, quarantine_path: str) -> None:
@@ -53,10 +41,10 @@ def merge_bar_batch(batch: DataFrame, batch_id: int, path: str, quarantine_path:
     write_batch(quarantined_bars(batch), quarantine_path, batch_id)
     records = _newest(normalize_bars(batch, F.col("fetched_at")).select(*BAR_COLUMNS, "arrival_seq"))
     days = merge_days(
-        _current_days(batch.sparkSession, path, batch_id), records,
+        current_days(batch.sparkSession, path, batch_id), records,
         lambda stored, new: _newest(stored.unionByName(new)), new_attempt(path, batch_id), "bar_store", ROWS_SCHEMA,
     )
-    _list_days(batch.sparkSession, path, days, batch_id)
+    list_days(batch.sparkSession, path, days, batch_id)
 
 
 def stream_bars(
@@ -80,4 +68,4 @@ def stream_bars(
 
 def bar_table(spark: SparkSession, path: str) -> DataFrame:
     """The bar table as of the last complete micro-batch."""
-    return read_days(spark, _current_days(spark, path).values(), ROWS_SCHEMA).select(*BAR_COLUMNS)
+    return read_days(spark, current_days(spark, path).values(), ROWS_SCHEMA).select(*BAR_COLUMNS)

@@ -59,11 +59,9 @@ def post_index(posts: DataFrame) -> DataFrame:
     return post_weights(posts).withColumn("day", F.floor(F.col("ts_open") / DAY_SECONDS).cast("long"))
 
 
-def update_sentiment_batch(
-    batch: DataFrame, batch_id: int, runs: DataFrame, index_path: str, state_path: str, bars_path: str
-) -> None:
-    spark = batch.sparkSession
-    index = spark.read.schema(INDEX_SCHEMA).parquet(index_path)
+def add_scores(batch: DataFrame, batch_id: int, runs: DataFrame, index_path: str, state_path: str) -> DataFrame:
+    """Add a micro-batch's newest scores of indexed posts to the state; return them with their day."""
+    index = batch.sparkSession.read.schema(INDEX_SCHEMA).parquet(index_path)
     scores = batch.filter(F.col("compound").isNotNull()).join(
         runs.select("run_id", "model_name"), "run_id", "inner"
     )
@@ -72,20 +70,31 @@ def update_sentiment_batch(
         newest.join(index.select("platform", "post_id", "day"), ["platform", "post_id"], "inner")
         .select(*STATE_COLUMNS)
     )
+    write_batch(keyed, state_path, batch_id, ["day"])
+    return keyed
+
+
+def scored_days(keyed: DataFrame, batch_id: int, index_path: str, state_path: str) -> tuple[DataFrame, DataFrame]:
+    """The indexed posts of the days in ``keyed``, and the same posts with their latest score per model."""
+    spark = keyed.sparkSession
     days = keyed.select("day").distinct()
+    day_index = touched_partitions(spark.read.schema(INDEX_SCHEMA).parquet(index_path), days, "day")
+    state = touched_partitions(read_batches(spark, state_path, STATE_SCHEMA, batch_id + 1), days, "day")
+    latest = first_per_key(state, STATE_KEY, _newest_first())
+    return day_index, day_index.join(latest.select("platform", "post_id", "model_name", "compound"), ["platform", "post_id"])
 
-    write_batch(keyed, state_path, batch_id, ["day"])
 
-    day_index = touched_partitions(index, days, "day")
+def update_sentiment_batch(
+    batch: DataFrame, batch_id: int, runs: DataFrame, index_path: str, state_path: str, bars_path: str
+) -> None:
+    keyed = add_scores(batch, batch_id, runs, index_path, state_path)
+    day_index, scored = scored_days(keyed, batch_id, index_path, state_path)
     touched = (
         keyed.select("platform", "post_id", "model_name")
         .join(day_index.select("platform", "post_id", "asset", "ts_open"), ["platform", "post_id"], "inner")
         .select("asset", "ts_open", "platform", "model_name")
         .distinct()
     )
-    state = touched_partitions(read_batches(spark, state_path, STATE_SCHEMA, batch_id + 1), days, "day")
-    latest = first_per_key(state, STATE_KEY, _newest_first())
-    scored = day_index.join(latest.select("platform", "post_id", "model_name", "compound"), ["platform", "post_id"])
     recomputed = sentiment_bars(scored, None).join(touched, SENTIMENT_KEY, "left_semi").select(*SENTIMENT_BAR_COLUMNS)
     write_batch(recomputed, bars_path, batch_id)
 
