@@ -58,20 +58,30 @@ ASIDE_NAMES = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the second kind ends where one of the first begins.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+ENDS_PARAGRAPH_SEARCH = BLOCKS - {"p"}
 _SPACE = re.compile(r"\s+")
 _CUT_TAG = re.compile(r"<(?:[a-zA-Z/!][^<>]*)?\Z")
 
 
+def _digest(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class PageBlocks(HTMLParser):
     """Collects a page's text blocks and tells which of them lie in branches without main text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Style path, inside an article, article below the last set-aside branch, hidden, set-aside branches, text.
-        self.found: list[tuple[str, bool, int, bool, tuple[int, ...], str]] = []
-        # Tag, then as above. Articles and branches go by number, forms by a negative one; 0 is no article.
-        self.open: list[tuple[str, str, bool, int, bool, tuple[int, ...]]] = [("", "", False, 0, False, ())]
+        # Digest of the style path, inside an article, article below the last set-aside branch, hidden, innermost
+        # set-aside branch, text. Articles and branches go by number; 0 is none.
+        self.found: list[tuple[str, bool, int, bool, int, str]] = []
+        # Tag, then as above.
+        self.open: list[tuple[str, str, bool, int, bool, int]] = [("", "", False, 0, False, 0)]
+        self.open_tags: Counter[str] = Counter()
         self.elements = 0
+        # The branch around each branch, and those that only forms lie around.
+        self.around: dict[int, int] = {}
+        self.forms = {0}
         self.text: list[str] = []
 
     def end_block(self) -> None:
@@ -80,37 +90,41 @@ class PageBlocks(HTMLParser):
         if text:
             self.found.append((*self.open[-1][1:], text))
 
-    def wrappers(self) -> tuple[int, ...]:
-        """The branches around the page's article, if it is longer than those outside such branches, or around all its text."""
+    def wrapper(self) -> int:
+        """The branch around the page's article, if it is longer than those outside such branches, or around all its text."""
         free = in_articles = 0
-        articles: Counter[tuple[tuple[int, ...], int]] = Counter()
-        forms: Counter[tuple[int, ...]] = Counter()
-        for _, inside, article, hidden, branches, text in self.found:
+        articles: Counter[tuple[int, int]] = Counter()
+        forms: Counter[int] = Counter()
+        for _, inside, article, hidden, branch, text in self.found:
             if hidden:
                 continue
-            if not branches:
+            if not branch:
                 free += len(text)
                 in_articles += len(text) * inside
             elif article:
-                articles[branches, article] += len(text)
-            elif max(branches) < 0:
-                forms[branches] += len(text)
-        for (branches, _), size in articles.most_common(1):
+                articles[branch, article] += len(text)
+            elif branch in self.forms:
+                forms[branch] += len(text)
+        for (branch, _), size in articles.most_common(1):
             if size > in_articles:
-                return branches
-        for branches, size in forms.most_common(1):
+                return branch
+        for branch, size in forms.most_common(1):
             if size > free:
-                return branches
-        return ()
+                return branch
+        return 0
 
     def blocks(self) -> list[tuple[str, bool, bool, str]]:
         """Style path, whether inside an article, whether set aside, and text of each block."""
-        kept = frozenset(self.wrappers())
-        return [(path, inside, hidden or not kept.issuperset(branches), text) for path, inside, _, hidden, branches, text in self.found]
+        kept, branch = {0}, self.wrapper()
+        while branch:
+            kept.add(branch)
+            branch = self.around[branch]
+        return [(path, inside, hidden or branch not in kept, text) for path, inside, _, hidden, branch, text in self.found]
 
     def close_to(self, tags: set[str], until: frozenset[str]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in tags:
+                self.open_tags.subtract(o[0] for o in self.open[at:])
                 del self.open[at:]
                 return
             if self.open[at][0] in until:
@@ -119,7 +133,7 @@ class PageBlocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
-            self.close_to({"p"}, BLOCKS - {"p"})
+            self.close_to({"p"}, ENDS_PARAGRAPH_SEARCH)
             if tag in CLOSED_BY:
                 self.close_to(CLOSED_BY[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         elif tag == "br":
@@ -127,7 +141,7 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        _, path, inside, article, hidden, branches = self.open[-1]
+        _, path, inside, article, hidden, branch = self.open[-1]
         self.elements += 1
         if tag in ("article", "main"):
             inside, article = True, article or self.elements
@@ -136,14 +150,18 @@ class PageBlocks(HTMLParser):
         elif tag not in ("html", "body") and (
             (tag in ASIDE_TAGS and not (inside and tag == "header")) or not ASIDE_NAMES.isdisjoint(names.split())
         ):
-            article, branches = 0, (*branches, -self.elements if tag == "form" else self.elements)
-        if tag in BLOCKS or hidden or branches:
+            if tag == "form" and branch in self.forms:
+                self.forms.add(self.elements)
+            self.around[self.elements] = branch
+            article, branch = 0, self.elements
+        if tag in BLOCKS or hidden or branch:
             style = re.sub(r"[\d\s]+", " ", names).strip()
-            path = f"{path}/{tag}.{style}" if style else f"{path}/{tag}"
-        self.open.append((tag, path, inside, article, hidden, branches))
+            path = f"{_digest(path, tag, style):x}"
+        self.open.append((tag, path, inside, article, hidden, branch))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if any(o[0] == tag for o in self.open):
+        if self.open_tags[tag] > 0:
             if tag in BLOCKS:
                 self.end_block()
             self.close_to({tag}, frozenset())
@@ -162,10 +180,6 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
     return parser.blocks()
 
 
-def _digest(*parts: str) -> int:
-    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-
-
 def repeated_texts(pages: DataFrame, host: str = "host", html: str = "html") -> DataFrame:
     """``host`` and ``text``, the digest of style path and text, of what each site's pages repeat outside their articles."""
 

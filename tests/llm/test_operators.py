@@ -208,6 +208,16 @@ def test_wrappers_around_main_text_are_kept():
     assert text(f"{story}<aside><article>Teaser</article></aside>") == ["Head", "The story"]
 
 
+@pytest.mark.parametrize("tag", ["div", "nav", "form"])
+def test_deeply_nested_page_takes_little_memory(tag):
+    html = "<article><p>Main</p></article>" + f"<{tag} class='a b'>x" * 20_000 + "</section>" * 20_000
+    tracemalloc.start()
+    found = html_extraction.page_blocks(html)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 20_001 and found[0][3] == "Main" and peak < 50_000_000
+
+
 def test_reordered_benchmark_passage(spark):
     parts = [prose(20 + i, 12) for i in range(3)]
     item = " ".join(parts)
