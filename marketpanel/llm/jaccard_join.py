@@ -76,13 +76,17 @@ def _long_signature(shingles: np.ndarray) -> np.ndarray:
 def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """The most frequent of the shingles that several different texts of one task share."""
 
-    def count(sets: list[np.ndarray]) -> pa.RecordBatch:
-        found = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    def count(waiting: dict[int, np.ndarray], held: int) -> pa.RecordBatch:
+        """The shingles that more than two of the ``waiting`` sets hold; empties ``waiting`` to save memory."""
+        found, end = np.empty(held, np.uint64), 0
+        while waiting:
+            shingles = waiting.popitem()[1]
+            found[end : end + len(shingles)] = shingles
+            end += len(shingles)
         found.sort()
-        first = np.flatnonzero(np.concatenate((np.ones(min(len(found), 1), bool), found[1:] != found[:-1])))
-        counts = np.diff(first, append=len(found))
-        often = counts > 2
-        return pa.RecordBatch.from_arrays([pa.array(found[first[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "texts"])
+        # One held by n sets equals the one two places on n - 2 times.
+        often, counts = np.unique(found[2:][found[2:] == found[:-2]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(counts + 2)], ["shingle", "texts"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, np.ndarray] = {}
@@ -91,9 +95,9 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
             if waiting.setdefault(_node(shingles), shingles) is shingles:
                 held += len(shingles)
             if held > COUNTED_AT_ONCE:
-                yield count(list(waiting.values()))
-                waiting, held = {}, 0
-        yield count(list(waiting.values()))
+                yield count(waiting, held)
+                held = 0
+        yield count(waiting, held)
 
     counted = docs.select(text).mapInArrow(repeated, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("n"))
     with small_batches(docs.sparkSession):
