@@ -230,7 +230,7 @@ def test_half_written_batch_is_mended_by_its_replay(spark, scratch, monkeypatch)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(bars, "_list_days", stop)
+        patched.setattr(bars, "list_days", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             merge_bar_batch(batches[2], 2, table, quarantine)
     assert sorted(bar_table(spark, table).collect()) == before
