@@ -6,9 +6,10 @@ solve the normal equations. Posts are packed into blocks, each with the list of
 its words, so one step sends every block one number per word of it and gets one
 back: a word that most posts use costs one row per block, not one per post.
 
-The words that most posts use hold up convergence. The driver inverts their
-part of the equations, as estimated from a fixed number of posts. Both bounds
-set the number of steps only, never the result.
+The words that most posts use hold up convergence. Tasks count in how many posts
+any two of them meet, and the driver inverts their part of the equations, whose
+size is bounded. With no other words, a step or two settle any number of posts.
+The bound sets the number of steps only, never the result.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from marketpanel.functions import tokens
 from marketpanel.sources import new_location
 
-#: Words whose part of the equations the driver inverts, and the posts that estimate it.
-FREQUENT_WORDS, SAMPLE_POSTS = 4096, 10_000
+#: Words whose part of the equations the driver inverts.
+FREQUENT_WORDS = 4096
 #: Valences are wrong by no more than the length of the residual, as the penalty adds one to every eigenvalue.
 TOLERANCE = 1e-7
 MAX_STEPS = 2000
@@ -67,19 +68,49 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["words", "products"])
 
 
-def _frequent_inverse(posts: DataFrame, words: list[str], n: int) -> np.ndarray:
-    """The inverse of the equations of ``words``, estimated from posts chosen by the hash of their ids."""
-    place = {word: i for i, word in enumerate(words)}
-    sample = posts.orderBy(F.xxhash64("platform", "post_id"), "platform", "post_id").limit(SAMPLE_POSTS).select("words").collect()
-    together, alone = np.zeros((len(words), len(words))), np.zeros(len(words))
-    for start in range(0, len(sample), 1000):
-        part = np.zeros((min(1000, len(sample) - start), len(words)), np.float32)
-        for i, row in enumerate(sample[start : start + 1000]):
-            part[i, [place[w] for w in row.words if w in place]] = 1
-        together += part.T @ part
-        alone += part.sum(0)
-    centred = together - np.outer(alone, alone) / len(sample)
-    return np.linalg.inv(centred * (n / len(sample)) + np.eye(len(words)))
+def _posts_together(blocks: DataFrame, words: list[str]) -> np.ndarray:
+    """For any two of ``words``, the number of posts that hold both; for a word with itself, those that hold it."""
+    size = len(words)
+    shared = blocks.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(words)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, together = shared.value, np.zeros(size * size, np.int32)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                places, ends = (batch.column(c)[row].values.to_numpy() for c in ("places", "ends"))
+                word = np.array([known.get(w, -1) for w in batch.column("words")[row].as_py()], np.int64)[places]
+                post = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[word >= 0]
+                word = word[word >= 0]
+                end = np.cumsum(np.bincount(post, minlength=len(ends)))[post]
+                # Every word with itself, then with the next one of its post, with the second next, and so on.
+                at, step = np.arange(len(word)), 0
+                while len(at := at[at + step < end[at]]):
+                    x, y = word[at], word[at + step]
+                    np.add.at(together, np.minimum(x, y) * size + np.maximum(x, y), 1)
+                    step += 1
+        for place, counts in enumerate(together.reshape(size, size)):
+            if counts[place]:
+                yield pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array([counts[place:]])], ["place", "counts"])
+
+    def total(rows: pa.Table) -> pa.Table:
+        counts = np.sum([c.values.to_numpy() for c in rows.column("counts")], axis=0, dtype=np.int64)
+        return pa.table({"place": rows.column("place")[:1], "counts": pa.array([counts])})
+
+    counted = blocks.select("words", "places", "ends").mapInArrow(count, "place int, counts array<int>")
+    summed = counted.groupBy("place").applyInArrow(total, "place int, counts array<long>").toArrow()
+    together = np.zeros((size, size))
+    for place, counts in zip(summed.column("place").to_pylist(), summed.column("counts"), strict=True):
+        together[place, place:] = together[place:, place] = counts.values.to_numpy()
+    return together
+
+
+def _frequent_inverse(blocks: DataFrame, words: list[str], n: int) -> np.ndarray:
+    """The inverse of the equations of ``words`` over all ``n`` posts."""
+    equations = _posts_together(blocks, words)
+    alone = equations.diagonal().copy()
+    equations -= np.outer(alone, alone / n)
+    equations[np.diag_indices(len(words))] += 1
+    return np.linalg.inv(equations)
 
 
 def learn_word_valences(posts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -101,7 +132,7 @@ def learn_word_valences(posts: DataFrame, frequent_words: int = FREQUENT_WORDS)
     words = [row.word for row in counts.orderBy(F.desc("posts"), "word").limit(frequent_words).select("word").collect()]
     if not words:
         return counts.select("word", "posts", F.lit(0.0).alias("valence"))
-    inverse = _frequent_inverse(posts, words, n)
+    inverse = _frequent_inverse(blocks, words, n)
     places = spark.createDataFrame(list(zip(words, range(len(words)), strict=True)), "word string, place int")
     own = F.col("posts") * (1 - F.col("posts") / n) + 1
     zero = F.lit(0.0)

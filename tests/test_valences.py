@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir
 from marketpanel import research
+from marketpanel.operators import valences
 from marketpanel.operators.sentiment import latest_post_scores
 from marketpanel.operators.valences import learn_word_valences, word_sets
 from marketpanel.sources import Tables
@@ -42,3 +43,12 @@ def test_valences_do_not_depend_on_how_many_words_are_solved_at_once(spark):
     table = spark.createDataFrame(posts, "platform string, post_id string, y double, words array<string>")
     check(learn_word_valences(table, frequent_words=3).collect(), table.collect())
     assert learn_word_valences(table.limit(0)).collect() == []
+
+
+def test_steps_do_not_grow_with_the_number_of_posts(spark, monkeypatch):
+    monkeypatch.setattr(valences, "MAX_STEPS", 4)
+    dice = random.Random(5)
+    # Made-up posts with made-up words.
+    posts = [("made-up", str(i), dice.uniform(-1, 1), dice.sample([f"w{k}" for k in range(40)], 6)) for i in range(15_000)]
+    table = spark.createDataFrame(posts, "platform string, post_id string, y double, words array<string>")
+    check(learn_word_valences(table).collect(), table.collect())
