@@ -266,11 +266,36 @@ def _unsettled(met: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame
     return placed.join(apart.distinct(), "root", "left_semi").select(*met.columns)
 
 
-def _nearest_of_roots(found: np.ndarray) -> np.ndarray:
-    """Of the columns (root, root, bound, node, node), for each two roots the one with the largest bound."""
-    found = found[:, np.lexsort((-found[2], found[1], found[0]))]
+def _likeliest_links(found: np.ndarray) -> np.ndarray:
+    """Of the columns (root, root, share, node, node), the likeliest that connect the same roots: fewer than there are roots."""
+    found = found[:, np.lexsort((found[4], found[3], -found[2]))]
+    roots, ends = np.unique(found[:2], return_inverse=True)
+    ends, tree = ends.reshape(2, -1), np.arange(len(roots))
+    kept, left = np.zeros(found.shape[1], dtype=bool), np.arange(found.shape[1])
+    while len(left := left[tree[ends[0, left]] != tree[ends[1, left]]]):
+        # Every tree takes its likeliest link to another one.
+        x, y = tree[ends[:, left]]
+        first = np.full(len(roots), found.shape[1])
+        np.minimum.at(first, x, left)
+        np.minimum.at(first, y, left)
+        joined = np.flatnonzero(first < found.shape[1])
+        kept[first[joined]] = True
+        up = np.arange(len(roots))
+        up[joined] = tree[ends[:, first[joined]]].sum(axis=0) - joined
+        # Two trees that took the same link point at each other; the smaller one stays.
+        both = up[up] == np.arange(len(roots))
+        up[both] = np.minimum(up, np.arange(len(roots)))[both]
+        while (up[up] != up).any():
+            up = up[up]
+        tree = up[tree]
+    return found[:, kept]
+
+
+def _distinct(found: np.ndarray) -> np.ndarray:
+    """Of the columns (root, root, share, node, node), one for each two nodes."""
+    found = found[:, np.lexsort((found[4], found[3]))]
     new = np.ones(found.shape[1], dtype=bool)
-    new[1:] = (found[:2, 1:] != found[:2, :-1]).any(axis=0)
+    new[1:] = (found[3:, 1:] != found[3:, :-1]).any(axis=0)
     return found[:, new]
 
 
@@ -284,7 +309,9 @@ def _open(met: DataFrame, groups: DataFrame) -> DataFrame:
 def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of nodes in different groups that share a listed shingle and may link.
 
-    With ``nearest``, only the likeliest pair of any two groups, as one link joins them.
+    With ``nearest``, only the likeliest pairs that connect the same groups, as
+    one link joins two groups: their number grows with the groups, not with
+    the pairs of groups.
     """
     placed = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # A band meets itself and the next larger one: each node takes part in two rows of bands.
@@ -315,6 +342,8 @@ def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame, nearest: bool) -
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A pair meets again in other tiles, so what a task found so far is kept to the end and thinned out.
+        found, thinned = np.zeros((5, 0), dtype=np.int64), 0
         for batch in batches:
             tiles = batch.column(0)
             node, root, n, signature = tiles.flatten().flatten()
@@ -323,7 +352,7 @@ def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame, nearest: bool) -
             sizes = np.diff(np.asarray(tiles.offsets))
             end = np.repeat(np.cumsum(sizes), sizes)
             # Every node with the next one of its tile, then with the second next, and so on, in all tiles at once.
-            at, step, found = np.arange(len(node)), 1, np.zeros((5, 0), dtype=np.int64)
+            at, step = np.arange(len(node)), 1
             while len(at := at[at + step < end[at]]):
                 for part in np.array_split(at, len(at) // 100_000 + 1):
                     part = part[root[part] != root[part + step]]
@@ -331,18 +360,22 @@ def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame, nearest: bool) -
                     both = n[part] + n[part + step]
                     overlap = (both - differ) // 2
                     good = 180 * overlap >= 80 * both
+                    if not good.any():
+                        continue
                     x, y = part[good], part[good] + step
                     share = (overlap[good] * 1_000_000) // both[good]
-                    roots = np.sort([root[x], root[y]], axis=0)
-                    found = np.concatenate((found, [*roots, share, node[x], node[y]]), axis=1)
-                    if found.shape[1] > 200_000:
-                        found = _nearest_of_roots(found) if nearest else found
-                        if found.shape[1] > 100_000:
+                    roots, ends = np.sort([root[x], root[y]], axis=0), np.sort([node[x], node[y]], axis=0)
+                    found = np.concatenate((found, [*roots, share, *ends]), axis=1)
+                    if found.shape[1] > thinned + 200_000:
+                        found = thin(found)
+                        thinned = found.shape[1]
+                        if thinned > 1_000_000:
                             yield pairs_of(found)
-                            found = found[:, :0]
+                            found, thinned = found[:, :0], 0
                 step += 1
-            yield pairs_of(_nearest_of_roots(found) if nearest else found)
+        yield pairs_of(thin(found))
 
+    thin = _likeliest_links if nearest else _distinct
     columns = ["root_a", "root_b", "share", "a", "b"]
 
     def pairs_of(found: np.ndarray) -> pa.RecordBatch:
@@ -352,7 +385,7 @@ def _apart(met: DataFrame, nodes: DataFrame, groups: DataFrame, nearest: bool) -
     if nearest:
         likeliest = F.max(F.struct("share", "a", "b")).alias("of")
         found = found.groupBy("root_a", "root_b").agg(likeliest).select("of.*")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return found.select("a", "b").distinct()
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:

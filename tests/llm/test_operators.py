@@ -259,6 +259,13 @@ def test_near_groups_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_pairs_tried_first_connect_all_groups_and_are_fewer_than_those():
+    pairs = np.array([(a, b) for a, b in itertools.combinations(range(-30, 30), 2) if (a < 0) == (b < 0)]).T
+    shares = np.where(np.diff(pairs, axis=0)[0] == 1, 900_000, 800_000 + np.arange(pairs.shape[1]))
+    found = jaccard_join._likeliest_links(np.vstack([pairs, shares, pairs]))
+    assert sorted(map(tuple, found[:2].T.tolist())) == [(a, a + 1) for a in range(-30, 29) if a != -1]
+
+
 def test_long_texts_with_signatures_of_unequal_length(spark):
     words = [f"w{i}" for i in range(2100)]
     texts = [words, words[:1900], words[:1500] + [f"x{i}" for i in range(600)]]
