@@ -53,8 +53,11 @@ def new_model(seed: int = 1) -> np.ndarray:
     return np.random.default_rng(seed).normal(0, 0.08, SIZE).astype(np.float32)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Of each row of ``x @ weights``; held by columns, as numpy is slow to sum many short rows."""
+    x = (weights.T @ x.T).T
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
     x /= x.sum(axis=1, keepdims=True)
     return x
 
@@ -129,30 +132,35 @@ class Reader:
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, grad: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural-log chance of each target; with ``grad``, also adds gradients and returns those of the states."""
-        ones = np.hstack([states, np.ones((len(states), 1), np.float32)])
-        kinds = np.where(targets < WORDS, targets // IN_CLASS, targets - WORDS + CLASSES)
+        kinds = np.where(targets < WORDS, targets // IN_CLASS, targets - WORDS + CLASSES).astype(np.int16)
+        # Sorted by kind, the words of a class lie side by side.
+        order = np.argsort(kinds, kind="stable")
+        kinds, places = kinds[order], targets[order] % IN_CLASS
+        ones = np.ones((len(states), HIDDEN + 1), np.float32)
+        ones[:, :HIDDEN] = states[order]
         rows = np.arange(len(states))
-        chance = _softmax(ones @ self.model["kind"])
+        chance = _softmax(ones, self.model["kind"])
         logs = np.log(chance[rows, kinds] + 1e-30)
         back = None
         if grad is not None:
             chance[rows, kinds] -= 1
             grad["kind"] += ones.T @ chance
-            back = chance @ self.model["kind"].T
-        order = np.argsort(kinds, kind="stable")
-        edges = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
+            back = chance @ self.model["kind"][:HIDDEN].T
+        edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
         for k in range(CLASSES):
-            own = order[edges[k] : edges[k + 1]]
-            if len(own) == 0:
+            own = slice(edges[k], edges[k + 1])
+            place, x = places[own], ones[own]
+            if len(x) == 0:
                 continue
-            place, x = targets[own] % IN_CLASS, ones[own]
-            chance = _softmax(x @ self.model["word"][k])
-            logs[own] += np.log(chance[np.arange(len(own)), place] + 1e-30)
+            chance = _softmax(x, self.model["word"][k])
+            logs[own] += np.log(chance[rows[: len(x)], place] + 1e-30)
             if grad is not None:
-                chance[np.arange(len(own)), place] -= 1
+                chance[rows[: len(x)], place] -= 1
                 grad["word"][k] += x.T @ chance
-                back[own] += chance @ self.model["word"][k].T
-        return logs, None if back is None else back[:, :HIDDEN]
+                back[own] += chance @ self.model["word"][k][:HIDDEN].T
+        given = np.empty_like(order)
+        given[order] = rows
+        return logs[given], None if back is None else back[given]
 
     def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Natural-log chance of each whole text."""
@@ -194,6 +202,6 @@ class Reader:
             error = (error * hold + through[t] @ recur.T) * trace["keep"][t][:, None]
         grad["recur"] += np.concatenate(trace["old"]).T @ through.reshape(-1, 3 * HIDDEN)
         used = inputs.reshape(-1)
-        order = np.argsort(used, kind="stable")
+        order = np.argsort(used.astype(np.int16), kind="stable")
         tokens, starts = np.unique(used[order], return_index=True)
         grad["embed"][tokens] += np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], starts)
