@@ -30,9 +30,10 @@ TEXTS_PER_LANE = 8
 #: Steps that errors are carried back.
 WINDOW = 24
 
+#: ``embed`` and ``recur`` hold a matrix each for the gate of the old state in the new idea, the gate that keeps it, and the idea.
 _SHAPES = {
-    "embed": (TOKENS, 3 * HIDDEN),
-    "recur": (HIDDEN, 3 * HIDDEN),
+    "embed": (3, TOKENS, HIDDEN),
+    "recur": (3, HIDDEN, HIDDEN),
     "kind": (HIDDEN + 1, CLASSES + ENDINGS),
     "word": (CLASSES, HIDDEN + 1, IN_CLASS),
 }
@@ -50,16 +51,35 @@ def parts(flat: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def new_model(seed: int = 1) -> np.ndarray:
-    return np.random.default_rng(seed).normal(0, 0.08, SIZE).astype(np.float32)
+    flat = np.random.default_rng(seed).normal(0, 0.08, SIZE).astype(np.float32)
+    for name in ("embed", "recur"):
+        # Drawn row by row for all three matrices.
+        matrices = parts(flat)[name]
+        matrices[:] = matrices.reshape(-1, 3, HIDDEN).swapaxes(0, 1).copy()
+    return flat
 
 
-def _softmax(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Of each row of ``x @ weights``; held by columns, as numpy is slow to sum many short rows."""
-    x = (weights.T @ x.T).T
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    return x
+def _choose(x: np.ndarray, weights: np.ndarray, chosen: np.ndarray, grad: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log chance of each row's ``chosen`` column under a softmax of ``x @ weights``, and with ``grad`` the errors of ``x``.
+
+    No number in ``x`` is beyond -1 or 1. Chances are held by columns, as numpy
+    is slow to sum many short rows.
+    """
+    chance = weights.T @ x.T
+    # Only large weights can make numbers whose exponentials overflow or all vanish.
+    if np.abs(weights).sum(axis=0).max() > 80:
+        chance -= chance.max(axis=0)
+    flat, at = chance.reshape(-1), chosen * np.int64(len(x)) + np.arange(len(x))
+    logs = flat[at]
+    np.exp(chance, out=chance)
+    total = chance.sum(axis=0)
+    logs -= np.log(total)
+    if grad is None:
+        return logs, None
+    chance *= 1 / total
+    flat[at] -= 1
+    grad += (chance @ x).T
+    return logs, (weights[:HIDDEN] @ chance).T
 
 
 def lanes(lengths: np.ndarray, most: int = LANES) -> list[list[int]]:
@@ -83,12 +103,13 @@ class Reader:
         self.flat = flat
         self.model = parts(flat)
 
-    def windows(self, texts: Sequence[np.ndarray], most: int = LANES) -> Iterator[tuple]:
+    def windows(self, texts: Sequence[np.ndarray], most: int = LANES, even: bool = False) -> Iterator[tuple]:
         """States, targets and what the way back needs, of each window in order.
 
         Lanes lie end to end in memory, and only one window at a time is cut
         from them, so one long text takes no room in the other lanes. Places
-        after a lane's last token have text number -1.
+        after a lane's last token have text number -1. With ``even``, a window
+        over few lanes has more steps, so that all windows are about equally large.
         """
         lengths = np.array([len(text) for text in texts])
         held = lanes(lengths, most)
@@ -101,10 +122,12 @@ class Reader:
         sizes = np.array([lengths[lane].sum() for lane in held])
         lane_starts = np.cumsum(sizes) - sizes
         state = np.zeros((len(held), HIDDEN), dtype=np.float32)
-        for top in range(0, int(sizes[0]), WINDOW):
+        end = 0
+        while end < sizes[0]:
             # Lanes are sorted by length: those that still run are the first ones.
-            n = int(np.count_nonzero(sizes > top))
-            row = np.arange(top, min(top + WINDOW, int(sizes[0])))[:, None]
+            n = int(np.count_nonzero(sizes > end))
+            top, end = end, min(end + WINDOW * (max(1, most // n) if even else 1), int(sizes[0]))
+            row = np.arange(top, end)[:, None]
             live = row < sizes[:n]
             at = np.where(live, lane_starts[:n] + row, 0)
             first = begins[at] & live
@@ -113,21 +136,27 @@ class Reader:
             yield trace, np.where(live, tokens[at], END), np.where(live, owners[at], -1), before
 
     def steps(self, inputs: np.ndarray, first: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
-        embed, recur = self.model["embed"], self.model["recur"]
-        trace = {"old": [], "gates": [], "idea": [], "pull": [], "new": [], "keep": (~first).astype(np.float32)}
-        for t in range(len(inputs)):
-            state = state * trace["keep"][t][:, None]
-            x, u = embed[inputs[t]], state @ recur
-            gates = np.tanh(0.5 * (x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN]))
+        # Halved, as a gate is (1 + tanh(x / 2)) / 2.
+        half = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
+        embed, recur = self.model["embed"] * half, self.model["recur"] * half
+        # Of every step, the inputs' share of both gates and the idea; the loop completes them in place.
+        given = embed.take(inputs, axis=1)
+        pull, new = np.empty_like(given[0]), np.empty_like(given[0])
+        trace = {"start": state, "first": first, "gates": given[:2], "idea": given[2], "pull": pull, "new": new}
+        for t, begins in enumerate(first.any(axis=1).tolist()):
+            if begins:
+                state = np.where(first[t][:, None], np.float32(0), state)
+            gates, idea = given[:2, t], given[2, t]
+            gates += state @ recur[:2]
+            np.tanh(gates, out=gates)
             gates *= 0.5
             gates += 0.5
-            pull = u[:, 2 * HIDDEN :]
-            idea = np.tanh(x[:, 2 * HIDDEN :] + gates[:, :HIDDEN] * pull)
-            for name, value in (("old", state), ("gates", gates), ("idea", idea), ("pull", pull)):
-                trace[name].append(value)
-            state = idea + gates[:, HIDDEN:] * (state - idea)
-            trace["new"].append(state)
-        trace["new"] = np.stack(trace["new"])
+            np.matmul(state, recur[2], out=pull[t])
+            idea += gates[0] * pull[t]
+            np.tanh(idea, out=idea)
+            state = np.subtract(state, idea, out=new[t])
+            state *= gates[1]
+            state += idea
         return state, trace
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, grad: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -137,35 +166,23 @@ class Reader:
         order = np.argsort(kinds, kind="stable")
         kinds, places = kinds[order], targets[order] % IN_CLASS
         ones = np.ones((len(states), HIDDEN + 1), np.float32)
-        ones[:, :HIDDEN] = states[order]
-        rows = np.arange(len(states))
-        chance = _softmax(ones, self.model["kind"])
-        logs = np.log(chance[rows, kinds] + 1e-30)
-        back = None
-        if grad is not None:
-            chance[rows, kinds] -= 1
-            grad["kind"] += ones.T @ chance
-            back = chance @ self.model["kind"][:HIDDEN].T
+        ones[:, :HIDDEN] = states.take(order, axis=0)
+        logs, back = _choose(ones, self.model["kind"], kinds, None if grad is None else grad["kind"])
         edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
-        for k in range(CLASSES):
+        for k in np.flatnonzero(np.diff(edges)):
             own = slice(edges[k], edges[k + 1])
-            place, x = places[own], ones[own]
-            if len(x) == 0:
-                continue
-            chance = _softmax(x, self.model["word"][k])
-            logs[own] += np.log(chance[rows[: len(x)], place] + 1e-30)
+            more, errors = _choose(ones[own], self.model["word"][k], places[own], None if grad is None else grad["word"][k])
+            logs[own] += more
             if grad is not None:
-                chance[rows[: len(x)], place] -= 1
-                grad["word"][k] += x.T @ chance
-                back[own] += chance @ self.model["word"][k][:HIDDEN].T
+                back[own] += errors
         given = np.empty_like(order)
-        given[order] = rows
-        return logs[given], None if back is None else back[given]
+        given[order] = np.arange(len(order))
+        return logs[given], None if back is None else back.take(given, axis=0)
 
     def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Natural-log chance of each whole text."""
         total = np.zeros(len(texts))
-        for trace, targets, owner, _ in self.windows(texts) if len(texts) else ():
+        for trace, targets, owner, _ in self.windows(texts, even=True) if len(texts) else ():
             live = owner >= 0
             logs, _ = self.outputs(trace["new"][live], targets[live])
             total += np.bincount(owner[live], weights=logs, minlength=len(texts))
@@ -182,26 +199,39 @@ class Reader:
             errors = np.zeros(trace["new"].shape, np.float32)
             errors[live] = back
             self.back(trace, errors, inputs, grad)
-            flat /= live.sum()
+            flat /= int(live.sum())
             memory += flat * flat
-            self.flat -= rate * flat / (np.sqrt(memory) + 1e-6)
+            flat *= rate
+            flat /= np.sqrt(memory) + 1e-6
+            self.flat -= flat
 
     def back(self, trace: dict, errors: np.ndarray, inputs: np.ndarray, grad: dict) -> None:
-        recur = self.model["recur"]
-        into = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
-        through = np.empty_like(into)
-        error = np.zeros(errors.shape[1:], np.float32)
+        (reset, hold), idea, pull, first = trace["gates"], trace["idea"], trace["pull"], trace["first"]
+        old = np.concatenate([trace["start"][None], trace["new"][:-1]])
+        old[first] = 0
+        recur = self.model["recur"].swapaxes(1, 2)
+        inner, through = np.empty_like(pull), np.empty((3, *pull.shape), pull.dtype)
+        error = np.zeros_like(pull[0])
         for t in range(len(inputs) - 1, -1, -1):
-            error = error + errors[t]
-            gates, idea, old = trace["gates"][t], trace["idea"][t], trace["old"][t]
-            hold = gates[:, HIDDEN:]
-            inner = error * (1 - hold) * (1 - idea * idea)
-            both = np.hstack([inner * trace["pull"][t], error * (old - idea)]) * gates * (1 - gates)
-            into[t, :, : 2 * HIDDEN], into[t, :, 2 * HIDDEN :] = both, inner
-            through[t, :, : 2 * HIDDEN], through[t, :, 2 * HIDDEN :] = both, inner * gates[:, :HIDDEN]
-            error = (error * hold + through[t] @ recur.T) * trace["keep"][t][:, None]
-        grad["recur"] += np.concatenate(trace["old"]).T @ through.reshape(-1, 3 * HIDDEN)
+            error += errors[t]
+            leave = 1 - hold[t]
+            slope = 1 - idea[t] * idea[t]
+            slope *= leave
+            np.multiply(error, slope, out=inner[t])
+            np.multiply(inner[t], reset[t], out=through[2, t])
+            slope = 1 - reset[t]
+            slope *= pull[t]
+            np.multiply(through[2, t], slope, out=through[0, t])
+            error *= hold[t]
+            slope = old[t] - idea[t]
+            slope *= leave
+            np.multiply(error, slope, out=through[1, t])
+            for errors_in, matrix in zip(through[:, t], recur, strict=True):
+                error += errors_in @ matrix
+            error[first[t]] = 0
+        grad["recur"] += old.reshape(-1, HIDDEN).T @ through.reshape(3, -1, HIDDEN)
         used = inputs.reshape(-1)
         order = np.argsort(used.astype(np.int16), kind="stable")
         tokens, starts = np.unique(used[order], return_index=True)
-        grad["embed"][tokens] += np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], starts)
+        for total, part in zip(grad["embed"], (through[0], through[1], inner), strict=True):
+            total[tokens] += np.add.reduceat(part.reshape(-1, HIDDEN).take(order, axis=0), starts)

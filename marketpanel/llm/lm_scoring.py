@@ -42,11 +42,22 @@ class Vocabulary:
     counts: np.ndarray
     tokens: np.ndarray
 
+    def __post_init__(self) -> None:
+        # Where the digests with the same leading bits begin: about one digest to each such value.
+        bits = max(1, len(self.digests).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.begins = np.searchsorted(self.digests, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word, and whether the vocabulary has it."""
         if len(self.digests) == 0:
             return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(self.digests, words), len(self.digests) - 1)
+        last = len(self.digests) - 1
+        at = np.minimum(self.begins[words >> self.shift], last)
+        behind = np.flatnonzero(self.digests[at] < words)
+        while len(behind):
+            at[behind] = np.minimum(at[behind] + 1, last)
+            behind = behind[(self.digests[at[behind]] < words[behind]) & (at[behind] < last)]
         return at, self.digests[at] == words
 
     def number(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

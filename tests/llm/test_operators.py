@@ -316,6 +316,36 @@ def test_one_long_text_takes_no_room_in_other_lanes():
     assert shapes == [(gated_model.WINDOW, 701), (gated_model.WINDOW, 1), (gated_model.WINDOW, 1)] and peak < 50_000_000
 
 
+def test_scoring_takes_long_texts_in_few_windows(monkeypatch):
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(0, gated_model.TOKENS, n) for n in (30_000, 3, 40)]
+    reader, widths, steps = gated_model.Reader(gated_model.new_model()), [], gated_model.Reader.steps
+    expected = np.zeros(3)
+    for trace, targets, owner, _ in reader.windows(texts):
+        live = owner >= 0
+        expected += np.bincount(owner[live], reader.outputs(trace["new"][live], targets[live])[0], 3)
+    monkeypatch.setattr(gated_model.Reader, "steps", lambda self, inputs, *more: widths.append(inputs.size) or steps(self, inputs, *more))
+    assert np.allclose(reader.score(texts), expected, rtol=1e-5)
+    assert len(widths) <= 6 and max(widths) <= gated_model.LANES * gated_model.WINDOW
+
+
+def test_large_weights_keep_chances_finite():
+    reader = gated_model.Reader(gated_model.new_model())
+    reader.model["kind"][-1, :2] = 900, 1000
+    logs, _ = reader.outputs(np.zeros((2, gated_model.HIDDEN), np.float32), np.array([0, gated_model.IN_CLASS]))
+    assert np.allclose(logs - logs[1], [-100, 0], atol=1) and logs[1] > -5
+
+
+def test_vocabulary_finds_every_word_and_no_other():
+    most = np.iinfo(np.uint64).max
+    edges = np.array([0, 1, 2, 3, most], np.uint64)
+    digests = np.unique(np.append(np.random.default_rng(0).integers(0, most, 3000, np.uint64), edges))
+    for held in (digests, digests[:1], digests[-1:], digests[::2]):
+        words = lm_scoring.Vocabulary(held, np.ones(len(held), np.int64), np.ones(len(held), np.int64))
+        at, known = words.find(digests)
+        assert np.array_equal(known, np.isin(digests, held)) and np.array_equal(held[at[known]], digests[known])
+
+
 def test_language_model_base_counts(spark):
     docs = odd_docs(spark)
     scored = lm_scoring.score_texts(docs, docs.where("doc_id = 4").select("text"))
